@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC session time, ANSI arithmetic, adaptive
 # execution with skew-join splitting and partition coalescing.
 RECOMMENDED_CONF = {
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
