@@ -45,6 +45,10 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     base = base.persist()
     stats = base.groupBy(*g).agg(F.count("*").alias("_n"), F.min("_v").alias("_lo"),
                                  F.max("_v").alias("_hi"))
+    largest = stats.agg(F.max("_n")).first()[0]
+    if largest is None or largest <= direct_limit:
+        out = _direct(base, g, probs, prefix)
+        return out
     pos = [(i, p) for i, p in enumerate(probs)]
     rank_exprs = []
     for i, p in pos:
@@ -120,6 +124,22 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     return out.select(*g, *[f"{prefix}{i}" for i, _ in pos])
 
 
+def _direct(base: DataFrame, g: list[str], probs: Sequence[float], prefix: str) -> DataFrame:
+    """Every group fits one task: sort its values once and interpolate."""
+    srt = base.groupBy(*g).agg(F.sort_array(F.collect_list("_v")).alias("_s"))
+    n = F.size("_s")
+    cols = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (n - 1)
+        lo = F.floor(pos).cast("int")
+        hi = F.ceil(pos).cast("int")
+        frac = pos - F.floor(pos)
+        vlo = F.element_at("_s", lo + 1)
+        vhi = F.element_at("_s", hi + 1)
+        cols.append((vlo + (vhi - vlo) * frac).alias(f"{prefix}{i}"))
+    return srt.select(*g, *cols)
+
+
 def quantile_position(p: float, n: int) -> tuple[int, int, float]:
     """(lower rank, upper rank, fraction) of quantile p among n sorted values."""
     pos = p * (n - 1)

@@ -33,63 +33,75 @@ def _points(locations: DataFrame) -> DataFrame:
                     F.col("_c.longitude").alias("lon"), F.col("_c.city").alias("city")))
 
 
-def distance_matrix_nearest(locations: DataFrame, k: int = 5, cell_deg: float = 0.02,
-                            levels: int = 10) -> DataFrame:
+def distance_matrix_nearest(locations: DataFrame, k: int = 5, growth: int = 4,
+                            levels: int = 3) -> DataFrame:
     """k nearest other locations of the same city, with km and minutes at 50 km/h.
 
     Candidates come from a grid: each origin is paired only with locations in
-    its own and the eight neighbouring cells.  Every location within
-    ``0.99 * c * 111.19 km * cos(|lat| + c)`` of the origin lies in those
-    cells, so once ``k`` candidates are inside that radius the answer is
-    exact.  Origins without enough close candidates retry with doubled cells;
-    after ``levels`` doublings the remaining origins are paired with their
-    whole city.  No all-pairs product is formed for dense cities.
+    its own and the eight neighbouring cells of size c degrees, where c is
+    set per city from its extent and size so that a 3 x 3 block holds about
+    k + 1 locations on average.  Every
+    location within ``0.99 * c * 111.19 km * cos(|lat| + c)`` of the origin
+    lies in those cells, so once ``k`` candidates are inside that radius (or
+    the cells hold the whole city) the origin's answer is exact.  Other
+    origins retry with cells ``growth`` times larger; after ``levels`` sizes
+    the few remaining origins are paired with their whole city.  Dense
+    cities are therefore never expanded into all pairs.
     """
     pts = _points(locations).persist()
+    span = F.greatest((F.max("lat") - F.min("lat")) * (F.max("lon") - F.min("lon")), F.lit(1e-8))
+    city_size = (pts.groupBy("city")
+                 .agg(F.count("*").alias("_size"),
+                      F.greatest(F.sqrt(span * (k + 1) / F.count("*") / 9.0), F.lit(1e-4))
+                      .alias("_c0"))
+                 .persist())
+    pending = (pts.join(city_size.where(F.col("_size") > 1), "city")
+               .select(F.col("location_id").alias("origin_id"), "city",
+                       F.col("lat").alias("olat"), F.col("lon").alias("olon"), "_c0")
+               .persist())
+    dest = (pts.join(city_size, "city")
+            .select(F.col("location_id").alias("dest_id"), "city", "lat", "lon", "_c0"))
     w = Window.partitionBy("origin_id").orderBy("km", "dest_id")
-    out = None
-    pending = pts.select(F.col("location_id").alias("origin_id"), F.col("city"),
-                         F.col("lat").alias("olat"), F.col("lon").alias("olon"))
-    city_size = pts.groupBy("city").agg(F.count("*").alias("_size"))
+    parts = []
     for level in range(levels + 1):
         if pending.isEmpty():
             break
-        c = cell_deg * (2 ** level)
         last = level == levels
-        dest = pts.select(F.col("location_id").alias("dest_id"), "city", "lat", "lon")
+        c = F.col("_c0") * float(growth ** level)
         if last:
-            cand = pending.join(dest, "city")
+            cand = pending.join(dest.drop("_c0"), "city")
         else:
             offs = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj"))
                              for i in (-1, 0, 1) for j in (-1, 0, 1)])
             org = (pending.withColumn("_o", F.explode(offs))
                    .withColumn("_ci", F.floor(F.col("olat") / c) + F.col("_o.di"))
                    .withColumn("_cj", F.floor(F.col("olon") / c) + F.col("_o.dj")))
-            dest = (dest.withColumn("_ci", F.floor(F.col("lat") / c))
-                    .withColumn("_cj", F.floor(F.col("lon") / c)))
-            cand = org.join(dest, ["city", "_ci", "_cj"])
-        cand = (cand.where(F.col("origin_id") != F.col("dest_id"))
-                .withColumn("km", haversine_km("olat", "olon", "lat", "lon")))
+            cells = (dest.withColumn("_ci", F.floor(F.col("lat") / c))
+                     .withColumn("_cj", F.floor(F.col("lon") / c)))
+            cand = org.join(cells.drop("_c0"), ["city", "_ci", "_cj"])
         radius = 0.99 * c * KM_PER_DEGREE * F.cos(F.radians(F.least(F.abs("olat") + c, F.lit(89.9))))
-        cand = cand.withColumn("_r", radius)
+        cand = (cand.where(F.col("origin_id") != F.col("dest_id"))
+                .select("origin_id", "city", "dest_id", "olat", "_c0",
+                        haversine_km("olat", "olon", "lat", "lon").alias("km"))
+                .withColumn("_in", F.col("km") <= radius).persist())
         judged = (cand.groupBy("origin_id", "city")
-                  .agg(F.count("*").alias("_n"), F.sum((F.col("km") <= F.col("_r")).cast("long"))
-                       .alias("_inside"))
+                  .agg(F.count("*").alias("_n"), F.count_if("_in").alias("_inside"))
                   .join(city_size, "city"))
-        done_ids = judged.where(F.lit(last) | (F.col("_inside") >= k)
-                                | (F.col("_n") >= F.col("_size") - 1)).select("origin_id")
-        ranked = (cand.join(done_ids, "origin_id", "left_semi")
-                  .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                  .select("origin_id", "dest_id", "km",
-                          (F.col("km") / SPEED_KMH * 60.0).alias("minutes"),
-                          F.col("rank").cast("int")))
-        ranked = ranked.checkpoint()
-        out = ranked if out is None else out.unionByName(ranked)
-        # Origins whose whole city has no other location are finished too.
-        pending = (pending.join(done_ids, "origin_id", "left_anti")
-                   .join(city_size.where(F.col("_size") > 1), "city", "left_semi")
-                   .checkpoint())
-    pts.unpersist()
+        done = judged.where(F.lit(last) | (F.col("_inside") >= k)
+                            | (F.col("_n") >= F.col("_size") - 1)).select("origin_id").persist()
+        parts.append(cand.join(done, "origin_id", "left_semi")
+                     .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+                     .select("origin_id", "dest_id", "km",
+                             (F.col("km") / SPEED_KMH * 60.0).alias("minutes"),
+                             F.col("rank").cast("int")))
+        pending = pending.join(done, "origin_id", "left_anti").persist()
+    if not parts:
+        return pts.select(F.col("location_id").alias("origin_id"), F.col("location_id").alias("dest_id"),
+                          F.lit(0.0).alias("km"), F.lit(0.0).alias("minutes"),
+                          F.lit(0).alias("rank")).where(F.lit(False))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
