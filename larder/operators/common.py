@@ -42,9 +42,13 @@ def unique_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["delivery_id"])
 
 
-def latest_catalogue(products: DataFrame) -> DataFrame:
-    """Current catalogue row per product: latest updated_at, then highest price."""
-    cols = [c for c in products.columns if c != "product_id"]
+def latest_catalogue(products: DataFrame, *columns: str) -> DataFrame:
+    """Current catalogue row per product: latest updated_at, then highest price.
+
+    Pass the attribute ``columns`` a job needs: only those (and the ordering
+    columns) are read from the scan, instead of every catalogue column.
+    """
+    cols = list(columns) or [c for c in products.columns if c != "product_id"]
     return (products.where(F.col("product_id").isNotNull())
             .groupBy("product_id")
             .agg(F.max_by(F.struct(*cols), F.struct("updated_at", "unit_price")).alias("_r"))
@@ -53,7 +57,7 @@ def latest_catalogue(products: DataFrame) -> DataFrame:
 
 def product_categories(products: DataFrame) -> DataFrame:
     """product_id -> trimmed, title-cased category of the current row ('Unknown' if missing)."""
-    return latest_catalogue(products).select(
+    return latest_catalogue(products, "category").select(
         "product_id", title_or_unknown("category").alias("category"))
 
 

@@ -90,7 +90,8 @@ def _day_weather(weather: DataFrame) -> DataFrame:
 
 def stock_lots(inventory: DataFrame, products: DataFrame, weather: DataFrame) -> DataFrame:
     """Current stock lots (level > 0) with quality, days_left, expiry and partner."""
-    cat = latest_catalogue(products).select(
+    cat = latest_catalogue(products, "category", "decay_rate", "min_quality_threshold",
+                           "donation_threshold", "shelf_life_days", "unit_price").select(
         "product_id", title_or_unknown("category").alias("category"), "decay_rate",
         "min_quality_threshold", "donation_threshold", "shelf_life_days", "unit_price")
     lots = (current_stock(inventory).where(F.col("level") > 0)
@@ -183,7 +184,8 @@ def lot_history(inventory: DataFrame, products: DataFrame, weather: DataFrame,
          .rowsBetween(Window.unboundedPreceding, 0))
     inv = (inv.withColumn("_last_in", F.max(F.when(F.col("incoming") > 0, F.col("date"))).over(w))
            .withColumn("_first", F.min("date").over(w)))
-    cat = latest_catalogue(products).select(
+    cat = latest_catalogue(products, "category", "decay_rate", "min_quality_threshold",
+                           "shelf_life_days").select(
         "product_id", title_or_unknown("category").alias("category"), "decay_rate",
         "min_quality_threshold", "shelf_life_days")
     sales = (daily_demand(sales_lines(transactions), ["product_id", "location_id"])

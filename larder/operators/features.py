@@ -43,7 +43,7 @@ def sales_feature_table(transactions: DataFrame, products: DataFrame, weather: D
         F.lag("quantity", 30).over(w).alias("lag30"),
         _strict(F.avg, "quantity", 7, w).alias("roll7_mean"),
         _strict(F.stddev_samp, "quantity", 7, w).alias("roll7_std"))
-    cat = latest_catalogue(products).select("product_id", "category", "unit_price")
+    cat = latest_catalogue(products, "category", "unit_price")
     temp = (weather.groupBy(F.col("date").alias("day"), "location_id")
             .agg(F.avg("temperature").alias("temperature")))
     events = (promotions.where(F.col("location_id").isNotNull() & F.col("start_date").isNotNull())

@@ -74,7 +74,7 @@ GROUP BY 1, 2
 
 def inventory_report_rollup(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Current stock per item with category subtotals and a grand total (ROLLUP)."""
-    cat = latest_catalogue(products).select(
+    cat = latest_catalogue(products, "category", "unit_price").select(
         "product_id", title_or_unknown("category").alias("category"), "unit_price")
     cur = (current_stock(inventory).join(cat, "product_id", "left")
            .select(F.coalesce("category", F.lit("Unknown")).alias("category"),
@@ -119,7 +119,7 @@ def inventory_listing_page(inventory: DataFrame, products: DataFrame,
     """
     filters = {"inventory_level": {"lte": 50}} if filters is None else filters
     sort = sort or [("value", "desc"), ("product_id", "asc"), ("location_id", "asc")]
-    prices = latest_catalogue(products).select("product_id", "unit_price")
+    prices = latest_catalogue(products, "unit_price")
     lvl = F.col("inventory_level")
     rows = (current_stock(inventory, clamp_negative=False)
             .withColumnRenamed("level", "inventory_level")
@@ -156,7 +156,7 @@ def predicate_from_filters(filters: dict) -> F.Column:
 def stock_alerts(inventory: DataFrame, products: DataFrame, horizon_days: int = 30) -> DataFrame:
     """Low-stock warnings and expiring-soon errors for current stock rows."""
     cur = current_stock(inventory)
-    shelf = latest_catalogue(products).select("product_id", "shelf_life_days")
+    shelf = latest_catalogue(products, "shelf_life_days")
     p, loc, lvl = (F.col("product_id").cast("string"), F.col("location_id").cast("string"),
                    F.col("level").cast("string"))
     low = (cur.where(F.col("level") <= F.col("reorder_point"))
@@ -218,7 +218,7 @@ def stock_ledger_reorder(inventory: DataFrame, transactions: DataFrame,
     order with the ``aggregate`` higher-order function over its days.  A
     series holds one element per sales day, bounded by the calendar.
     """
-    cat = latest_catalogue(products).select(
+    cat = latest_catalogue(products, "reorder_point", "supplier_id").select(
         "product_id", F.coalesce("reorder_point", F.lit(0)).cast("long").alias("rop"), "supplier_id")
     moq = (suppliers.where(F.col("supplier_id").isNotNull())
            .groupBy("supplier_id").agg(F.min("minimum_order_quantity").cast("long").alias("q")))

@@ -24,7 +24,7 @@ def _one_row(spark, **metrics) -> DataFrame:
 
 def stock_value(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Sum of non-negative current level x current unit price (nulls ignored)."""
-    prices = latest_catalogue(products).select("product_id", "unit_price")
+    prices = latest_catalogue(products, "unit_price")
     cur = current_stock(inventory)
     return (cur.join(prices, "product_id", "left")
             .agg(F.coalesce(F.sum(F.col("level") * F.col("unit_price")), F.lit(0.0)).alias("value")))

@@ -121,8 +121,7 @@ def inventory_model(spark: SparkSession, path: str, out_dir: str | None = None)
     keys = ["product_id", "location_id"]
     d = (daily_demand(sales_lines(t.transactions), keys).groupBy(*keys)
          .agg(F.avg("demand").alias("d")))
-    cat = latest_catalogue(t.products).select("product_id", "lead_time_days", "order_cost",
-                                              "holding_cost", "unit_price")
+    cat = latest_catalogue(t.products, "lead_time_days", "order_cost", "holding_cost", "unit_price")
     out = (t.inventory.where(F.col("inventory_level").isNotNull()).groupBy(*keys)
            .agg(F.avg("outgoing").alias("mean_out")))
     rows = (t.inventory.where(F.col("inventory_level").isNotNull())
