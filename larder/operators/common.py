@@ -7,7 +7,7 @@ stock row is current and which coordinates of a location are trusted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.geo import valid_coordinates
@@ -117,3 +117,23 @@ def demand_stats(lines: DataFrame, keys: list[str]) -> DataFrame:
 def deduplicated(df: DataFrame) -> DataFrame:
     """Exact repeated rows removed."""
     return df.dropDuplicates()
+
+
+def global_positions(df: DataFrame, *order: F.Column, name: str = "position") -> DataFrame:
+    """Add a 1-based position in the total order ``order`` without a one-partition window.
+
+    The rows are range-partitioned by the sort; each partition's row count
+    gives its offset (a table with one row per partition), and a row's
+    position is its partition offset plus its index inside the partition.
+    """
+    ranked = (df.orderBy(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint())
+    sizes = ranked.groupBy("_pid").agg(F.count("*").alias("_n"))
+    offsets = sizes.select("_pid", (F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
+    return (ranked.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.coalesce("_off", F.lit(0))
+                        + (F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)) + 1)
+            .drop("_pid", "_mid", "_off"))

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions import formatting as fmt
+
 from larder.functions.stats import pct_change
 from larder.functions.text import norm_lower
 from larder.operators.common import (current_stock, latest_catalogue,
@@ -82,3 +84,29 @@ def dashboard_kpis(transactions: DataFrame, inventory: DataFrame, products: Data
                     sales_30d=cur, sales_trend=pct_change(cur, prev),
                     stock_value=v, stock_value_trend=pct_change(v, vp),
                     active_deliveries=a, active_trend=pct_change(a.cast("double"), ap.cast("double")))
+
+
+def formatted_daily_report(transactions: DataFrame, deliveries: DataFrame,
+                           currency: str = "USD") -> DataFrame:
+    """Daily sales and delivery figures with display text for a report.
+
+    Revenue as currency, change against the previous sales day as a percent,
+    mean delivery distance in m / km and mean delivery time as 1d 2h 3m 4s.
+    """
+    lines = sales_lines(transactions).where(F.col("price").isNotNull())
+    sales_day = (lines.groupBy(F.to_date("ts").alias("day"))
+                 .agg(F.sum(F.col("quantity") * F.col("price")).alias("revenue")))
+    dl = (unique_deliveries(deliveries).groupBy(F.col("date").alias("day"))
+          .agg(F.avg(F.when(F.col("distance") >= 0, F.col("distance"))).alias("mean_km"),
+               F.avg("duration").alias("mean_hours")))
+    w = Window.orderBy("day")  # one row per day
+    x = (sales_day.join(dl, "day", "left")
+         .withColumn("change_pct", F.try_divide(F.col("revenue") - F.lag("revenue").over(w),
+                                                F.abs(F.lag("revenue").over(w))) * 100.0))
+    return x.select(
+        "day", "revenue", "change_pct", "mean_km", "mean_hours",
+        fmt.format_date("day").alias("day_text"),
+        fmt.format_currency("revenue", currency).alias("revenue_text"),
+        fmt.format_percentage("change_pct").alias("change_text"),
+        fmt.format_distance(F.col("mean_km") * 1000.0).alias("distance_text"),
+        fmt.format_duration(F.col("mean_hours") * 3600.0).alias("duration_text"))

@@ -221,3 +221,28 @@ def p90_latency_windows(app_logs: DataFrame, threshold_ms: float = 1000.0,
                  F.percentile_approx("response_time_ms", 0.9, accuracy).alias("p90"))
             .select(F.col("w.start").alias("window_start"), "count", "p90",
                     (F.col("p90") > threshold_ms).alias("firing")))
+
+
+def search_logs(app_logs: DataFrame, levels=("ERROR",), start=None, end=None,
+                equals: dict | None = None) -> DataFrame:
+    """Log lines by level (normalised), time range [start, end) and column equality, newest first.
+
+    Without ``start`` the search covers the last 7 days before the newest line.
+    """
+    logs = app_logs.where(norm_upper("level").isin([lv.upper() for lv in levels]))
+    newest = app_logs.select(F.max("ts")).scalar()
+    lo = F.lit(start).cast("timestamp_ntz") if start else newest - F.expr("INTERVAL 7 DAYS")
+    logs = logs.where(F.col("ts") >= lo)
+    if end:
+        logs = logs.where(F.col("ts") < F.lit(end).cast("timestamp_ntz"))
+    for col, value in (equals or {}).items():
+        logs = logs.where(F.col(col) == value)
+    return (logs.select("log_id", "ts", "level", "module", "endpoint", "status_code", "message")
+            .orderBy(F.desc("ts"), F.desc("log_id")))
+
+
+SEARCH_LOGS_SQL = """
+SELECT log_id, ts, level, module, endpoint, status_code, message FROM app_logs
+WHERE upper(trim(level)) = 'ERROR' AND ts >= (SELECT MAX(ts) FROM app_logs) - INTERVAL 7 DAY
+ORDER BY ts DESC, log_id DESC
+"""

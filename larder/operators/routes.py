@@ -6,14 +6,10 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StructField,
-                               StructType)
 
-from larder.functions.geo import KM_PER_DEGREE, haversine_km, haversine_np, valid_coordinates
+from larder.functions.geo import KM_PER_DEGREE, haversine_km, valid_coordinates
 from larder.functions.text import norm_lower
 from larder.operators.common import location_coordinates, unique_deliveries
 
@@ -166,52 +162,63 @@ def assign_capacity_sweep(deliveries: DataFrame, locations: DataFrame,
             .select("delivery_id", "pickup_location_id", "date", "load_no", "seq", "load_units"))
 
 
-_SEQ_SCHEMA = StructType([
-    StructField("delivery_id", LongType()), StructField("load_no", IntegerType()),
-    StructField("seq", IntegerType()), StructField("leg_km", DoubleType()),
-    StructField("route_km", DoubleType())])
-
-
-def _nearest_neighbour(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy nearest-neighbour tour of one load, starting and ending at the depot."""
-    pdf = pdf.sort_values("delivery_id").reset_index(drop=True)
-    ids = pdf["delivery_id"].to_numpy()
-    lat, lon = pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float)
-    cur_lat, cur_lon = float(pdf["dlat"].iloc[0]), float(pdf["dlon"].iloc[0])
-    left = np.ones(len(ids), dtype=bool)
-    order, legs = [], []
-    for _ in range(len(ids)):
-        d = haversine_np(cur_lat, cur_lon, lat, lon)
-        d = np.where(left, d, np.inf)
-        i = int(np.argmin(d))  # ties resolve to the smaller id (rows sorted by id)
-        order.append(i)
-        legs.append(float(d[i]))
-        left[i] = False
-        cur_lat, cur_lon = lat[i], lon[i]
-    back = float(haversine_np(cur_lat, cur_lon, float(pdf["dlat"].iloc[0]),
-                              float(pdf["dlon"].iloc[0])))
-    total = float(sum(legs) + back)
-    return pd.DataFrame({"delivery_id": ids[order].astype("int64"),
-                         "load_no": pdf["load_no"].iloc[0],
-                         "seq": np.arange(1, len(order) + 1, dtype="int32"),
-                         "leg_km": legs, "route_km": total})
+def _hav_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """The haversine formula of ``haversine_km`` as SQL text, for use inside lambdas."""
+    a = (f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
+         f" * pow(sin(radians({lon2} - {lon1}) / 2), 2)")
+    return f"({2 * 6371.0} * atan2(sqrt({a}), sqrt(1 - ({a}))))"
+
+
+# One greedy step: scan the stops left for the nearest one (ties: smaller id),
+# append it to the tour and continue from it.
+_NEAREST_TOUR = f"""
+aggregate(stops,
+  named_struct('lat', dlat, 'lon', dlon, 'left', stops,
+    'out', CAST(array() AS array<struct<delivery_id:bigint,seq:int,leg_km:double>>)),
+  (acc, ignored) -> aggregate(acc.left,
+    named_struct('d', CAST('Infinity' AS DOUBLE), 'id', 9223372036854775807L, 'lat', 0D, 'lon', 0D),
+    (b, s) -> IF({_hav_sql('acc.lat', 'acc.lon', 's.lat', 's.lon')} < b.d
+                 OR ({_hav_sql('acc.lat', 'acc.lon', 's.lat', 's.lon')} = b.d AND s.delivery_id < b.id),
+               named_struct('d', {_hav_sql('acc.lat', 'acc.lon', 's.lat', 's.lon')},
+                            'id', s.delivery_id, 'lat', s.lat, 'lon', s.lon), b),
+    b -> named_struct('lat', b.lat, 'lon', b.lon,
+                      'left', filter(acc.left, s -> s.delivery_id != b.id),
+                      'out', array_append(acc.out, named_struct('delivery_id', b.id,
+                                          'seq', size(acc.out) + 1, 'leg_km', b.d)))),
+  acc -> named_struct('out', acc.out,
+                      'back', {_hav_sql('acc.lat', 'acc.lon', 'dlat', 'dlon')}))
+"""
 
 
-def sequence_routes_greedy(deliveries: DataFrame, locations: DataFrame,
-                           capacity: int = VEHICLE_CAPACITY) -> DataFrame:
+def sequenced_loads(deliveries: DataFrame, locations: DataFrame,
+                    capacity: int = VEHICLE_CAPACITY) -> DataFrame:
     """Nearest-neighbour driving order of each load from the capacity sweep.
 
-    Each load is at most ``capacity`` units, so it is a small group; loads
-    are sequenced in parallel by ``applyInPandas`` (Arrow batches), one
-    vectorised distance computation per step.
+    Each load (bounded by vehicle capacity) is folded JVM-side: an outer
+    ``aggregate`` takes one step per stop and an inner one finds the
+    nearest stop left, so the tour needs no Python and no shuffle beyond
+    grouping the load's stops.
     """
     loads = assign_capacity_sweep(deliveries, locations, capacity)
     stops = _stops(deliveries, locations).select("delivery_id", "lat", "lon", "dlat", "dlon")
-    x = loads.join(stops, "delivery_id").select(
-        "pickup_location_id", "date", F.col("load_no").cast("int"), "delivery_id",
-        "lat", "lon", "dlat", "dlon")
-    return (x.groupBy("pickup_location_id", "date", "load_no")
-            .applyInPandas(_nearest_neighbour, _SEQ_SCHEMA))
+    x = (loads.join(stops, "delivery_id")
+         .groupBy("pickup_location_id", "date", "load_no")
+         .agg(F.first("dlat").alias("dlat"), F.first("dlon").alias("dlon"),
+              F.collect_list(F.struct("delivery_id", "lat", "lon")).alias("stops")))
+    tour = x.select("pickup_location_id", "date", F.col("load_no").cast("int"),
+                    F.expr(_NEAREST_TOUR).alias("t"))
+    return (tour.select("pickup_location_id", "date", "load_no", F.explode("t.out").alias("s"),
+                        (F.aggregate("t.out", F.lit(0.0), lambda a, v: a + v["leg_km"])
+                         + F.col("t.back")).alias("route_km"))
+            .select("pickup_location_id", "date", "s.delivery_id", "load_no", "s.seq",
+                    "s.leg_km", "route_km"))
+
+
+def sequence_routes_greedy(deliveries: DataFrame, locations: DataFrame,
+                           capacity: int = VEHICLE_CAPACITY) -> DataFrame:
+    """Nearest-neighbour driving order of each load: seq, leg km and route km per stop."""
+    return sequenced_loads(deliveries, locations, capacity).select(
+        "delivery_id", "load_no", "seq", "leg_km", "route_km")
 
 
 def route_legs_cost(routes: DataFrame, locations: DataFrame, vehicles: DataFrame,
@@ -288,3 +295,47 @@ FROM routes GROUP BY 1
 def sweep_angle(lat, lon, dlat, dlon) -> float:
     """Polar angle of a stop around its depot, as the sweep orders stops."""
     return math.atan2(lat - dlat, lon - dlon)
+
+
+def delivery_window_check(deliveries: DataFrame, locations: DataFrame,
+                          capacity: int = VEHICLE_CAPACITY, max_hours: float = 24.0) -> DataFrame:
+    """Arrival time of each stop along its load's greedy sequence, checked against its window.
+
+    The vehicle leaves the depot at hour 0 and drives at 50 km/h without
+    waiting; a stop is on time when the arrival hour lies between the hours
+    of its window start and end.  A load fits the day when its route,
+    return leg included, takes at most ``max_hours``.
+    """
+    seq = sequenced_loads(deliveries, locations, capacity)
+    win = unique_deliveries(deliveries).select("delivery_id", "window_start", "window_end")
+    w = (Window.partitionBy("pickup_location_id", "date", "load_no").orderBy("seq")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    x = (seq.join(win, "delivery_id")
+         .withColumn("arrival_hour", F.sum("leg_km").over(w) / SPEED_KMH))
+    on_time = ((F.col("arrival_hour") >= F.hour("window_start"))
+               & (F.col("arrival_hour") <= F.hour("window_end")))
+    return x.select("delivery_id", "pickup_location_id", "date", "load_no", "seq",
+                    "arrival_hour", F.coalesce(on_time, F.lit(False)).alias("on_time"),
+                    ((F.col("route_km") / SPEED_KMH) <= max_hours).alias("fits_day"))
+
+
+def fleet_kpis(routes: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Active routes, total deliveries and mean driven minutes of completed routes."""
+    st = norm_lower("status")
+    r = routes.agg(F.count_if(st == "in_progress").alias("active_routes"),
+                   F.count("*").alias("routes"),
+                   F.avg(F.when(st == "completed", F.col("actual_minutes"))).alias("mean_route_minutes"))
+    d = unique_deliveries(deliveries).agg(F.count("*").alias("deliveries"))
+    spark = routes.sparkSession
+    return spark.range(1).select(r.select("active_routes").scalar().alias("active_routes"),
+                                 r.select("routes").scalar().alias("routes"),
+                                 d.select("deliveries").scalar().alias("total_deliveries"),
+                                 r.select("mean_route_minutes").scalar().alias("mean_route_minutes"))
+
+
+FLEET_KPIS_SQL = """
+SELECT COUNT(*) FILTER (WHERE lower(trim(status)) = 'in_progress') AS active_routes, COUNT(*) AS routes,
+  (SELECT COUNT(DISTINCT delivery_id) FROM deliveries) AS total_deliveries,
+  AVG(CASE WHEN lower(trim(status)) = 'completed' THEN actual_minutes END) AS mean_route_minutes
+FROM routes
+"""

@@ -401,3 +401,19 @@ def approx_quantiles_distinct(transactions: DataFrame, products: DataFrame,
             .select("category", "lines", F.col("_q")[0].alias("q1"),
                     F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
                     "distinct_products"))
+
+
+def recent_transactions(transactions: DataFrame, n: int = 30) -> DataFrame:
+    """The n newest sales lines (a distributed top-k), ranked 1..n."""
+    top = (sales_lines(transactions).orderBy(F.desc("ts"), F.desc("transaction_id")).limit(n)
+           .select("transaction_id", "ts", "product_id", "location_id", "quantity", "price"))
+    return top.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.desc("ts"), F.desc("transaction_id"))).cast("int"))
+
+
+RECENT_TRANSACTIONS_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL})
+SELECT transaction_id, ts, product_id, location_id, quantity, price,
+  CAST(ROW_NUMBER() OVER (ORDER BY ts DESC, transaction_id DESC) AS INT) AS rank
+FROM lines ORDER BY ts DESC, transaction_id DESC LIMIT 30
+"""

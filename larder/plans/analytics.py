@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import correlate, deliveries, inventory, logs, sales
+from larder.operators import correlate, deliveries, inventory, logs, queue, sales
 from larder.session import join_path, run_dir
 from larder.sources.tables import Tables
 
@@ -82,3 +82,12 @@ def analysis_recommendations(spark: SparkSession, path: str) -> DataFrame:
     dlv_all = deliveries.delivery_summary(t.deliveries).where(F.col("kind") == "all")
     cross = correlate.cross_functional_metrics(t.transactions, t.inventory, t.deliveries)
     return correlate.analysis_recommendations(summary, inv_all, dlv_all, cross)
+
+
+def search_logs(spark: SparkSession, path: str, levels=("ERROR",), start=None, end=None,
+                equals: dict | None = None) -> DataFrame:
+    return logs.search_logs(Tables(spark, path).app_logs, levels, start, end, equals)
+
+
+def message_priority_order(spark: SparkSession, path: str) -> DataFrame:
+    return queue.message_priority_order(Tables(spark, path).messages)

@@ -64,3 +64,25 @@ def route_status_efficiency(spark: SparkSession, path: str) -> DataFrame:
 
 def route_stats_by_status(spark: SparkSession, path: str) -> DataFrame:
     return routes.route_stats_by_status(Tables(spark, path).routes)
+
+
+def delivery_network(spark: SparkSession, path: str) -> DataFrame:
+    return deliveries.delivery_network(Tables(spark, path).deliveries)
+
+
+def delivery_box_stats(spark: SparkSession, path: str) -> DataFrame:
+    return deliveries.delivery_box_stats(Tables(spark, path).deliveries)
+
+
+def delivery_urgency(spark: SparkSession, path: str) -> DataFrame:
+    return deliveries.delivery_urgency(Tables(spark, path).deliveries)
+
+
+def delivery_window_check(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return routes.delivery_window_check(t.deliveries, t.locations)
+
+
+def fleet_kpis(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return routes.fleet_kpis(t.routes, t.deliveries)

@@ -84,3 +84,12 @@ def analytics_metrics(spark: SparkSession, path: str) -> DataFrame:
 def dashboard_kpis(spark: SparkSession, path: str, as_of: str = "2024-12-31") -> DataFrame:
     t = Tables(spark, path)
     return kpis.dashboard_kpis(t.transactions, t.inventory, t.products, t.deliveries, as_of)
+
+
+def recent_transactions(spark: SparkSession, path: str, n: int = 30) -> DataFrame:
+    return sales.recent_transactions(Tables(spark, path).transactions, n)
+
+
+def formatted_daily_report(spark: SparkSession, path: str, currency: str = "USD") -> DataFrame:
+    t = Tables(spark, path)
+    return kpis.formatted_daily_report(t.transactions, t.deliveries, currency)
