@@ -59,3 +59,9 @@ def rate(cond: Column) -> Column:
 
 def count_if(cond: Column) -> Column:
     return F.sum(F.coalesce(cond, F.lit(False)).cast("long"))
+
+
+def pearson(x, y) -> Column:
+    """Pearson correlation; null (not NaN) when a side has zero variance or n < 2."""
+    r = F.corr(_c(x).cast("double"), _c(y).cast("double"))
+    return F.when(~F.isnan(r), r)

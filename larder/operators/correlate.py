@@ -12,7 +12,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.stats import rate
+from larder.functions.stats import pearson, rate
 from larder.functions.text import norm_lower, norm_title
 from larder.operators.common import deduplicated, sales_lines, unique_deliveries
 from larder.operators.sales import SALES_LINES_SQL, daily_location_sales
@@ -29,7 +29,7 @@ def weather_sales_correlation(transactions: DataFrame, weather: DataFrame) -> Da
     pairs = sales.join(wx, ["day", "location_id"]).where(F.col("temperature").isNotNull())
     rep = (pairs.groupingSets([["condition"], []], "condition")
            .agg(F.count("*").alias("pairs"),
-                F.corr("temperature", F.col("quantity").cast("double")).alias("corr"),
+                pearson("temperature", "quantity").alias("corr"),
                 F.grouping_id().alias("_gid")))
     return rep.select(F.when(F.col("_gid") == 1, "All").otherwise(F.col("condition"))
                       .alias("condition"), "pairs",
@@ -99,7 +99,7 @@ def metric_correlation_matrix(transactions: DataFrame) -> DataFrame:
                      (F.col("quantity") * F.col("price")).alias("revenue"), "price"))
     metrics = ["quantity", "revenue", "price"]
     pairs = list(itertools.combinations(metrics, 2))
-    row = lines.agg(*[F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs])
+    row = lines.agg(*[pearson(a, b).alias(f"{a}__{b}") for a, b in pairs])
     entries = []
     for a in metrics:
         for b in metrics:
@@ -124,9 +124,8 @@ def cross_functional_metrics(transactions: DataFrame, inventory: DataFrame,
         .agg(F.sum("inventory_level").alias("level"))
     dl = unique_deliveries(deliveries)
     idur = dl.where(F.col("duration").isNotNull()).join(inv_loc, ["date", "delivery_location_id"])
-    c1 = si.select(F.corr(F.col("quantity").cast("double"),
-                          F.col("inventory_level").cast("double"))).scalar()
-    c2 = idur.select(F.corr(F.col("level").cast("double"), "duration")).scalar()
+    c1 = si.select(pearson("quantity", "inventory_level")).scalar()
+    c2 = idur.select(pearson("level", "duration")).scalar()
     dr = dl.select(rate(norm_lower("status") == "delayed")).scalar()
     sr = inv.select(rate(F.col("inventory_level") == 0)).scalar()
     spark = transactions.sparkSession

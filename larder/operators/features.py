@@ -112,8 +112,7 @@ def scale_encode_features(weather: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Scaled temperature and encoded condition; returns (features, fitted parameters)."""
     spark = weather.sparkSession
     base = deduplicated(weather)
-    cond = F.coalesce(F.when(F.trim("condition") != "", norm_title("condition")),
-                      F.lit("Unknown"))
+    cond = F.coalesce(norm_title("condition"), F.lit("Unknown"))
     p = fit_scaler(base, "temperature")
     levels = fit_levels(base, cond)
     z, mm = apply_scaling("temperature", p)

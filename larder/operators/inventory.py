@@ -231,19 +231,24 @@ def stock_ledger_reorder(inventory: DataFrame, transactions: DataFrame,
                    F.coalesce(F.first("q"), F.lit(0)).cast("long").alias("q"),
                    F.array_sort(F.collect_list(F.struct("day", F.col("sales").cast("long")
                                                         .alias("sales")))).alias("days")))
-    step = F.expr("""
-      aggregate(days,
-        named_struct('lvl', opening, 'out', CAST(array() AS
-          array<struct<day:date,sales:bigint,level:bigint,ordered:boolean>>)),
+    # Fold only the level sequence (a primitive array); whether a day ordered
+    # follows from the previous level: max(0, previous - sales) <= rop.
+    levels = F.expr("""
+      aggregate(days, named_struct('lvl', opening, 'out', CAST(array() AS array<bigint>)),
         (acc, d) -> named_struct(
           'lvl', greatest(0L, acc.lvl - d.sales) + IF(greatest(0L, acc.lvl - d.sales) <= rop, q, 0L),
-          'out', array_append(acc.out, named_struct(
-            'day', d.day, 'sales', d.sales,
-            'level', greatest(0L, acc.lvl - d.sales) + IF(greatest(0L, acc.lvl - d.sales) <= rop, q, 0L),
-            'ordered', greatest(0L, acc.lvl - d.sales) <= rop))),
+          'out', array_append(acc.out,
+            greatest(0L, acc.lvl - d.sales) + IF(greatest(0L, acc.lvl - d.sales) <= rop, q, 0L))),
         acc -> acc.out)""")
-    return (series.select("product_id", "location_id", F.explode(step).alias("r"))
-            .select("product_id", "location_id", "r.day", "r.sales", "r.level", "r.ordered"))
+    prev = F.concat(F.array("opening"), F.slice("_lv", 1, F.greatest(F.size("_lv") - 1, F.lit(0))))
+    return (series.withColumn("_lv", levels)
+            .select("product_id", "location_id", "rop",
+                    F.inline(F.arrays_zip(F.col("days").alias("d"), F.col("_lv").alias("level"),
+                                          prev.alias("prev"))))
+            .select("product_id", "location_id", F.col("d.day").alias("day"),
+                    F.col("d.sales").alias("sales"), "level",
+                    (F.greatest(F.lit(0), F.col("prev") - F.col("d.sales")) <= F.col("rop"))
+                    .alias("ordered")))
 
 
 def forward_fill_levels(inventory: DataFrame) -> DataFrame:
