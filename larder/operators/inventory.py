@@ -292,12 +292,12 @@ def latest_per_key(weather: DataFrame, inventory: DataFrame) -> DataFrame:
 
 LATEST_PER_KEY_SQL = """
 SELECT 'weather' AS kind, NULL::BIGINT AS product_id, location_id,
-  arg_max(date, (date, created_at, temperature)) AS date,
-  arg_max(temperature, (date, created_at, temperature)) AS value
+  arg_max_null(date, (date, created_at, temperature)) AS date,
+  arg_max_null(temperature, (date, created_at, temperature)) AS value
 FROM weather WHERE location_id IS NOT NULL GROUP BY location_id
 UNION ALL
-SELECT 'stock', product_id, location_id, arg_max(date, (date, created_at, inventory_level)),
-  arg_max(inventory_level::DOUBLE, (date, created_at, inventory_level))
+SELECT 'stock', product_id, location_id, arg_max_null(date, (date, created_at, inventory_level)),
+  arg_max_null(inventory_level::DOUBLE, (date, created_at, inventory_level))
 FROM inventory GROUP BY product_id, location_id
 """
 

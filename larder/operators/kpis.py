@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.times import ntz_lit
 from larder.functions import formatting as fmt
 
 from larder.functions.stats import pct_change
@@ -58,7 +59,7 @@ def dashboard_kpis(transactions: DataFrame, inventory: DataFrame, products: Data
     spark = transactions.sparkSession
     day = _dt.date.fromisoformat(str(as_of)) if not isinstance(as_of, _dt.date) else as_of
     end_ts = _dt.datetime.combine(day, _dt.time(23, 59, 59, 999999))
-    asof = F.lit(end_ts).cast("timestamp_ntz")
+    asof = ntz_lit(end_ts)
     d30 = F.expr("INTERVAL 30 DAYS")
     lines = sales_lines(transactions).where(F.col("price").isNotNull())
     value = F.col("quantity") * F.col("price")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.times import ntz_lit
 from larder.functions.quantiles import exact_quantiles
 from larder.functions.stats import count_if, rate
 from larder.functions.text import norm_upper
@@ -231,10 +232,10 @@ def search_logs(app_logs: DataFrame, levels=("ERROR",), start=None, end=None,
     """
     logs = app_logs.where(norm_upper("level").isin([lv.upper() for lv in levels]))
     newest = app_logs.select(F.max("ts")).scalar()
-    lo = F.lit(start).cast("timestamp_ntz") if start else newest - F.expr("INTERVAL 7 DAYS")
+    lo = ntz_lit(start) if start else newest - F.expr("INTERVAL 7 DAYS")
     logs = logs.where(F.col("ts") >= lo)
     if end:
-        logs = logs.where(F.col("ts") < F.lit(end).cast("timestamp_ntz"))
+        logs = logs.where(F.col("ts") < ntz_lit(end))
     for col, value in (equals or {}).items():
         logs = logs.where(F.col(col) == value)
     return (logs.select("log_id", "ts", "level", "module", "endpoint", "status_code", "message")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.times import ntz_lit
 from larder.functions.stats import pct_change
 from larder.functions.text import norm_lower
 from larder.operators.common import (daily_totals, product_categories,
@@ -183,7 +184,7 @@ def sales_trend_pct(transactions: DataFrame, as_of=None) -> DataFrame:
     """
     lines = sales_lines(transactions).where(F.col("price").isNotNull())
     asof = (lines.select(F.max("ts")).scalar() if as_of is None
-            else F.lit(as_of).cast("timestamp_ntz"))
+            else ntz_lit(as_of))
     value = F.col("quantity") * F.col("price")
     d30 = F.expr("INTERVAL 30 DAYS")
     cur = F.sum(F.when((F.col("ts") > asof - d30) & (F.col("ts") <= asof), value))
@@ -317,7 +318,7 @@ def sales_analytics_filtered(transactions: DataFrame, products: DataFrame,
     """Sales lines of the last ``range_days`` before as_of, filtered, newest first."""
     lines = sales_lines(transactions)
     asof = (lines.select(F.max("ts")).scalar() if as_of is None
-            else F.lit(as_of).cast("timestamp_ntz"))
+            else ntz_lit(as_of))
     out = lines.where(F.col("ts") >= asof - F.expr(f"INTERVAL {int(range_days)} DAYS"))
     if str(store).lower() != "all":
         out = out.where(F.col("location_id") == F.lit(int(store)))

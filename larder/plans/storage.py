@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
+from larder.functions.times import ntz_lit
 from larder.functions.text import norm_lower
 from larder.operators import cleaning, deliveries, features, inventory, quality, sales
 from larder.operators.common import unique_deliveries
@@ -133,7 +134,7 @@ def copy_incremental_watermark(spark: SparkSession, path: str, target: str | Non
     job = copies.WatermarkCopy(spark, target or run_dir(spark, "copy_incremental_watermark"))
     cutoffs = copies.arrival_cutoffs(src, "created_at", runs)
     for c in cutoffs:
-        job.run(src.where(F.col("created_at") <= F.lit(c).cast("timestamp_ntz")))
+        job.run(src.where(F.col("created_at") <= ntz_lit(c)))
     job.run(src)
     job.run(src)  # nothing new: appends no rows
     return job.table(SCHEMAS["transactions"])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from larder.functions.times import ntz_from_micros, ntz_lit, ntz_micros
 from larder.session import join_path
 
 LOG_SCHEMA = StructType([
@@ -62,7 +63,7 @@ class WatermarkCopy:
         run_no = last_run + 1
         attempt = uuid.uuid4().hex
         col = F.col(self.change_col)
-        batch = source.where(col > F.lit(mark).cast("timestamp_ntz") if mark else col.isNotNull())
+        batch = source.where(col > ntz_lit(mark) if mark else col.isNotNull())
         where = join_path(self.data_dir, f"run={run_no}", f"attempt={attempt}")
         batch.write.mode("errorifexists").parquet(where)
         written = self.spark.read.schema(source.schema).parquet(where)
@@ -91,7 +92,6 @@ def arrival_cutoffs(source: DataFrame, change_col: str, runs: int) -> list:
     probs = [i / runs for i in range(1, runs)]
     if not probs:
         return []
-    micros = F.unix_micros(F.col(change_col).cast("timestamp"))
+    micros = ntz_micros(change_col)
     qs = source.agg(F.percentile_approx(micros, probs, 10000).alias("q")).first()["q"] or []
-    epoch = _dt.datetime(1970, 1, 1)
-    return [epoch + _dt.timedelta(microseconds=int(q)) for q in qs]
+    return [ntz_from_micros(q) for q in qs]

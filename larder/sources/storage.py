@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.times import ntz_lit
 from larder.sources.tables import JSON_COLUMNS, SCHEMAS, read_table
 from larder.session import join_path
 
@@ -147,5 +148,5 @@ def restore_snapshot(spark: SparkSession, snapshot_dir: str, target_root: str,
 
 def changed_since(df: DataFrame, change_col: str, since, inclusive: bool = True) -> DataFrame:
     """Rows whose change column is at/after (or strictly after) ``since``; nulls never match."""
-    s = F.lit(since).cast("timestamp_ntz")
+    s = ntz_lit(since)
     return df.where(F.col(change_col) >= s if inclusive else F.col(change_col) > s)

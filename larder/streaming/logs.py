@@ -17,7 +17,7 @@ from larder.functions.text import norm_upper
 from larder.session import join_path
 from larder.sources.tables import SCHEMAS
 from larder.streaming.sinks import (EVENT_TIME, BatchTables, file_stream,
-                                    run_available_now, with_event_time)
+                                    run_available_now, utc_wall_clock, with_event_time)
 
 WATERMARK = "10 minutes"
 
@@ -52,7 +52,7 @@ def stream_error_rate_5m(spark: SparkSession, source: str, out_root: str,
     lines = dedup_logs(spark, source, out_root, max_files)
     agg = (_windows(spark, lines).groupBy(F.window("_et", "5 minutes", "1 minute").alias("w"))
            .agg(F.count("*").alias("total"), count_if(norm_upper("level") == "ERROR").alias("errors"))
-           .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+           .select(utc_wall_clock("w.start").alias("window_start"), utc_wall_clock("w.end").alias("window_end"),
                    "total", "errors"))
     out = _run_update(spark, agg, out_root, "error_rate", ["window_start"])
     rate = F.col("errors") / F.col("total")
@@ -66,7 +66,7 @@ def stream_request_rate_5m(spark: SparkSession, source: str, out_root: str,
     agg = (_windows(spark, lines).where(F.col("endpoint").isNotNull())
            .groupBy("endpoint", F.window("_et", "5 minutes", "1 minute").alias("w"))
            .agg(F.count("*").alias("requests"), F.avg("response_time_ms").alias("mean_ms"))
-           .select("endpoint", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "requests", "mean_ms"))
+           .select("endpoint", utc_wall_clock("w.start").alias("window_start"), "requests", "mean_ms"))
     out = _run_update(spark, agg, out_root, "request_rate", ["endpoint", "window_start"])
     return out.select("endpoint", "window_start", "requests",
                       (F.col("requests") / 300.0).alias("per_second"), "mean_ms")
@@ -80,6 +80,6 @@ def stream_p90_latency(spark: SparkSession, source: str, out_root: str,
            .groupBy(F.window("_et", "5 minutes", "1 minute").alias("w"))
            .agg(F.count("*").alias("count"),
                 F.percentile_approx("response_time_ms", 0.9, accuracy).alias("p90"))
-           .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "count", "p90"))
+           .select(utc_wall_clock("w.start").alias("window_start"), "count", "p90"))
     out = _run_update(spark, agg, out_root, "p90", ["window_start"])
     return out.select("window_start", "count", "p90", (F.col("p90") > threshold_ms).alias("firing"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.times import ntz_lit
 from larder.session import join_path
 from larder.sources.tables import SCHEMAS
 from larder.streaming.sinks import (BatchTables, file_stream, run_available_now,
-                                    with_event_time)
+                                    utc_wall_clock, with_event_time)
 
 # Body schemas of the known message types.
 BODY_SCHEMAS = {
@@ -84,7 +85,7 @@ def _dedup_batch(tables: BatchTables, watermark: str):
         if lo is not None and not tables.commits().where(F.col("table") == "messages").isEmpty():
             seen = (tables.read("messages")
                     .where((F.col("batch_id") != batch_id)
-                           & (F.col("received_at") >= F.lit(lo) - F.expr(f"INTERVAL {watermark}")))
+                           & (F.col("received_at") >= ntz_lit(lo) - F.expr(f"INTERVAL {watermark}")))
                     .select("message_id"))
             first = first.join(seen, "message_id", "left_anti")
         tables.write(first.select(*DEDUP_COLUMNS), "messages", batch_id)
@@ -156,7 +157,7 @@ def stream_quality(spark: SparkSession, source: str, out_root: str, threshold: f
            .agg(F.count("*").alias("messages"),
                 F.count_if(F.try_parse_json("body").isNull()).alias("bad_json"),
                 F.count_if(F.col("msg_type").isNull()).alias("null_type"))
-           .select(F.col("w.start").cast("timestamp_ntz").alias("hour"), "messages", "bad_json",
+           .select(utc_wall_clock("w.start").alias("hour"), "messages", "bad_json",
                    "null_type"))
     tables = BatchTables(spark, join_path(out_root, "tables"))
     run_available_now(agg.writeStream.outputMode("update")

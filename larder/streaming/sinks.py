@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampNTZType, TimestampType)
 
+from larder.functions.times import utc_instant, utc_wall_clock
 from larder.session import join_path, local_path
 
 COMMIT_SCHEMA = StructType([
@@ -94,8 +95,8 @@ def file_stream(spark: SparkSession, schema: StructType, source: str,
 
 
 def with_event_time(df: DataFrame, col: str) -> DataFrame:
-    """Add ``_et``, the zoned timestamp of ``col`` (session time zone UTC) for watermarks."""
-    return df.withColumn("_et", F.col(col).cast("timestamp"))
+    """Add ``_et``, the instant of ``col`` read as UTC, for watermarks and windows."""
+    return df.withColumn("_et", utc_instant(col))
 
 
 EVENT_TIME = StructType([StructField("_et", TimestampType())])

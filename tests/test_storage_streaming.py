@@ -155,3 +155,14 @@ def test_kpi_stream_equals_batch(spark, sf001, workdir):
     expected = lines.groupBy("location_id").agg(
         F.count("*").alias("lines"), F.sum(F.col("quantity") * F.col("price")).alias("sales_value"))
     assert_same_rows(got, expected.collect())
+
+
+def test_stream_windows_do_not_depend_on_session_time_zone(spark, sf001, workdir):
+    src = os.path.join(sf001, "app_logs.parquet")
+    batch = log_ops.error_rate_windows(Tables(spark, sf001).app_logs).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        err = logs.stream_error_rate_5m(spark, src, join_path(workdir, "err_tz")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(err, batch)
