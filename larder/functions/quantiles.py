@@ -10,7 +10,6 @@ small per-target interval table.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -138,9 +137,3 @@ def _direct(base: DataFrame, g: list[str], probs: Sequence[float], prefix: str)
         vhi = F.element_at("_s", hi + 1)
         cols.append((vlo + (vhi - vlo) * frac).alias(f"{prefix}{i}"))
     return srt.select(*g, *cols)
-
-
-def quantile_position(p: float, n: int) -> tuple[int, int, float]:
-    """(lower rank, upper rank, fraction) of quantile p among n sorted values."""
-    pos = p * (n - 1)
-    return math.floor(pos), math.ceil(pos), pos - math.floor(pos)

@@ -27,10 +27,6 @@ def sales_lines(transactions: DataFrame) -> DataFrame:
             .dropDuplicates(["transaction_id"]))
 
 
-def with_day(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("day", F.to_date("ts"))
-
-
 def daily_totals(lines: DataFrame) -> DataFrame:
     """Total sold quantity per calendar day of ``ts``."""
     return (lines.groupBy(F.to_date("ts").alias("day"))

@@ -4,8 +4,6 @@ route legs and costs, route status and fleet KPIs.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -292,11 +290,6 @@ FROM routes GROUP BY 1
 """
 
 
-def sweep_angle(lat, lon, dlat, dlon) -> float:
-    """Polar angle of a stop around its depot, as the sweep orders stops."""
-    return math.atan2(lat - dlat, lon - dlon)
-
-
 def delivery_window_check(deliveries: DataFrame, locations: DataFrame,
                           capacity: int = VEHICLE_CAPACITY, max_hours: float = 24.0) -> DataFrame:
     """Arrival time of each stop along its load's greedy sequence, checked against its window.

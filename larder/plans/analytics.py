@@ -49,10 +49,6 @@ def retention_filter(spark: SparkSession, path: str, days: int = 90,
     return spark.read.parquet(store)
 
 
-def stream_error_rate_batch(spark: SparkSession, path: str) -> DataFrame:
-    return logs.error_rate_windows(Tables(spark, path).app_logs)
-
-
 def sustained_alert(spark: SparkSession, path: str) -> DataFrame:
     return logs.sustained_episodes(logs.error_rate_windows(Tables(spark, path).app_logs))
 

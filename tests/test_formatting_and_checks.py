@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.functions import formatting as fmt
 from larder.operators import routes
@@ -56,3 +57,20 @@ def test_window_check_follows_the_tour(spark):
     assert got[11]["arrival_hour"] == pytest.approx((seq[10]["leg_km"] + seq[11]["leg_km"]) / 50.0)
     assert got[10]["on_time"] and not got[11]["on_time"]
     assert got[10]["fits_day"]
+
+
+def test_numeric_and_time_helpers(spark):
+    from larder.functions.geo import euclid_m
+    from larder.functions.stats import clamp, pct_change, safe_div
+    df = spark.createDataFrame([(5.0, 0.0, 40.0, -74.0, 40.001, -74.0)],
+                               "a double, b double, la1 double, lo1 double, la2 double, lo2 double")
+    r = df.select(clamp("a", 0.0, 2.0).alias("c"), safe_div("a", "b").alias("d"),
+                  pct_change(F.lit(110.0), F.lit(100.0)).alias("p"),
+                  pct_change(F.lit(5.0), F.lit(0.0)).alias("p0"),
+                  euclid_m("la1", "lo1", "la2", "lo2").alias("m")).first()
+    assert (r["c"], r["d"], r["p0"]) == (2.0, None, 0.0)
+    assert r["p"] == pytest.approx(10.0) and r["m"] == pytest.approx(111.0)
+    ts = spark.createDataFrame([(T0,)], "t timestamp_ntz")
+    got = ts.select(fmt.format_datetime("t").alias("f"),
+                    fmt.convert_timezone("t", "UTC", "America/New_York").alias("ny")).first()
+    assert got["f"] == "2024-03-01 00:00:00" and got["ny"] == dt.datetime(2024, 2, 29, 19, 0)
