@@ -109,6 +109,7 @@ def stock_lots(inventory: DataFrame, products: DataFrame, weather: DataFrame) ->
 
 
 def predict_expiry(inventory: DataFrame, products: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per stock lot: quality now, days until minimum quality, expiry date and donation partner."""
     return stock_lots(inventory, products, weather).select(
         "product_id", "location_id", "quality", "days_left", "expiry_date", "partner")
 
@@ -147,6 +148,7 @@ def freshness_value(lots: DataFrame) -> DataFrame:
 
 def freshness_donation_value(inventory: DataFrame, products: DataFrame,
                              weather: DataFrame) -> DataFrame:
+    """Per stock lot: linear freshness and the value of donating it."""
     return freshness_value(stock_lots(inventory, products, weather)).select(
         "product_id", "location_id", "freshness", "donation_value")
 

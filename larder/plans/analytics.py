@@ -50,6 +50,7 @@ def retention_filter(spark: SparkSession, path: str, days: int = 90,
 
 
 def sustained_alert(spark: SparkSession, path: str) -> DataFrame:
+    """Episodes of at least 5 consecutive firing minutes of the 5-minute error rate."""
     return logs.sustained_episodes(logs.error_rate_windows(Tables(spark, path).app_logs))
 
 

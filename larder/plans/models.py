@@ -48,12 +48,6 @@ def inventory_feature_table(spark: SparkSession, path: str) -> DataFrame:
     return features.inventory_feature_table(Tables(spark, path).inventory)
 
 
-def delivery_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    from larder.operators import deliveries
-    t = Tables(spark, path)
-    return deliveries.delivery_feature_table(t.deliveries, t.vehicles, t.locations)
-
-
 def scale_encode_features(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Scaled and encoded weather features; the fitted parameters are saved as a table."""
     feats, params = features.scale_encode_features(Tables(spark, path).weather)

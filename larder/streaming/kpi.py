@@ -22,6 +22,7 @@ from larder.streaming.sinks import (EVENT_TIME, BatchTables, file_stream,
 
 def stream_kpi_refresh(spark: SparkSession, source: str, out_root: str,
                        max_files: int | None = None) -> DataFrame:
+    """Running sales value and line count per location, refreshed every trigger."""
     lines = (with_event_time(file_stream(spark, SCHEMAS["transactions"], source, max_files),
                              "created_at")
              .where((norm_lower("transaction_type") == "sale") & F.col("quantity").isNotNull()

@@ -49,6 +49,7 @@ def _run_update(spark, agg: DataFrame, out_root: str, name: str, keys: list[str]
 
 def stream_error_rate_5m(spark: SparkSession, source: str, out_root: str,
                          threshold: float = 0.05, max_files: int | None = None) -> DataFrame:
+    """Sliding 5-minute error rate (1-minute steps) over the log stream, firing above 5 %."""
     lines = dedup_logs(spark, source, out_root, max_files)
     agg = (_windows(spark, lines).groupBy(F.window("_et", "5 minutes", "1 minute").alias("w"))
            .agg(F.count("*").alias("total"), count_if(norm_upper("level") == "ERROR").alias("errors"))
@@ -62,6 +63,7 @@ def stream_error_rate_5m(spark: SparkSession, source: str, out_root: str,
 
 def stream_request_rate_5m(spark: SparkSession, source: str, out_root: str,
                            max_files: int | None = None) -> DataFrame:
+    """Sliding 5-minute request count, rate per second and mean latency per endpoint."""
     lines = dedup_logs(spark, source, out_root, max_files)
     agg = (_windows(spark, lines).where(F.col("endpoint").isNotNull())
            .groupBy("endpoint", F.window("_et", "5 minutes", "1 minute").alias("w"))
@@ -75,6 +77,7 @@ def stream_request_rate_5m(spark: SparkSession, source: str, out_root: str,
 def stream_p90_latency(spark: SparkSession, source: str, out_root: str,
                        threshold_ms: float = 1000.0, accuracy: int = 10000,
                        max_files: int | None = None) -> DataFrame:
+    """Approximate 90th percentile latency per sliding 5-minute window, firing above 1 s."""
     lines = dedup_logs(spark, source, out_root, max_files)
     agg = (_windows(spark, lines).where(F.col("response_time_ms").isNotNull())
            .groupBy(F.window("_et", "5 minutes", "1 minute").alias("w"))
