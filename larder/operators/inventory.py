@@ -17,11 +17,12 @@ from larder.operators.common import (current_stock, daily_demand,
 from larder.operators.sales import SALES_LINES_SQL
 
 
-def inventory_summary(inventory: DataFrame) -> DataFrame:
+def inventory_summary(inventory: DataFrame, overall_only: bool = False) -> DataFrame:
     """Level statistics overall, per product and per location in one pass."""
     inv = deduplicated(inventory).where(F.col("inventory_level").isNotNull())
     lvl, rop = F.col("inventory_level"), F.col("reorder_point")
-    rep = (inv.groupingSets([[], ["product_id"], ["location_id"]], "product_id", "location_id")
+    sets = [[]] if overall_only else [[], ["product_id"], ["location_id"]]
+    rep = (inv.groupingSets(sets, "product_id", "location_id")
            .agg(F.count("*").alias("rows"), F.avg(lvl).alias("mean_level"),
                 F.stddev_samp(lvl).alias("std_level"),
                 rate(lvl == 0).alias("stockout_rate"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.operators import correlate, deliveries, inventory, logs, queue, sales
 from larder.session import join_path, run_dir
@@ -75,8 +74,8 @@ def cross_functional_metrics(spark: SparkSession, path: str) -> DataFrame:
 def analysis_recommendations(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     summary = sales.sales_summary_trend(t.transactions)
-    inv_all = inventory.inventory_summary(t.inventory).where(F.col("scope") == "all")
-    dlv_all = deliveries.delivery_summary(t.deliveries).where(F.col("kind") == "all")
+    inv_all = inventory.inventory_summary(t.inventory, overall_only=True)
+    dlv_all = deliveries.delivery_overview(t.deliveries)
     cross = correlate.cross_functional_metrics(t.transactions, t.inventory, t.deliveries)
     return correlate.analysis_recommendations(summary, inv_all, dlv_all, cross)
 

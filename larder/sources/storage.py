@@ -63,8 +63,13 @@ def load_counts(spark: SparkSession, out_dir: str, tables) -> DataFrame:
 
 
 def write_date_partitions(df: DataFrame, target: str, date_col: str = "date") -> None:
-    """Write rows partitioned by date, replacing only the partitions written."""
-    (df.where(F.col(date_col).isNotNull()).repartition(date_col)
+    """Write rows partitioned by date, replacing only the partitions written.
+
+    The ``rebalance`` hint clusters rows by date for few files per partition,
+    while adaptive execution splits a large day over several tasks instead
+    of sending a whole day to one.
+    """
+    (df.where(F.col(date_col).isNotNull()).hint("rebalance", date_col)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(target))
 

@@ -74,3 +74,10 @@ def test_numeric_and_time_helpers(spark):
     got = ts.select(fmt.format_datetime("t").alias("f"),
                     fmt.convert_timezone("t", "UTC", "America/New_York").alias("ny")).first()
     assert got["f"] == "2024-03-01 00:00:00" and got["ny"] == dt.datetime(2024, 2, 29, 19, 0)
+
+
+def test_command_line_lists_every_job():
+    from larder.__main__ import describe, jobs
+    found = jobs()
+    assert "sales.daily_sales_moving_averages" in found and "streams.stream_dedup" in found
+    assert all(describe(n, f) for n, f in found.items())
