@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import cleaning, quality
+from larder.operators import catalog, cleaning, quality
 from larder.session import join_path, run_dir
 from larder.sources.tables import Tables
 
@@ -117,3 +117,18 @@ def column_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def impute_missing(spark: SparkSession, path: str, strategy: str = "median") -> DataFrame:
     return quality.impute_missing(Tables(spark, path).weather, strategy)
+
+
+def schema_diff(spark: SparkSession, path: str) -> DataFrame:
+    """Missing tables and missing, extra or retyped columns against the declared schemas."""
+    return catalog.schema_diff_frame(spark, path)
+
+
+def data_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """Type, schema status, key role and observed null / distinct / repeated-key counts per column."""
+    return catalog.data_dictionary(spark, path)
+
+
+def required_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Whether each declared table exists with all its columns, and its row count."""
+    return catalog.required_tables(spark, path)
