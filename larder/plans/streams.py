@@ -45,6 +45,12 @@ def stream_error_rate_5m(spark: SparkSession, path: str, out_root: str | None =
                                      out_root or run_dir(spark, "stream_error_rate_5m"))
 
 
+def stream_sustained_alert(spark: SparkSession, path: str, out_root: str | None = None) -> DataFrame:
+    """Error-rate episodes above 5 % for 5 minutes, tracked by a stateful stream."""
+    return logs.stream_sustained_alert(spark, table_path(path, "app_logs"),
+                                       out_root or run_dir(spark, "stream_sustained_alert"))
+
+
 def stream_request_rate_5m(spark: SparkSession, path: str, out_root: str | None = None) -> DataFrame:
     """Sliding 5-minute request rate and mean latency per endpoint."""
     return logs.stream_request_rate_5m(spark, table_path(path, "app_logs"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
 
 from larder.operators import catalog
 from larder.sources.tables import SCHEMAS
-from tests.conftest import data_root
+from conftest import data_root
 
 
 def test_schema_diff_reports_each_kind_of_difference():

@@ -147,6 +147,42 @@ def test_log_streams_equal_batch_twins(spark, sf001, workdir):
     assert all(r["count"] == twin[r["window_start"]]["count"] for r in p90)
 
 
+def test_sustained_alert_stream_equals_batch_and_reruns_cleanly(spark, sf001, workdir):
+    src = os.path.join(sf001, "app_logs.parquet")
+    out = join_path(workdir, "sustained")
+    got = logs.stream_sustained_alert(spark, src, out).drop("alert").collect()
+    twin = log_ops.sustained_episodes(log_ops.error_rate_windows(Tables(spark, sf001).app_logs))
+    assert got
+    assert_same_rows(got, twin.collect())
+    again = logs.stream_sustained_alert(spark, src, out).drop("alert").collect()
+    assert_same_rows(again, got)
+
+
+def test_sustained_alert_closes_runs_at_gaps(spark, workdir):
+    # Made-up log lines: ten minutes of errors, a 50-minute silence, then
+    # half an hour of normal traffic with one short error burst.
+    import datetime as dt
+    base = dt.datetime(2024, 3, 1, 10, 0)
+    names = SCHEMAS["app_logs"].fieldNames()
+
+    def line(i, minute, level):
+        values = {"log_id": i, "ts": base + dt.timedelta(minutes=minute, seconds=7),
+                  "level": level, "module": "api", "message": "made up"}
+        return tuple(values.get(n) for n in names)
+
+    rows = [line(i, m, "ERROR") for i, m in enumerate(range(10))]
+    rows += [line(100 + m, m, "ERROR" if m in (70, 71) else "INFO") for m in range(60, 90)]
+    rows.append(line(5, 5, "ERROR"))  # a redelivered line
+    src = join_path(workdir, "made_up_logs")
+    spark.createDataFrame(rows, SCHEMAS["app_logs"]).coalesce(1).write.parquet(src)
+    got = logs.stream_sustained_alert(spark, src, join_path(workdir, "gaps")).drop("alert")
+    twin = log_ops.sustained_episodes(log_ops.error_rate_windows(spark.read.parquet(src)))
+    assert_same_rows(got.collect(), twin.collect())
+    first = got.orderBy("start").first()
+    assert (first["start"], first["end"]) == (base - dt.timedelta(minutes=4),
+                                              base + dt.timedelta(minutes=9))
+
+
 def test_kpi_stream_equals_batch(spark, sf001, workdir):
     src = os.path.join(sf001, "transactions.parquet")
     got = kpi.stream_kpi_refresh(spark, src, workdir).collect()
