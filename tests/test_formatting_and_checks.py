@@ -81,3 +81,15 @@ def test_command_line_lists_every_job():
     found = jobs()
     assert "sales.daily_sales_moving_averages" in found and "streams.stream_dedup" in found
     assert all(describe(n, f) for n, f in found.items())
+
+
+def test_jdbc_modes_and_relations():
+    from larder.sources import jdbc
+
+    assert [jdbc.save_mode(m) for m in ("append", "replace", "fail")] == \
+        ["append", "overwrite", "errorifexists"]
+    with pytest.raises(ValueError):
+        jdbc.save_mode("upsert")
+    assert jdbc.as_relation("sales") == "sales"
+    assert jdbc.as_relation(" SELECT a FROM t WHERE b > 1") == "(SELECT a FROM t WHERE b > 1) src"
+    assert jdbc.as_relation("with x as (select 1) select * from x").startswith("(with x")
