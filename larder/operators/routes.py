@@ -332,3 +332,89 @@ SELECT COUNT(*) FILTER (WHERE lower(trim(status)) = 'in_progress') AS active_rou
   AVG(CASE WHEN lower(trim(status)) = 'completed' THEN actual_minutes END) AS mean_route_minutes
 FROM routes
 """
+
+
+def route_stops_map(routes: DataFrame, locations: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each route's path depot -> stops -> depot as map points, in visiting order.
+
+    One row per point: position, kind (``depot_start``, ``stop``,
+    ``depot_end``), location and coordinates, the leg from the previous
+    point and the running distance, the stop's own status, and the
+    deliveries of that route dropped at that location (count and units),
+    given on the first visit only so that revisits do not count them twice.
+    The window runs per route, so its size is bounded by the stops of one
+    route; the delivery counts are aggregated per (route, location) before
+    the join.
+    """
+    r = (routes.withColumn("_ids", F.from_json("store_ids", "array<bigint>"))
+         .where(F.try_parse_json("store_ids").isNotNull() & F.col("_ids").isNotNull()))
+    path = F.concat(F.array("depot_location_id"), F.col("_ids"), F.array("depot_location_id"))
+    pts = r.select("route_id", "vehicle_id", "route_date", F.size("_ids").alias("_n"),
+                   "stop_status", F.posexplode(path).alias("position", "location_id"))
+    kind = (F.when(F.col("position") == 0, "depot_start")
+            .when(F.col("position") == F.col("_n") + 1, "depot_end").otherwise("stop"))
+    pts = (pts.withColumn("kind", kind)
+           .withColumn("stop_status", F.when(F.col("kind") == "stop",
+                                             F.try_element_at("stop_status", F.col("position"))))
+           .join(location_coordinates(locations), "location_id", "left"))
+    w = Window.partitionBy("route_id").orderBy("position")
+    leg = F.when(F.col("position") > 0,
+                 haversine_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")))
+    first_visit = F.min(F.when(F.col("kind") == "stop", F.col("position"))).over(
+        Window.partitionBy("route_id", "location_id"))
+    pts = (pts.withColumn("leg_km", leg)
+           .withColumn("_first", first_visit))
+    pts = pts.withColumn("route_km", F.sum(F.coalesce("leg_km", F.lit(0.0))).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Per route, a map location -> (deliveries, units): the join then keys on
+    # route_id alone and shares the windows' partitioning.  A map holds the
+    # distinct drop locations of one route, never its delivery rows.
+    served = (unique_deliveries(deliveries)
+              .where(F.col("route_id").isNotNull() & F.col("delivery_location_id").isNotNull())
+              .groupBy("route_id", "delivery_location_id")
+              .agg(F.count(F.lit(1)).alias("d"), F.sum("demand_units").alias("u"))
+              .groupBy("route_id")
+              .agg(F.map_from_entries(F.collect_list(F.struct(
+                  "delivery_location_id", F.struct("d", "u")))).alias("_served")))
+    hit = F.try_element_at("_served", F.col("location_id"))
+    first = (F.col("kind") == "stop") & (F.col("position") == F.col("_first"))
+    return (pts.join(served, "route_id", "left")
+            .select("route_id", "vehicle_id", "route_date", F.col("position").cast("int"), "kind",
+                    "location_id", "lat", "lon", "leg_km", "route_km", "stop_status",
+                    F.when(first, F.coalesce(hit["d"], F.lit(0))).cast("long").alias("deliveries"),
+                    F.when(first, F.coalesce(hit["u"], F.lit(0))).cast("long").alias("demand_units")))
+
+
+ROUTE_STOPS_MAP_SQL = f"""
+WITH r AS (
+  SELECT route_id, vehicle_id, route_date, stop_status, depot_location_id,
+         TRY_CAST(store_ids AS BIGINT[]) AS ids FROM routes),
+pts AS (
+  SELECT route_id, vehicle_id, route_date, stop_status, len(ids) AS n,
+         generate_subscripts(list_concat([depot_location_id], ids, [depot_location_id]), 1) - 1 AS position,
+         unnest(list_concat([depot_location_id], ids, [depot_location_id])) AS location_id
+  FROM r WHERE ids IS NOT NULL),
+coords AS (
+  SELECT location_id, min({{'latitude': latitude, 'longitude': longitude}}) AS c FROM locations
+  WHERE location_id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  GROUP BY location_id),
+served AS (
+  SELECT route_id, delivery_location_id AS location_id, COUNT(*) AS d, SUM(demand_units) AS u
+  FROM (SELECT DISTINCT ON (delivery_id) * FROM deliveries) WHERE route_id IS NOT NULL GROUP BY 1, 2),
+p AS (
+  SELECT pts.*, c.c.latitude AS lat, c.c.longitude AS lon,
+    CASE WHEN position = 0 THEN 'depot_start' WHEN position = n + 1 THEN 'depot_end' ELSE 'stop' END AS kind
+  FROM pts LEFT JOIN coords c USING (location_id)),
+q AS (
+  SELECT *, CASE WHEN position > 0 THEN
+      {_hav_sql('LAG(lat) OVER w', 'LAG(lon) OVER w', 'lat', 'lon')} END AS leg_km,
+    MIN(CASE WHEN kind = 'stop' THEN position END) OVER (PARTITION BY route_id, location_id) AS first_visit
+  FROM p WINDOW w AS (PARTITION BY route_id ORDER BY position))
+SELECT route_id, vehicle_id, route_date, CAST(position AS INT) AS position, kind, location_id, lat, lon,
+  leg_km, SUM(COALESCE(leg_km, 0)) OVER (PARTITION BY route_id ORDER BY position
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS route_km,
+  CASE WHEN kind = 'stop' THEN stop_status[position] END AS stop_status,
+  CASE WHEN kind = 'stop' AND position = first_visit THEN COALESCE(s.d, 0) END AS deliveries,
+  CASE WHEN kind = 'stop' AND position = first_visit THEN COALESCE(s.u, 0) END::BIGINT AS demand_units
+FROM q LEFT JOIN served s USING (route_id, location_id)
+"""

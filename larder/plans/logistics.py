@@ -86,3 +86,9 @@ def delivery_window_check(spark: SparkSession, path: str) -> DataFrame:
 def fleet_kpis(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return routes.fleet_kpis(t.routes, t.deliveries)
+
+
+def route_stops_map(spark: SparkSession, path: str) -> DataFrame:
+    """Every route's depot and stop points in visiting order with legs and deliveries served."""
+    t = Tables(spark, path)
+    return routes.route_stops_map(t.routes, t.locations, t.deliveries)
