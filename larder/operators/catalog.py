@@ -54,14 +54,20 @@ SCHEMA_DIFF_SCHEMA = StructType([
 ])
 
 
-def stored_schema(spark: SparkSession, path: str, name: str) -> StructType | None:
-    """The schema written in a table's Parquet files, or None when there is no table."""
+def stored_table(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    """A table as its Parquet files store it, or None when there is no table."""
     try:
-        return spark.read.parquet(table_path(path, name)).schema
+        return spark.read.parquet(table_path(path, name))
     except AnalysisException:
         return None
 
 
+def stored_schema(spark: SparkSession, path: str, name: str) -> StructType | None:
+    """The schema written in a table's Parquet files, or None when there is no table."""
+    df = stored_table(spark, path, name)
+    return None if df is None else df.schema
+
+
 def schema_diff(declared: dict[str, StructType],
                 stored: dict[str, StructType | None],
                 keep_ok: bool = False) -> list[tuple]:
@@ -179,9 +185,9 @@ def _metadata(spark: SparkSession, stored: dict[str, StructType | None]) -> Data
 
 def data_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """Every column of every raw table: type, schema status, key role and observed counts."""
-    stored = {n: stored_schema(spark, path, n) for n in SCHEMAS}
-    meta = _metadata(spark, stored)
-    frames = {n: spark.read.parquet(table_path(path, n)) for n in SCHEMAS if stored[n] is not None}
+    found = {n: stored_table(spark, path, n) for n in SCHEMAS}
+    frames = {n: df for n, df in found.items() if df is not None}
+    meta = _metadata(spark, {n: None if df is None else df.schema for n, df in found.items()})
     out = meta
     cells = _union([table_cells(n, df) for n, df in frames.items()])
     if cells is not None:
@@ -203,17 +209,13 @@ def data_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 def required_tables(spark: SparkSession, path: str) -> DataFrame:
     """Per declared table: whether it exists, its column count, missing columns and rows."""
-    stored = {n: stored_schema(spark, path, n) for n in SCHEMAS}
-    rows_by_table = None
-    for name in SCHEMAS:
-        if stored[name] is None:
-            continue
-        part = spark.read.parquet(table_path(path, name)).agg(F.count(F.lit(1)).alias("rows")) \
-            .withColumn("table_name", F.lit(name))
-        rows_by_table = part if rows_by_table is None else rows_by_table.unionByName(part)
+    found = {n: stored_table(spark, path, n) for n in SCHEMAS}
+    rows_by_table = _union([df.agg(F.count(F.lit(1)).alias("rows"))
+                            .withColumn("table_name", F.lit(n))
+                            for n, df in found.items() if df is not None])
     shape = []
     for name, want in SCHEMAS.items():
-        have = stored[name]
+        have = None if found[name] is None else found[name].schema
         if have is None:
             shape.append((name, False, 0, len(want.fields)))
             continue
