@@ -9,7 +9,7 @@ schema status, its key role (primary key of its table, or a foreign key and
 the column it references) and what the data shows: non-null and null counts,
 approximate distinct values and, for primary-key columns, how many key values
 repeat.  Every table's cells are hashed and fed into one aggregation keyed by
-(table, column): partial aggregates on every task, so the shuffle carries one
+(table, column) codes: partial aggregates on every task, so the shuffle carries one
 row per column per task.  Repeated keys are one exact grouping on (table,
 key) over all tables.  Each table is scanned once per aggregation at any size.
 
@@ -115,24 +115,30 @@ def _hashed(df: DataFrame, col: str):
     return F.when(F.col(col).isNotNull(), F.xxhash64(value))
 
 
-def table_cells(name: str, df: DataFrame) -> DataFrame:
-    """(table_name, column, h): one row per cell, the value reduced to a hash.
+def table_cells(table_code: int, df: DataFrame) -> DataFrame:
+    """(t, c, h): one row per cell as table code, column position and value hash.
 
     The explode is pipelined inside the scan stage and feeds a partial
-    aggregation, so the long form is never materialised.
+    aggregation, so the long form is never materialised; integer codes keep
+    the per-cell grouping key cheap to hash.
     """
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _hashed(df, c).alias("h"))
-                                for c in df.columns]))
-    return df.select(F.lit(name).alias("table_name"), cells.alias("_c")) \
-        .select("table_name", "_c.column", "_c.h")
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), _hashed(df, col).alias("h"))
+                                for i, col in enumerate(df.columns)]))
+    return df.select(F.lit(table_code).alias("t"), cells.alias("_c")).select("t", "_c.c", "_c.h")
 
 
-def column_stats(cells: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """(table_name, column, rows, non_null, nulls, approx_distinct) from table cells."""
-    return (cells.groupBy("table_name", "column")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count("h").alias("non_null"),
-                 F.approx_count_distinct("h", rsd).alias("approx_distinct"))
-            .withColumn("nulls", F.col("rows") - F.col("non_null")))
+def column_stats(spark: SparkSession, frames: dict[str, DataFrame],
+                 rsd: float = 0.02) -> DataFrame:
+    """(table_name, column, rows, non_null, nulls, approx_distinct) of every column, one scan each."""
+    names = spark.createDataFrame(
+        [(t, c, name, col) for t, (name, df) in enumerate(frames.items())
+         for c, col in enumerate(df.columns)], "t int, c int, table_name string, column string")
+    cells = _union([table_cells(t, df) for t, df in enumerate(frames.values())])
+    stats = (cells.groupBy("t", "c")
+             .agg(F.count(F.lit(1)).alias("rows"), F.count("h").alias("non_null"),
+                  F.approx_count_distinct("h", rsd).alias("approx_distinct"))
+             .withColumn("nulls", F.col("rows") - F.col("non_null")))
+    return stats.join(names, ["t", "c"]).drop("t", "c")
 
 
 def key_values(name: str, df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -189,9 +195,8 @@ def data_dictionary(spark: SparkSession, path: str) -> DataFrame:
     frames = {n: df for n, df in found.items() if df is not None}
     meta = _metadata(spark, {n: None if df is None else df.schema for n, df in found.items()})
     out = meta
-    cells = _union([table_cells(n, df) for n, df in frames.items()])
-    if cells is not None:
-        out = out.join(column_stats(cells), ["table_name", "column"], "left")
+    if frames:
+        out = out.join(column_stats(spark, frames), ["table_name", "column"], "left")
     else:
         out = out.select("*", *[F.lit(None).cast("long").alias(c) for c in
                                 ("rows", "non_null", "nulls", "approx_distinct")])
