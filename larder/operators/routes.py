@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions.geo import KM_PER_DEGREE, haversine_km, valid_coordinates
 from larder.functions.text import norm_lower
 from larder.operators.common import location_coordinates, unique_deliveries
+from larder.session import shared_dir
 
 # Vehicle capacity (units) used by the sweep, and the planning speed (km/h).
 VEHICLE_CAPACITY = 1000
@@ -123,15 +124,144 @@ def _stops(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
             .withColumn("angle", F.atan2(F.col("lat") - F.col("dlat"), F.col("lon") - F.col("dlon"))))
 
 
+def _effective_units(capacity: int) -> F.Column:
+    """Demand as the sweep sees it: a missing, negative or oversized demand travels alone."""
+    u = F.col("demand_units").cast("long")
+    return F.when(u.isNull() | (u < 0) | (u > capacity), F.lit(capacity + 1)).otherwise(u)
+
+
+_SEGMENT = ["_pid", "pickup_location_id", "date"]
+
+
+def _segment_tables(capacity: int):
+    """Per sorted partition segment: for every incoming open-load size, the outgoing size and
+    the number of loads the segment starts (numpy, vectorised over the sizes).
+
+    Rows arrive in sweep order; a segment may span several Arrow batches, so
+    the running vectors are carried from batch to batch.
+    """
+    import numpy as np
+    import pandas as pd
+
+    states = np.arange(capacity + 2, dtype=np.int64)
+
+    def run(batches):
+        key, u, started = None, None, None
+        for pdf in batches:
+            out = []
+            keys = list(zip(pdf["_pid"], pdf["pickup_location_id"], pdf["date"]))
+            for k, x in zip(keys, pdf["_x"].to_numpy()):
+                if k != key:
+                    if key is not None:
+                        out.append((*key, u.tolist(), started.tolist()))
+                    key, u, started = k, states.copy(), np.zeros_like(states)
+                new = u + x > capacity
+                started += new
+                u = np.where(new, x, u + x)
+            if out:
+                yield pd.DataFrame(out, columns=[*_SEGMENT, "_end", "_starts"])
+        if key is not None:
+            yield pd.DataFrame([(*key, u.tolist(), started.tolist())],
+                               columns=[*_SEGMENT, "_end", "_starts"])
+    return run
+
+
+def _replay(capacity: int):
+    """Walk each segment from its true entry state (open-load size, loads before) and
+    number its loads; the state is carried across Arrow batches."""
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        key, u, load = None, 0, 0
+        for pdf in batches:
+            loads = np.empty(len(pdf), dtype=np.int64)
+            keys = zip(pdf["_pid"], pdf["pickup_location_id"], pdf["date"])
+            for i, (k, x, u0, l0) in enumerate(zip(keys, pdf["_x"].to_numpy(),
+                                                   pdf["_u0"].to_numpy(), pdf["_l0"].to_numpy())):
+                if k != key:
+                    key, u, load = k, int(u0), int(l0)
+                if u + x > capacity:
+                    load, u = load + 1, int(x)
+                else:
+                    u += int(x)
+                loads[i] = load
+            yield pd.DataFrame({"delivery_id": pdf["delivery_id"],
+                                "pickup_location_id": pdf["pickup_location_id"],
+                                "date": pdf["date"], "angle": pdf["angle"],
+                                "units": pdf["units"], "load_no": loads})
+    return run
+
+
 def assign_capacity_sweep(deliveries: DataFrame, locations: DataFrame,
                           capacity: int = VEHICLE_CAPACITY) -> DataFrame:
     """Split each depot-day's stops into vehicle loads, sweeping by polar angle.
 
     Walking stops in (angle, delivery_id) order, a new load starts when the
     next stop would push the load over ``capacity``; a stop larger than the
-    capacity travels alone.  Next-fit packing is sequential, so each
-    depot-day is folded with ``aggregate`` over its sorted stops; a group
-    holds one depot's stops of one day.
+    capacity (or with a missing or negative demand) travels alone.
+
+    Next-fit is sequential, yet one depot may hold a large share of all
+    stops, so no depot-day is gathered in one task:
+
+    1. stops are range-partitioned in sweep order and checkpointed, so a
+       large depot-day spans many partitions (segments);
+    2. each segment yields, for every possible open-load size on entry
+       (0..capacity, or full), its open-load size on exit and the loads it
+       starts -- two arrays of capacity + 2 numbers, whatever its length;
+    3. the segment tables of a depot-day are chained in partition order
+       (one row per segment, so bounded by the partition count) to give
+       each segment its true entry size and the loads before it;
+    4. each segment is replayed from that entry, numbering its loads; seq
+       and load totals come from one window per load.
+    """
+    stops = (_stops(deliveries, locations)
+             .select("delivery_id", "pickup_location_id", "date", "angle",
+                     F.col("demand_units").cast("long").alias("units"),
+                     _effective_units(capacity).alias("_x")))
+    spark = stops.sparkSession
+    shared_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["pickup_location_id", "date", "angle", "delivery_id"]
+    sorted_stops = (stops.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                    .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    tables = sorted_stops.mapInPandas(
+        _segment_tables(capacity),
+        "_pid int, pickup_location_id bigint, date date, _end array<bigint>, _starts array<bigint>")
+    chain = F.expr(f"""
+      aggregate(array_sort(segs),
+        named_struct('u', {capacity + 1}L, 'l', 0L,
+          'out', CAST(array() AS array<struct<_pid:int,_u0:bigint,_l0:bigint>>)),
+        (acc, s) -> named_struct(
+          'u', element_at(s._end, CAST(acc.u AS INT) + 1),
+          'l', acc.l + element_at(s._starts, CAST(acc.u AS INT) + 1),
+          'out', array_append(acc.out, named_struct('_pid', s._pid, '_u0', acc.u, '_l0', acc.l))),
+        acc -> acc.out)""")
+    entries = (tables.groupBy("pickup_location_id", "date")
+               .agg(F.collect_list(F.struct("_pid", "_end", "_starts")).alias("segs"))
+               .select("pickup_location_id", "date", F.explode(chain).alias("e"))
+               .select("e._pid", "pickup_location_id", "date", "e._u0", "e._l0"))
+    loads = (sorted_stops.join(entries, _SEGMENT)
+             .sortWithinPartitions(*_SEGMENT, "angle", "delivery_id")
+             .mapInPandas(_replay(capacity),
+                          "delivery_id bigint, pickup_location_id bigint, date date, "
+                          "angle double, units bigint, load_no bigint"))
+    per_load = Window.partitionBy("pickup_location_id", "date", "load_no")
+    return (loads
+            .select("delivery_id", "pickup_location_id", "date",
+                    F.col("load_no").cast("int").alias("load_no"),
+                    F.row_number().over(per_load.orderBy("angle", "delivery_id")).cast("int")
+                    .alias("seq"),
+                    F.sum("units").over(per_load).alias("load_units")))
+
+
+def assign_capacity_sweep_folded(deliveries: DataFrame, locations: DataFrame,
+                          capacity: int = VEHICLE_CAPACITY) -> DataFrame:
+    """Next-fit loads by one ``aggregate`` fold over each depot-day's sorted stops.
+
+    The plain sequential statement of the sweep: it holds a whole depot-day
+    in one array, so it serves as the reference for ``assign_capacity_sweep``
+    on small inputs.
     """
     stops = _stops(deliveries, locations)
     groups = (stops.groupBy("pickup_location_id", "date")

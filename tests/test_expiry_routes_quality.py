@@ -13,6 +13,8 @@ from larder.functions.geo import haversine_np
 from larder.operators import deliveries, expiry, quality, routes
 from larder.sources.tables import SCHEMAS
 
+from conftest import assert_same_rows
+
 T0 = dt.datetime(2024, 1, 1, 8, 0)
 D0 = dt.date(2024, 1, 1)
 
@@ -63,6 +65,59 @@ def _locations(spark, pts, city="C"):
     return spark.createDataFrame(data, SCHEMAS["locations"])
 
 
+def _next_fit(order, units, capacity=1000):
+    """Next-fit loads in the given order; no demand, a negative or an oversized one travels alone."""
+    load, cur, n, out = 0, 0, 0, {}
+    for i in order:
+        u = units[i]
+        x = capacity + 1 if u is None or u < 0 or u > capacity else u
+        if n > 0 and cur + x <= capacity:
+            cur, n = cur + x, n + 1
+        else:
+            load, cur, n = load + 1, x, 1
+        out[i] = (load, n)
+    return out
+
+
+def test_capacity_sweep_splits_a_hot_depot_day_exactly(spark):
+    # Made-up stops: one depot-day holds 3000 of them (zero, missing and
+    # oversized demands included), a second depot-day a few; the sweep runs
+    # over 16 range partitions with tiny Arrow batches, so segments span
+    # partitions and batches.
+    rnd = random.Random(11)
+    pts = {0: (40.0, -74.0), 1: (41.0, -73.0)}
+    pts.update({i: (40.0 + rnd.uniform(-0.5, 0.5), -74.0 + rnd.uniform(-0.5, 0.5))
+                for i in range(2, 60)})
+    rows = []
+    for i in range(3000):
+        u = rnd.choice([0, 5, 90, 250, 399, 700, 1000, 1001, None])
+        rows.append((10_000 + i, 0, rnd.randrange(2, 60), 0, u, "Completed"))
+    rows += [(20_000 + i, 1, rnd.randrange(2, 60), 1, 300, "Completed") for i in range(7)]
+    rows += rows[:5]  # redelivered copies
+    dl, loc = _deliveries(spark, rows), _locations(spark, pts)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                         "spark.sql.execution.arrow.maxRecordsPerBatch")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        got = routes.assign_capacity_sweep(dl, loc).collect()
+        folded = routes.assign_capacity_sweep_folded(dl, loc).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in folded])
+    units = {r[0]: r[4] for r in rows}
+    dest = {r[0]: r[2] for r in rows}
+    for depot in (0, 1):
+        ids = sorted({r[0] for r in rows if r[1] == depot})
+        angle = {i: math.atan2(pts[dest[i]][0] - pts[depot][0], pts[dest[i]][1] - pts[depot][1])
+                 for i in ids}
+        expect = _next_fit(sorted(ids, key=lambda i: (angle[i], i)), units)
+        assert {r["delivery_id"]: (r["load_no"], r["seq"]) for r in got
+                if r["pickup_location_id"] == depot} == expect
+    assert len(got) == 3007
+
+
 def test_capacity_sweep_and_greedy_sequence(spark):
     rnd = random.Random(5)
     pts = {0: (40.0, -74.0)}
