@@ -1,4 +1,4 @@
-"""Schema diff, data dictionary and required-table checks against brute force."""
+"""Schema diff, data dictionary, required-table checks and quality metrics against brute force."""
 
 from __future__ import annotations
 
@@ -88,3 +88,30 @@ def test_required_tables_on_a_partial_folder(spark, workdir):
     assert dictionary[("products", "product_id")]["repeated_keys"] == 1
     assert dictionary[("products", "unit_price")]["status"] == "missing_column"
     assert dictionary[("products", "unit_price")]["rows"] is None
+
+
+def test_quality_metrics_match_pandas(spark):
+    import numpy as np
+
+    from larder.plans import quality as quality_jobs
+
+    odd = os.path.join(data_root(), "odd")
+    got = {(r["table_name"], r["column"]): r
+           for r in quality_jobs.quality_metrics(spark, odd).collect()}
+    for name in quality_jobs.QUALITY_TABLES:
+        pdf = pq.read_table(os.path.join(odd, f"{name}.parquet")).to_pandas()
+        score = 1.0 - pdf.isna().sum().sum() / (len(pdf) * len(pdf.columns))
+        for f in SCHEMAS[name].fields:
+            r = got[(name, f.name)]
+            assert r["nulls"] == int(pdf[f.name].isna().sum()), (name, f.name)
+            assert abs(r["score"] - score) < 1e-9
+            if f.dataType.typeName() not in ("integer", "long", "double"):
+                assert r["q1"] is None and r["outliers"] is None
+                continue
+            v = pdf[f.name].dropna().astype("float64").to_numpy()
+            v = v[~np.isnan(v)]
+            q1, q3 = np.percentile(v, [25, 75])
+            iqr = q3 - q1
+            outliers = int(((v < q1 - 1.5 * iqr) | (v > q3 + 1.5 * iqr)).sum())
+            assert abs(r["q1"] - q1) < 1e-9 and abs(r["q3"] - q3) < 1e-9, (name, f.name)
+            assert r["outliers"] == outliers, (name, f.name)
