@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,7 @@ def _field(number: int, value) -> bytes:
     return varint(number << 3) + varint(value)
 
 
-def serialise_model(tokens: list[bytes]) -> bytes:
+def serialise_model(tokens: Sequence[bytes]) -> bytes:
     """A sentencepiece model whose piece ids are the tokens' ranks; the unknown piece follows them."""
     pieces = [_field(1, as_characters(t).encode()) + _field(2, -float(rank)) + _field(3, 1) for rank, t in enumerate(tokens)]
     pieces.append(_field(1, b"<unk>") + _field(2, 0.0) + _field(3, 2))
@@ -74,7 +75,7 @@ def serialise_model(tokens: list[bytes]) -> bytes:
 class ByteBpe:
     """Encoder and decoder for one vocabulary."""
 
-    def __init__(self, tokens: list[bytes]):
+    def __init__(self, tokens: Sequence[bytes]):
         self.tokens = tokens
         self.whole = {t: struct.pack("<I", rank) for rank, t in enumerate(tokens)}
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(tokens))
@@ -105,10 +106,16 @@ class ByteBpe:
         return b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
 
 
+@lru_cache(maxsize=1)
+def byte_bpe(tokens: tuple[bytes, ...]) -> ByteBpe:
+    """One coder for all tasks of a Python worker, so that they share the pre-tokens it knows."""
+    return ByteBpe(tokens)
+
+
 def encode_texts(docs: DataFrame, tokens: list[bytes], decoded: bool = False) -> DataFrame:
     """``doc_id, n_tokens, ids`` (little-endian unsigned 32-bit), and with ``decoded`` the bytes the ids stand for."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = ByteBpe(tokens)
+        coder = byte_bpe(tuple(tokens))
         for batch in slices(batches, 256):
             ids = coder.encode(texts(batch))
             columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids": pa.array(ids, pa.binary())}
