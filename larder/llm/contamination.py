@@ -107,9 +107,13 @@ def is_contaminated(n_words: Column, n_hit: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without the contaminated rows."""
+    """``docs`` without the contaminated rows.
+
+    The marks are written before they are used: Spark would move a filter on
+    them below the matching and repeat that for every word.
+    """
     c = F.col("contamination")
-    return mark_contamination(docs, items, window).where(~is_contaminated(c["n_words"], c["n_hit"])).drop("contamination")
+    return stored(mark_contamination(docs, items, window), "contamination").where(~is_contaminated(c["n_words"], c["n_hit"])).drop("contamination")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
