@@ -59,10 +59,10 @@ def first_partner(category: F.Column, partners=DEFAULT_PARTNERS) -> F.Column:
 
 
 def quality_score(age: F.Column, k: F.Column, temp: F.Column, hum: F.Column) -> F.Column:
-    """exp(-k age) exp(-0.1 |T - 4|) exp(-0.05 |H - 60|), clamped to [0, 1]."""
+    """exp(-k age) exp(-0.1 |T - 4|) exp(-0.05 |H - 60|), clamped to [0, 1]; null if an input is."""
     q = (F.exp(-k * age) * F.exp(-0.1 * F.abs(temp - IDEAL_TEMPERATURE))
          * F.exp(-0.05 * F.abs(hum - IDEAL_HUMIDITY)))
-    return F.least(F.greatest(q, F.lit(0.0)), F.lit(1.0))
+    return F.when(q.isNotNull(), F.least(F.greatest(q, F.lit(0.0)), F.lit(1.0)))
 
 
 def days_until(q: F.Column, m: F.Column, k: F.Column) -> F.Column:
@@ -138,9 +138,8 @@ def freshness_value(lots: DataFrame) -> DataFrame:
     factor = (F.when(F.col("T") < 8, 0.8).when(F.col("T") > 25, 1.2).otherwise(1.0))
     rate = _lookup(cat, CATEGORY_DECAY, DEFAULT_DECAY)
     sl = F.col("shelf_life_days").cast("double")
-    fresh = F.greatest(F.lit(0.0), 1.0 - rate * factor * F.try_divide(sl - F.col("days_left"), sl))
-    fresh = F.when(F.col("shelf_life_days").isNull(), F.lit(None).cast("double")).otherwise(fresh)
-    lots = lots.withColumn("freshness", fresh)
+    fresh = 1.0 - rate * factor * F.try_divide(sl - F.col("days_left"), sl)
+    lots = lots.withColumn("freshness", F.when(fresh.isNotNull(), F.greatest(F.lit(0.0), fresh)))
     value = (F.abs("unit_price") * F.col("level") * (0.5 + 0.5 * F.col("freshness"))
              * _lookup(cat, CATEGORY_DONATION_FACTOR, DEFAULT_DONATION_FACTOR))
     return lots.withColumn("donation_value", value)

@@ -142,7 +142,7 @@ def importance_rows(spark, features: list[str], importances) -> DataFrame:
 
 def forest_pipeline(features: list[str], label: str, trees: int = 100, depth: int = 10,
                     classifier: bool = False, seed: int = 42) -> Pipeline:
-    asm = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
+    asm = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     cls = RandomForestClassifier if classifier else RandomForestRegressor
     rf = cls(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
              minInstancesPerNode=2, seed=seed)

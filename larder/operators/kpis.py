@@ -61,7 +61,8 @@ def dashboard_kpis(transactions: DataFrame, inventory: DataFrame, products: Data
     end_ts = _dt.datetime.combine(day, _dt.time(23, 59, 59, 999999))
     asof = ntz_lit(end_ts)
     d30 = F.expr("INTERVAL 30 DAYS")
-    lines = sales_lines(transactions).where(F.col("price").isNotNull())
+    lines = sales_lines(transactions.where(
+        F.col("price").isNotNull() & (F.col("ts") > asof - d30 - d30) & (F.col("ts") <= asof)))
     value = F.col("quantity") * F.col("price")
     s = lines.agg(
         F.coalesce(F.sum(F.when((F.col("ts") > asof - d30) & (F.col("ts") <= asof), value)),

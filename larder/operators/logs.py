@@ -168,10 +168,9 @@ SELECT metric, day, value, threshold::DOUBLE AS threshold FROM m WHERE value > t
 
 
 def retention_kept(app_logs: DataFrame, days: int = 90) -> DataFrame:
-    """Lines with ts >= newest ts - ``days`` days."""
+    """Lines with ts >= newest ts - ``days`` days, with all their columns."""
     newest = app_logs.select(F.max("ts")).scalar()
-    return (app_logs.where(F.col("ts") >= newest - F.expr(f"INTERVAL {int(days)} DAYS"))
-            .select("log_id", "ts", "level", "module", "message"))
+    return app_logs.where(F.col("ts") >= newest - F.expr(f"INTERVAL {int(days)} DAYS"))
 
 
 def error_rate_windows(app_logs: DataFrame, threshold: float = 0.05) -> DataFrame:
@@ -228,12 +227,11 @@ def search_logs(app_logs: DataFrame, levels=("ERROR",), start=None, end=None,
                 equals: dict | None = None) -> DataFrame:
     """Log lines by level (normalised), time range [start, end) and column equality, newest first.
 
-    Without ``start`` the search covers the last 7 days before the newest line.
+    Without ``start`` or ``end`` the range is open on that side.
     """
     logs = app_logs.where(norm_upper("level").isin([lv.upper() for lv in levels]))
-    newest = app_logs.select(F.max("ts")).scalar()
-    lo = ntz_lit(start) if start else newest - F.expr("INTERVAL 7 DAYS")
-    logs = logs.where(F.col("ts") >= lo)
+    if start:
+        logs = logs.where(F.col("ts") >= ntz_lit(start))
     if end:
         logs = logs.where(F.col("ts") < ntz_lit(end))
     for col, value in (equals or {}).items():
@@ -244,6 +242,6 @@ def search_logs(app_logs: DataFrame, levels=("ERROR",), start=None, end=None,
 
 SEARCH_LOGS_SQL = """
 SELECT log_id, ts, level, module, endpoint, status_code, message FROM app_logs
-WHERE upper(trim(level)) = 'ERROR' AND ts >= (SELECT MAX(ts) FROM app_logs) - INTERVAL 7 DAY
+WHERE upper(trim(level)) = 'ERROR'
 ORDER BY ts DESC, log_id DESC
 """

@@ -176,17 +176,24 @@ FROM lines WHERE location_id IS NOT NULL GROUP BY location_id
 """
 
 
+def newest_sale(transactions: DataFrame):
+    """Timestamp of the newest sales line, as a scalar subquery without de-duplication."""
+    return (transactions.where((norm_lower("transaction_type") == "sale") & F.col("quantity").isNotNull())
+            .select(F.max("ts")).scalar())
+
+
 def sales_trend_pct(transactions: DataFrame, as_of=None) -> DataFrame:
     """Sales value in (as_of-30d, as_of] against (as_of-60d, as_of-30d], in percent.
 
     ``as_of`` defaults to the newest sales timestamp (a scalar subquery, so
     the whole job stays one plan).
     """
-    lines = sales_lines(transactions).where(F.col("price").isNotNull())
-    asof = (lines.select(F.max("ts")).scalar() if as_of is None
-            else ntz_lit(as_of))
+    priced = transactions.where(F.col("price").isNotNull())
+    asof = newest_sale(priced) if as_of is None else ntz_lit(as_of)
     value = F.col("quantity") * F.col("price")
     d30 = F.expr("INTERVAL 30 DAYS")
+    # Copies are identical, so the dates can be cut first and little is left to de-duplicate.
+    lines = sales_lines(priced.where((F.col("ts") > asof - d30 - d30) & (F.col("ts") <= asof)))
     cur = F.sum(F.when((F.col("ts") > asof - d30) & (F.col("ts") <= asof), value))
     prev = F.sum(F.when((F.col("ts") > asof - d30 - d30) & (F.col("ts") <= asof - d30), value))
     one = lines.agg(F.coalesce(cur, F.lit(0.0)).alias("current"),
@@ -316,10 +323,8 @@ def sales_analytics_filtered(transactions: DataFrame, products: DataFrame,
                              range_days: int = 30, category: str = "all",
                              store: str | int = "all", as_of=None) -> DataFrame:
     """Sales lines of the last ``range_days`` before as_of, filtered, newest first."""
-    lines = sales_lines(transactions)
-    asof = (lines.select(F.max("ts")).scalar() if as_of is None
-            else ntz_lit(as_of))
-    out = lines.where(F.col("ts") >= asof - F.expr(f"INTERVAL {int(range_days)} DAYS"))
+    asof = newest_sale(transactions) if as_of is None else ntz_lit(as_of)
+    out = sales_lines(transactions.where(F.col("ts") >= asof - F.expr(f"INTERVAL {int(range_days)} DAYS")))
     if str(store).lower() != "all":
         out = out.where(F.col("location_id") == F.lit(int(store)))
     if str(category).lower() != "all":

@@ -45,7 +45,7 @@ def retention_filter(spark: SparkSession, path: str, days: int = 90,
     current = spark.read.parquet(store)
     kept = logs.retention_kept(current, days).checkpoint()
     kept.write.mode("overwrite").parquet(store)
-    return spark.read.parquet(store)
+    return spark.read.parquet(store).select("log_id", "ts", "level", "module", "message")
 
 
 def sustained_alert(spark: SparkSession, path: str) -> DataFrame:

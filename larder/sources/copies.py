@@ -63,7 +63,13 @@ class WatermarkCopy:
         run_no = last_run + 1
         attempt = uuid.uuid4().hex
         col = F.col(self.change_col)
-        batch = source.where(col > ntz_lit(mark) if mark else col.isNotNull())
+        if mark:
+            # Rows of the mark's own instant may have arrived since; those not yet copied follow.
+            at_mark = col == ntz_lit(mark)
+            late = source.where(at_mark).exceptAll(self.table(source.schema).where(at_mark))
+            batch = source.where(col > ntz_lit(mark)).unionByName(late)
+        else:
+            batch = source.where(col.isNotNull())
         where = join_path(self.data_dir, f"run={run_no}", f"attempt={attempt}")
         batch.write.mode("errorifexists").parquet(where)
         written = self.spark.read.schema(source.schema).parquet(where)

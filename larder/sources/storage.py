@@ -37,11 +37,12 @@ def load_with_quarantine(spark: SparkSession, path: str, table: str, out_dir: st
 
     One pass: rows are tagged with a status and a reason, and the write is
     partitioned by status, so ``status=kept`` is the typed table and
-    ``status=quarantined`` holds the rejects with their reason.
+    ``status=quarantined`` holds the rejects with their table and reason.
     """
     df = read_table(spark, path, table)
     reason = json_problem(table)
     (df.withColumn("reason", reason)
+     .withColumn("table_name", F.lit(table))
      .withColumn("status", F.when(F.col("reason").isNull(), "kept").otherwise("quarantined"))
      .write.mode("overwrite").partitionBy("status").parquet(join_path(out_dir, table)))
 

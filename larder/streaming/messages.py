@@ -151,19 +151,20 @@ def stream_upsert_latest(spark: SparkSession, source: str, out_root: str,
 def stream_quality(spark: SparkSession, source: str, out_root: str, threshold: float = 0.99,
                    max_files: int | None = None) -> DataFrame:
     """Messages, malformed bodies and missing types per hour of arrival, with a score alert."""
-    msgs = with_event_time(message_stream(spark, source, max_files), "received_at") \
-        .withWatermark("_et", "2 hours")
-    agg = (msgs.groupBy(F.window("_et", "1 hour").alias("w"))
-           .agg(F.count("*").alias("messages"),
-                F.count_if(F.try_parse_json("body").isNull()).alias("bad_json"),
-                F.count_if(F.col("msg_type").isNull()).alias("null_type"))
-           .select(utc_wall_clock("w.start").alias("hour"), "messages", "bad_json",
-                   "null_type"))
     tables = BatchTables(spark, join_path(out_root, "tables"))
-    run_available_now(agg.writeStream.outputMode("update")
-                      .foreachBatch(lambda b, i: tables.write(b, "hours", i)),
-                      join_path(out_root, "checkpoint"))
-    out = tables.latest("hours", ["hour"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hours = (batch.groupBy(F.date_trunc("hour", "_et").alias("_hour"))
+                 .agg(F.count("*").alias("messages"),
+                      F.count_if(F.try_parse_json("body").isNull()).alias("bad_json"),
+                      F.count_if(F.col("msg_type").isNull()).alias("null_type"))
+                 .select(utc_wall_clock("_hour").alias("hour"), "messages", "bad_json", "null_type"))
+        tables.write(hours, "hours", batch_id)
+
+    # Each batch keeps its own counts and they are added up on reading, so a message counts however late it is read.
+    msgs = with_event_time(message_stream(spark, source, max_files), "received_at").where("_et is not null")
+    run_available_now(msgs.writeStream.foreachBatch(count), join_path(out_root, "checkpoint"))
+    out = tables.read("hours").groupBy("hour").agg(*[F.sum(c).alias(c) for c in ("messages", "bad_json", "null_type")])
     score = 1.0 - (F.col("bad_json") + F.col("null_type")) / (2.0 * F.col("messages"))
     return out.select("hour", "messages", "bad_json", "null_type", score.alias("score"),
                       (score < threshold).alias("alert"))
