@@ -72,11 +72,9 @@ def forecast_accuracy(spark: SparkSession, path: str) -> DataFrame:
 def _save_and_check(model: PipelineModel, rows: DataFrame, target: str, label: str) -> None:
     model.write().overwrite().save(target)
     loaded = PipelineModel.load(target)
-    a = model.transform(rows).select(F.col("prediction").alias("a"))
-    b = loaded.transform(rows).select(F.col("prediction").alias("b"))
-    diff = (a.withColumn("_i", F.monotonically_increasing_id())
-            .join(b.withColumn("_i", F.monotonically_increasing_id()), "_i")
-            .where(~F.col("a").eqNullSafe(F.col("b"))))
+    # Both models score the same rows in one plan, so nothing depends on row order.
+    first = model.transform(rows).withColumnRenamed("prediction", "first_prediction").drop("features", "rawPrediction", "probability")
+    diff = loaded.transform(first).where(~F.col("first_prediction").eqNullSafe(F.col("prediction")))
     if not diff.isEmpty():
         raise RuntimeError(f"reloaded {label} model predicts differently")
 
