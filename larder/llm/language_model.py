@@ -169,7 +169,8 @@ def _log_softmax(weights: np.ndarray, history: np.ndarray) -> np.ndarray:
 def train_classes(histories: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     """Weights of the class softmax, by gradient updates summed over the partitions of ``histories``.
 
-    A gradient has the size of the weight table, which is fixed.
+    A task returns only the weights its histories touch, so all tasks together
+    return a few rows for each history, of which there is a fixed number.
     """
     shape = (1 + HISTORIES + SKIPS + BUCKETS, CLASSES)
     rows = stored(histories.repartition(8, "history"), "histories")
@@ -177,7 +178,6 @@ def train_classes(histories: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     total = rows.agg(F.sum("n")).first()[0]
     for _ in range(rounds if total else 0):
         def gradient(batches: Iterator[pa.RecordBatch], weights=weights.astype(np.float32)) -> Iterator[pa.RecordBatch]:
-            out = np.zeros(shape)
             table = [np.stack([b.column(i).to_numpy() for i in range(3)]) for b in batches if b.num_rows]
             if table:
                 history, target, n = np.concatenate(table, axis=1)
@@ -185,12 +185,15 @@ def train_classes(histories: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
                 counts = np.zeros((len(seen), CLASSES))
                 counts[at, target] = n
                 missing = counts - counts.sum(axis=1, keepdims=True) * np.exp(_log_softmax(weights, seen))
-                for column in _features(seen).T:
-                    np.add.at(out, column, missing)
-            yield pa.RecordBatch.from_pydict({"gradient": pa.array([out.astype(np.float32).tobytes()], pa.binary())})
-
-        parts = rows.mapInArrow(gradient, "gradient binary").collect()
-        slope = sum(np.frombuffer(p["gradient"], np.float32).reshape(shape).astype(float) for p in parts) - PENALTY * weights
+                features = _features(seen)
+                touched, at = np.unique(features, return_inverse=True)
+                out = np.zeros((len(touched), CLASSES))
+                np.add.at(out, at.reshape(features.shape), missing[:, None, :])
+                yield pa.RecordBatch.from_pydict({"feature": pa.array(touched), "slope": pa.array([x.tobytes() for x in out.astype(np.float32)], pa.binary())})
+
+        parts = rows.mapInArrow(gradient, "feature long, slope binary").toArrow()
+        slope = -PENALTY * weights
+        np.add.at(slope, parts["feature"].to_numpy(), np.frombuffer(b"".join(parts["slope"].to_pylist()), np.float32).reshape(-1, CLASSES))
         speed += slope ** 2
         weights = weights + STEP * slope / np.sqrt(speed)
     return weights.astype(np.float32)
