@@ -83,7 +83,7 @@ def _arrival_dates(inventory: DataFrame) -> DataFrame:
 def _day_weather(weather: DataFrame) -> DataFrame:
     return (weather.where(F.col("location_id").isNotNull() & F.col("date").isNotNull())
             .groupBy("location_id", "date")
-            .agg(F.max_by(F.struct("temperature", "humidity"), "created_at").alias("_w"))
+            .agg(F.max_by(F.struct("temperature", "humidity"), F.struct("created_at", "temperature")).alias("_w"))
             .select("location_id", "date", F.col("_w.temperature").alias("T"),
                     F.col("_w.humidity").alias("H")))
 

@@ -19,10 +19,6 @@ from larder.functions.text import norm_title
 from larder.operators.common import deduplicated, latest_catalogue, sales_lines
 from larder.operators.sales import holiday_days
 
-# Distinct-level bound for one-hot encodings fitted on the driver.
-MAX_LEVELS = 10_000
-
-
 def _strict(fn, col: str, rows: int, w) -> F.Column:
     frame = w.rowsBetween(-(rows - 1), 0)
     return F.when(F.count(col).over(frame) == rows, fn(col).over(frame))
@@ -90,15 +86,6 @@ def fit_scaler(df: DataFrame, col: str) -> dict[str, float | None]:
     return r.asDict()
 
 
-def fit_levels(df: DataFrame, col: F.Column) -> list[str]:
-    """Sorted distinct levels of a categorical column (bounded by MAX_LEVELS)."""
-    levels = [r[0] for r in df.select(col.alias("_l")).distinct().orderBy("_l")
-              .limit(MAX_LEVELS + 1).collect()]
-    if len(levels) > MAX_LEVELS:
-        raise ValueError("too many distinct levels for a one-hot encoding")
-    return levels
-
-
 def apply_scaling(col: str, p: dict) -> tuple[F.Column, F.Column]:
     """z-score (0 when std is 0) and min-max (0 when max = min); nulls stay null."""
     x = F.col(col)
@@ -114,22 +101,18 @@ def scale_encode_features(weather: DataFrame) -> tuple[DataFrame, DataFrame]:
     base = deduplicated(weather)
     cond = F.coalesce(norm_title("condition"), F.lit("Unknown"))
     p = fit_scaler(base, "temperature")
-    levels = fit_levels(base, cond)
+    levels = base.select(F.array_sort(F.collect_set(cond)).alias("levels"))
     z, mm = apply_scaling("temperature", p)
-    code = None
-    for i, lv in enumerate(levels):
-        code = (F.when(F.col("condition") == lv, F.lit(i)) if code is None
-                else code.when(F.col("condition") == lv, F.lit(i)))
-    onehot = F.array(*[(F.col("condition") == lv).cast("int") for lv in levels])
-    feats = (base.withColumn("condition", cond)
-             .select("date", "location_id", z.alias("temperature_z"), mm.alias("temperature_mm"),
-                     "condition", code.cast("int").alias("code"), onehot.alias("onehot"),
-                     F.slice(onehot, 2, max(len(levels) - 1, 0)).alias("dummies")))
-    params = spark.createDataFrame(
-        [("scaler", "temperature", k, float(v) if v is not None else None, None)
-         for k, v in p.items()]
-        + [("encoder", "condition", "level", float(i), lv) for i, lv in enumerate(levels)],
-        "kind string, feature string, name string, value double, level string")
+    onehot = F.transform("levels", lambda v: (v == F.col("condition")).cast("int"))
+    feats = (base.withColumn("condition", cond).withColumn("levels", levels.scalar())
+             .select("date", "location_id", z.alias("temperature_z"), mm.alias("temperature_mm"), "condition",
+                     (F.array_position("levels", F.col("condition")) - 1).cast("int").alias("code"), onehot.alias("onehot"),
+                     F.slice(onehot, 2, F.greatest(F.size("levels"), F.lit(1))).alias("dummies")))
+    scaler = [("scaler", "temperature", k, float(v) if v is not None else None, None) for k, v in p.items()]
+    params = (spark.createDataFrame(scaler, "kind string, feature string, name string, value double, level string")
+              .unionByName(levels.select(F.posexplode("levels").alias("value", "level")).select(
+                  F.lit("encoder").alias("kind"), F.lit("condition").alias("feature"), F.lit("level").alias("name"),
+                  F.col("value").cast("double"), "level")))
     return feats, params
 
 

@@ -16,7 +16,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.common import sales_lines
+from larder.functions.text import norm_lower
+from larder.operators.common import current_stock, daily_demand, sales_lines
 from larder.operators.features import DEMAND_FEATURE_COLUMNS, demand_features
 
 Z_INTERVAL = 1.96
@@ -34,11 +35,10 @@ def top_products(daily: DataFrame, n: int = 100) -> DataFrame:
             .orderBy(F.desc("_t"), "product_id").limit(n).select("product_id"))
 
 
-def seasonal_profile(daily: DataFrame) -> DataFrame:
-    """Per product mean and population std of daily demand by weekday, month and overall."""
+def seasonal_profile(daily: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
+    """Per series (``keys``) mean and population std of daily demand by weekday, month and overall."""
     d = daily.withColumn("wd", F.weekday("day")).withColumn("m", F.month("day"))
-    rep = (d.groupingSets([["product_id", "wd"], ["product_id", "m"], ["product_id"]],
-                          "product_id", "wd", "m")
+    rep = (d.groupingSets([[*keys, "wd"], [*keys, "m"], [*keys]], *keys, "wd", "m")
            .agg(F.avg("demand").alias("mean"), F.stddev_pop("demand").alias("std"),
                 F.grouping_id().alias("_gid")))
     return rep
@@ -75,6 +75,48 @@ def seasonal_baseline_forecast(transactions: DataFrame, top: int = 100,
                       (F.col("forecast") + Z_INTERVAL * F.col("_s")).alias("upper"))
 
 
+def daily_forecasts(transactions: DataFrame, keys: tuple[str, ...] = ("product_id",), horizon: int = 30) -> DataFrame:
+    """Seasonal forecast with a normal interval for every series, for the days after the last sales day.
+
+    The means of a series (at most 20) travel as maps, so each day looks its
+    own up without a join.
+    """
+    sale = (norm_lower("transaction_type") == "sale") & F.col("quantity").isNotNull()
+    if len(keys) == 1:
+        sale = sale & F.col(keys[0]).isNotNull()
+    last = transactions.where(sale).select(F.max(F.to_date("ts"))).scalar()
+    stat = F.struct("mean", "std")
+
+    def means(gid: int, key: str) -> F.Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col("_gid") == gid, F.struct(F.col(key), stat))))
+
+    series = (seasonal_profile(daily_demand(sales_lines(transactions), list(keys)), keys).groupBy(*keys)
+              .agg(means(1, "wd").alias("by_weekday"), means(2, "m").alias("by_month"),
+                   F.first(F.when(F.col("_gid") == 3, stat), ignorenulls=True).alias("overall")))
+    days = series.withColumn("day", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))))
+    best = F.coalesce(F.try_element_at("by_weekday", F.weekday("day")), F.try_element_at("by_month", F.month("day")), F.col("overall"))
+    half = Z_INTERVAL * F.col("best.std")
+    return (days.withColumn("best", best)
+            .select(*keys, "day", F.col("best.mean").alias("forecast"),
+                    (F.col("best.mean") - half).alias("lower"), (F.col("best.mean") + half).alias("upper")))
+
+
+def forecast_report(forecasts: DataFrame) -> DataFrame:
+    """Mean, lowest and highest daily forecast and mean bounds per product."""
+    return forecasts.groupBy("product_id").agg(
+        F.avg("forecast").alias("mean_forecast"), F.min("forecast").alias("min_forecast"), F.max("forecast").alias("max_forecast"),
+        F.avg("lower").alias("mean_lower"), F.avg("upper").alias("mean_upper"))
+
+
+def stock_to_forecast_alert(inventory: DataFrame, transactions: DataFrame, share: float = 0.2) -> DataFrame:
+    """Stock items that cover less than ``share`` of the demand forecast for their location."""
+    keys = ("product_id", "location_id")
+    demand = daily_forecasts(transactions, keys).groupBy(*keys).agg(F.sum("forecast").alias("forecast")).where("forecast > 0")
+    return (current_stock(inventory).select(*keys, F.col("level").cast("long").alias("stock"))
+            .join(demand, list(keys)).withColumn("ratio", F.col("stock") / F.col("forecast"))
+            .where(F.col("ratio") < share).withColumn("severity", F.lit("warning")))
+
+
 def forecast_accuracy(transactions: DataFrame, top: int = 100, holdout: int = 30,
                       alert_error: float = 50.0) -> DataFrame:
     """Backtest of the baseline on the last ``holdout`` sales days, per product."""

@@ -108,6 +108,15 @@ def inventory_turnover(inventory: DataFrame) -> DataFrame:
                 F.when(F.col("mean_daily_demand") != 0, F.col("mean_daily_demand")))))
 
 
+def stock_items(inventory: DataFrame) -> DataFrame:
+    """Current stock rows with ``inventory_level`` as recorded and a status."""
+    lvl = F.col("inventory_level")
+    return (current_stock(inventory, clamp_negative=False)
+            .withColumnRenamed("level", "inventory_level")
+            .withColumn("status", F.when(lvl <= 0, "Out of Stock")
+                        .when(lvl <= F.col("reorder_point"), "Low Stock").otherwise("In Stock")))
+
+
 def inventory_listing_page(inventory: DataFrame, products: DataFrame,
                            filters: dict | None = None,
                            sort: list[tuple[str, str]] | None = None,
@@ -121,13 +130,8 @@ def inventory_listing_page(inventory: DataFrame, products: DataFrame,
     filters = {"inventory_level": {"lte": 50}} if filters is None else filters
     sort = sort or [("value", "desc"), ("product_id", "asc"), ("location_id", "asc")]
     prices = latest_catalogue(products, "unit_price")
-    lvl = F.col("inventory_level")
-    rows = (current_stock(inventory, clamp_negative=False)
-            .withColumnRenamed("level", "inventory_level")
-            .join(prices, "product_id", "left")
-            .withColumn("status", F.when(lvl <= 0, "Out of Stock")
-                        .when(lvl <= F.col("reorder_point"), "Low Stock").otherwise("In Stock"))
-            .withColumn("value", lvl * F.col("unit_price")))
+    rows = (stock_items(inventory).join(prices, "product_id", "left")
+            .withColumn("value", F.col("inventory_level") * F.col("unit_price")))
     rows = rows.where(predicate_from_filters(filters))
     total = rows.select(F.count("*")).scalar()
     order = [F.col(c).desc_nulls_last() if d == "desc" else F.col(c).asc_nulls_last()

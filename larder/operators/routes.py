@@ -255,6 +255,17 @@ def assign_capacity_sweep(deliveries: DataFrame, locations: DataFrame,
                     F.sum("units").over(per_load).alias("load_units")))
 
 
+def load_plan_summary(plan: DataFrame, capacity: int = VEHICLE_CAPACITY) -> DataFrame:
+    """Loads, their fill against ``capacity`` and stops per load for each depot-day of a load plan."""
+    depot_day = ["pickup_location_id", "date"]
+    loads = plan.groupBy(*depot_day, "load_no").agg(F.count("*").alias("n"), F.coalesce(F.max("load_units"), F.lit(0)).cast("long").alias("u"))
+    fill = F.col("u") / float(capacity)
+    return (loads.groupBy(*depot_day)
+            .agg(F.count("*").alias("loads"), F.sum("n").alias("stops"), F.sum("u").alias("units"),
+                 F.avg(fill).alias("mean_fill"), F.min(fill).alias("min_fill"))
+            .withColumn("stops_per_load", F.col("stops") / F.col("loads")))
+
+
 def assign_capacity_sweep_folded(deliveries: DataFrame, locations: DataFrame,
                           capacity: int = VEHICLE_CAPACITY) -> DataFrame:
     """Next-fit loads by one ``aggregate`` fold over each depot-day's sorted stops.
