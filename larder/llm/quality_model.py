@@ -2,7 +2,7 @@
 
 A text is the set of its byte n-grams, hashed into a fixed number of buckets.
 Each present n-gram counts with the log ratio of its frequency in good and in
-poor texts, taken from all labelled training rows, and the vector is scaled to
+poor texts, taken from all rows given for training, and the vector is scaled to
 unit length.  The hinge-loss weights are fitted by dual coordinate descent on at
 most ``SAMPLE`` different texts drawn by hash; a fifth of them is left out to
 turn margins into probabilities.
@@ -23,12 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.common import held_out, read, slices
+from larder.llm.common import held_out, read, slices, stored
 
 BUCKETS = 1 << 16
 LENGTHS = (3, 5)
 REPEATS = 4
 SAMPLE = 6000
+# Labelled documents to learn from; their ids and labels go to every task.
+LABELLED = 100_000
 COST, EPOCHS = 10.0, 20
 THRESHOLD = 0.3
 
@@ -71,6 +73,18 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(found) + self.shift, -500, 500))))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int = LABELLED) -> DataFrame:
+    """``text, quality`` of the labelled documents, or of about ``limit`` drawn by the hash of their id if there are more.
+
+    The drawn labels are few enough to broadcast, so texts are never shuffled
+    to find the labelled ones.  Repeated labels count once; null ids match nothing.
+    """
+    known = stored(labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct(), "labels")
+    share = min(1.0, limit / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.join(F.broadcast(drawn), "doc_id").select("text", "quality")
+
+
 def log_count_ratios(labelled: DataFrame) -> np.ndarray:
     """Log ratio of each bucket's share among good and among poor texts, over all rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,5 +182,5 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labels of four of five rows."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").where(~held_out(F.col("doc_id"), 5, 0)).select("doc_id", "quality")
-    scores = score_quality(docs, train_quality(docs.join(labels, "doc_id")))
+    scores = score_quality(docs, train_quality(labelled_texts(docs, labels)))
     return scores.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), "score", "predicted")

@@ -126,3 +126,12 @@ def test_quality_model_on_held_out_texts(spark, odd):
     for labels in (labelled.where("quality = 1"), labelled.limit(0), labelled):
         scores = quality_model.score_quality(odd, quality_model.train_quality(labels)).collect()
         assert len(scores) == odd.count() and all(0 <= x.score <= 1 for x in scores)
+
+
+def test_labelled_texts_are_found_without_moving_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(400)] + [(None, "no id"), (1, "again")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 400)] + [(2, 0), (None, 1), (3, None), (4, 7)], "doc_id long, quality int")
+    every = quality_model.labelled_texts(docs, labels)
+    assert sorted(r["text"] for r in every.collect()) == sorted([f"text {i}" for i in range(400)] + ["again"])
+    assert 50 < quality_model.labelled_texts(docs, labels, limit=100).count() < 150
+    assert quality_model.labelled_texts(docs, labels.limit(0)).collect() == []
