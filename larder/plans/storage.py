@@ -157,13 +157,13 @@ BATCH_LOG_SCHEMA = StructType([
 
 
 def micro_batch_run(spark: SparkSession, path: str, batch_days: int = 30,
-                    log_dir: str | None = None, batches_per_job: int | None = None) -> DataFrame:
+                    log_dir: str | None = None, batches_per_job: int = 6) -> DataFrame:
     """Transactions in consecutive date batches, one run-log row per finished batch.
 
     Batches already in the run log are skipped, so a restarted run resumes
     where the last one stopped.  Pending batches are processed
-    ``batches_per_job`` at a time (default: all in one job), each job
-    scanning the source once and appending its batches' log rows.
+    ``batches_per_job`` at a time, each job scanning the source once and
+    appending its batches' log rows, so a stop loses one job's work at most.
     """
     tx = read_table(spark, path, "transactions").withColumn("d", F.to_date("ts"))
     log_dir = log_dir or join_path(run_dir(spark, "micro_batch_run"), "run_log")
@@ -184,9 +184,8 @@ def micro_batch_run(spark: SparkSession, path: str, batch_days: int = 30,
             raise
 
     pending = [b for b in all_ids if b not in done_ids()]
-    step = batches_per_job or max(len(pending), 1)
-    for i in range(0, len(pending), step):
-        ids = pending[i:i + step]
+    for i in range(0, len(pending), batches_per_job):
+        ids = pending[i:i + batches_per_job]
         chunk = tx.where(F.col("batch_id").isin(ids))
         valid = (chunk.where(F.col("product_id").isNotNull() & F.col("location_id").isNotNull()
                              & F.col("quantity").isNotNull() & F.col("price").isNotNull())
