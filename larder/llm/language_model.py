@@ -1,20 +1,24 @@
 """Scoring of texts with a hashed maximum-entropy language model.
 
-The probability of a word is factored: first its class given the words before,
-then the word within its class.  Frequent words are classes of their own, all
-others share one by their ending.  The class is a softmax over features of the
-two preceding words: the last one, the one before it (a skip), and both, hashed
-into a bounded weight table.  Within a class a word has a bias feature alone,
-whose best weight is known: its log count.
-
-Every training text counts.  One pass counts words, one counts which class
-follows which history; the histories' counts say all the gradient needs, so
-each update is a Spark job over them and not over the corpus.  Word counts are
-joined to the texts' rare words; those of the most frequent ``HEAD`` words,
-which fill most of the text, travel with the code.
+The probability of a word is a product of decisions on the way down a binary
+tree that has every word as a leaf, so it needs no sum over the vocabulary.
+Each decision is a logistic model: the log odds of the word counts on both
+sides, plus one weight for the word before, one for the word before that (a
+skip), and one for both.  The weight is found by hashing the words and the
+decision, so every word has its own say, in histories and as the next word.
+
+Every training text counts.  One pass counts words, one stores the texts as
+leaf numbers; gradient updates are Spark jobs over these, each over another
+share of the texts, until all were used.  Most pairs of preceding words and
+next word occur once, so counting them first would hardly shorten the updates.
+The weight table grows with the corpus, up to ``MOST_WEIGHTS``.
+
+The most frequent ``HEAD`` words travel with the code.  Rarer ones are leaves
+by hash, about one word each up to ``MOST_GROUPS`` leaves; words that share one
+are told apart by their counts, which are joined to the texts.
 
 A null text is empty: its only token is the end.  Without training rows every
-word is unseen and the model is uniform over classes.
+word is unseen and the model is uniform over leaves.
 """
 
 from __future__ import annotations
@@ -35,48 +39,83 @@ from larder.llm.common import held_out, read, slices, stored
 
 END = b""
 HEAD = 200_000  # words whose counts are sent to the tasks; bounded, about 5 MB
-CLASSES = 64
-OWN_CLASS = 40  # the most frequent words, each a class; class 0 is the end of a text
-HISTORIES, SKIPS = 256, 64
-OWN_HISTORY, OWN_SKIP = 220, 40
-ENDINGS = 1024
-BUCKETS = 1 << 13
-ROUNDS, STEP, PENALTY = 20, 0.5, 2.0
+LEAST_GROUPS, MOST_GROUPS = 1 << 10, 1 << 20
+TOKENS_PER_WEIGHT = 32
+LEAST_WEIGHTS, MOST_WEIGHTS = 1 << 16, 1 << 23
+BLOCK = 1 << 14  # weights whose slopes are added up together
+ROUNDS, STEP, CAUTION = 8, 0.2, 1.0
+CHUNK = 20_000  # tokens looked at together, so that their arrays stay in the processor's cache
 COUNTER_WORDS = 500_000
 
 
-def ending(word: bytes) -> int:
-    return zlib.crc32(word[-2:]) % ENDINGS
+def power_of_two(n: float, least: int, most: int) -> int:
+    """The next power of two from ``n``, within bounds that are powers themselves."""
+    return min(most, max(least, 1 << math.ceil(math.log2(max(n, 1)))))
 
 
-def _classes(own: int, classes: int, head: int) -> np.ndarray:
-    """Class by code: codes below ``head`` are words by rank (0 is the end), the others endings."""
-    shared = own + 1 + np.arange(ENDINGS) % (classes - own - 1)
-    return np.concatenate([np.arange(head), shared])
+class Tree:
+    """Decisions between the leaves, halving their ``mass`` each time.
+
+    A decision is named after the first leaf of its right side; 0 is none.
+    """
+
+    def __init__(self, mass: np.ndarray):
+        total = np.concatenate([[0], np.cumsum(mass, dtype=float)])
+        self.odds = np.zeros(len(mass), np.float32)
+        self.next = np.zeros(2 * len(mass), np.int32)
+        low, high, above = np.array([0]), np.array([len(mass)]), None
+        while len(low):
+            half = (total[low] + total[high]) / 2
+            at = np.searchsorted(total, half)
+            at = np.clip(at - (half - total[at - 1] < total[at] - half), low + 1, high - 1)
+            self.odds[at] = np.log((total[high] - total[at]) / (total[at] - total[low]))
+            if above is None:
+                self.first = int(at[0])
+            else:
+                self.next[above] = at
+            low, high, above = np.concatenate([low, at]), np.concatenate([at, high]), np.concatenate([2 * at, 2 * at + 1])
+            inner = high - low > 1
+            low, high, above = low[inner], high[inner], above[inner]
+
+    def decisions(self, leaves: np.ndarray, histories: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
+        """Level by level: which tokens are still on their way, whether each goes right, the chance of the way it takes, and the weights used."""
+        names = np.arange(len(self.odds), dtype=np.uint32) * np.uint32(0x9E3779B1)
+        shift = np.uint32(33 - len(weights).bit_length())
+        for start in range(0, len(leaves), CHUNK):
+            leaf, history = leaves[start:start + CHUNK], histories[:, start:start + CHUNK]
+            token, node = np.arange(start, start + len(leaf)), np.full(len(leaf), self.first, np.int32)
+            while len(node):
+                right = leaf >= node
+                at = (((history ^ names.take(node)) * np.uint32(0x2C1B3C6D)) >> shift).astype(np.intp)
+                x = weights.take(at).sum(axis=0) + self.odds.take(node)
+                yield token, right, 1 / (1 + np.exp(np.clip(np.where(right, -x, x), -40, 40))), at
+                node = self.next.take(2 * node + right)
+                on = np.flatnonzero(node)
+                token, node, leaf, history = token.take(on), node.take(on), leaf.take(on), history.take(on, axis=1)
 
 
 @dataclass
 class Vocabulary:
-    """Corpus totals, and the most frequent words with their counts; the end of a text comes first."""
+    """Corpus totals, and the most frequent words with their counts; the end of a text comes first.
+
+    The others are grouped by hash; ``rooms`` has each group's tokens, one more
+    for each word, and one for all unseen words.
+    """
     tokens: int
     distinct: int
     words: list[bytes]
     counts: np.ndarray
-    ending_tokens: np.ndarray
-    ending_words: np.ndarray
+    rooms: np.ndarray
 
     def coded(self) -> dict:
+        """The leaf of each word."""
         class Codes(dict):
-            def __missing__(self, word: bytes, head=len(self.words)) -> int:
-                return head + ending(word)
+            def __missing__(self, word: bytes, head=len(self.words), groups=len(self.rooms)) -> int:
+                return head + zlib.crc32(word) % groups
         return Codes(zip(self.words, range(len(self.words))))
 
-    def classes(self, own: int, classes: int) -> np.ndarray:
-        """Class of each code, of ``classes`` in all, of which ``own`` hold one word."""
-        out = _classes(own, classes, len(self.words))
-        for i in range(min(len(self.words), own + 1), len(self.words)):
-            out[i] = out[len(self.words) + ending(self.words[i])]
-        return out
+    def tree(self) -> Tree:
+        return Tree(np.concatenate([self.counts + 1, self.rooms]))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -110,14 +149,16 @@ def frequent_words(counts: DataFrame, head: int = HEAD) -> Vocabulary:
             break
         least = n
     top = counts.where((F.col("n") >= (least if least < math.inf else 1 << 62)) & (F.col("word") != F.lit(END))).toArrow()
-    order = sorted(zip(top["n"].to_pylist(), top["word"].to_pylist()), key=lambda x: (-x[0], x[1]))
+    # By their last letters, so that words of a kind share decisions.
+    order = sorted(zip(top["n"].to_pylist(), top["word"].to_pylist()), key=lambda x: x[1][::-1])
     ends = counts.where(F.col("word") == F.lit(END)).agg(F.sum("n")).first()[0] or 0
-    tokens, words = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    suffix = F.pmod(F.crc32(F.substring("word", -2, 2)), F.lit(ENDINGS))
-    for r in counts.where(F.col("word") != F.lit(END)).groupBy(suffix.alias("e")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        tokens[r["e"]], words[r["e"]] = r["n"], r["words"]
-    return Vocabulary(sum(n * w for n, w in by_count), sum(w for _, w in by_count), [END, *(w for _, w in order)],
-                      np.array([ends, *(n for n, _ in order)], np.int64), tokens, words)
+    distinct = sum(w for _, w in by_count)
+    rooms = np.ones(power_of_two(distinct - len(order), LEAST_GROUPS, MOST_GROUPS))
+    rare = (counts.where((F.col("n") < (least if least < math.inf else 1 << 62)) & (F.col("word") != F.lit(END)))
+            .groupBy((F.crc32("word") % len(rooms)).alias("group")).agg((F.sum("n") + F.count("*")).alias("room")).toArrow())
+    rooms[rare["group"].to_numpy()] += rare["room"].to_numpy()
+    return Vocabulary(sum(n * w for n, w in by_count), distinct, [END, *(w for _, w in order)],
+                      np.array([ends, *(n for n, _ in order)], np.int64), rooms)
 
 
 def _sequence(batch: pa.RecordBatch, codes: dict) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
@@ -129,74 +170,82 @@ def _sequence(batch: pa.RecordBatch, codes: dict) -> tuple[np.ndarray, np.ndarra
     return out, ends, words
 
 
-def _history(codes: np.ndarray, last: np.ndarray, skip: np.ndarray) -> np.ndarray:
-    """The history of each token as one number; nothing reaches over the end of a text."""
-    one = np.concatenate([[0], last[codes[:-1]]])
-    two = np.concatenate([[0, 0], skip[codes[:-2]]])[:len(codes)]
-    two[one == 0] = 0
-    return one * SKIPS + two
+def _histories(leaves: np.ndarray) -> np.ndarray:
+    """Hashes of the word before each token, the one before that, and both; nothing reaches over the end of a text."""
+    last, skip = np.zeros((2, len(leaves)), np.uint32)
+    last[1:], skip[2:] = leaves[:-1], leaves[:-2]
+    skip[last == 0] = 0
+    last = (last + np.uint32(1)) * np.uint32(0x85EBCA6B)
+    last ^= last >> np.uint32(15)
+    skip = (skip + np.uint32(1)) * np.uint32(0xC2B2AE35)
+    skip ^= skip >> np.uint32(13)
+    both = (last * np.uint32(5) + skip) * np.uint32(0x27D4EB2F)
+    return np.stack([last, skip * np.uint32(0x165667B1), both ^ both >> np.uint32(16)])
 
 
-def count_histories(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``history, class, n``: how often each class follows each history."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = vocabulary.coded()
-        target, last, skip = vocabulary.classes(OWN_CLASS, CLASSES), vocabulary.classes(OWN_HISTORY, HISTORIES), vocabulary.classes(OWN_SKIP, SKIPS)
-        total = np.zeros(HISTORIES * SKIPS * CLASSES, np.int64)
-        for batch in slices(batches, 2048):
-            found, _, _ = _sequence(batch, codes)
-            total += np.bincount(_history(found, last, skip) * CLASSES + target[found], minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"history": pa.array(at // CLASSES), "class": pa.array(at % CLASSES), "n": pa.array(total[at])})
-
-    return (docs.select(F.col("text").cast("binary")).mapInArrow(count, "history long, class long, n long")
-            .groupBy("history", "class").agg(F.sum("n").alias("n")))
-
+@dataclass
+class Histories:
+    """Stored texts as leaf numbers (``row, leaves``), and the vocabulary that numbers them."""
+    rows: DataFrame
+    vocabulary: Vocabulary
 
-def _features(history: np.ndarray) -> np.ndarray:
-    """Weight rows of each history: bias, last word, skip, and both words hashed."""
-    last, skip = history // SKIPS, history % SKIPS
-    both = (history * 0x9E3779B1 >> 7) % BUCKETS
-    return np.stack([np.zeros_like(history), 1 + last, 1 + HISTORIES + skip, 1 + HISTORIES + SKIPS + both], axis=1)
 
+def count_histories(docs: DataFrame, vocabulary: Vocabulary) -> Histories:
+    """What follows what in all texts, word by word."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, row = vocabulary.coded(), TaskContext.get().partitionId()
+        for batch in slices(batches):
+            found, ends, _ = _sequence(batch, codes)
+            leaves = [x.tobytes() for x in np.split(found.astype(np.int32), ends[:-1])] if len(ends) else []
+            yield pa.RecordBatch.from_pydict({"row": pa.array(np.arange(row, row + len(leaves))), "leaves": pa.array(leaves, pa.binary())})
+            row += len(leaves)
 
-def _log_softmax(weights: np.ndarray, history: np.ndarray) -> np.ndarray:
-    x = weights[_features(history)].sum(axis=1)
-    x -= x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    return Histories(stored(docs.select(F.col("text").cast("binary")).mapInArrow(code, "row long, leaves binary"), "histories"), vocabulary)
 
 
-def train_classes(histories: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights of the class softmax, by gradient updates summed over the partitions of ``histories``.
+def train_classes(histories: Histories, rounds: int = ROUNDS) -> np.ndarray:
+    """Weights of the decisions, by ``rounds`` gradient updates that each use another share of the texts.
 
-    A task returns only the weights its histories touch, so all tasks together
-    return a few rows for each history, of which there is a fixed number.
+    The tasks' slopes are added up in blocks by Spark, so the driver gets one
+    table for each update, however many tasks there are.  Slopes travel as the
+    upper half of their 32 bits, which keeps their range and 8 binary digits.
     """
-    shape = (1 + HISTORIES + SKIPS + BUCKETS, CLASSES)
-    rows = stored(histories.repartition(8, "history"), "histories")
-    weights, speed = np.zeros(shape), np.full(shape, 1e-6)
-    total = rows.agg(F.sum("n")).first()[0]
-    for _ in range(rounds if total else 0):
-        def gradient(batches: Iterator[pa.RecordBatch], weights=weights.astype(np.float32)) -> Iterator[pa.RecordBatch]:
-            table = [np.stack([b.column(i).to_numpy() for i in range(3)]) for b in batches if b.num_rows]
-            if table:
-                history, target, n = np.concatenate(table, axis=1)
-                seen, at = np.unique(history, return_inverse=True)
-                counts = np.zeros((len(seen), CLASSES))
-                counts[at, target] = n
-                missing = counts - counts.sum(axis=1, keepdims=True) * np.exp(_log_softmax(weights, seen))
-                features = _features(seen)
-                touched, at = np.unique(features, return_inverse=True)
-                out = np.zeros((len(touched), CLASSES))
-                np.add.at(out, at.reshape(features.shape), missing[:, None, :])
-                yield pa.RecordBatch.from_pydict({"feature": pa.array(touched), "slope": pa.array([x.tobytes() for x in out.astype(np.float32)], pa.binary())})
-
-        parts = rows.mapInArrow(gradient, "feature long, slope binary").toArrow()
-        slope = -PENALTY * weights
-        np.add.at(slope, parts["feature"].to_numpy(), np.frombuffer(b"".join(parts["slope"].to_pylist()), np.float32).reshape(-1, CLASSES))
+    context, tokens = histories.rows.sparkSession.sparkContext, histories.vocabulary.tokens
+    tree = context.broadcast(histories.vocabulary.tree())
+    size = power_of_two(tokens / TOKENS_PER_WEIGHT, LEAST_WEIGHTS, MOST_WEIGHTS)
+    weights, speed = np.zeros(size, np.float32), np.full(size, CAUTION, np.float32)
+
+    def total(table: pa.Table) -> pa.Table:
+        slope = sum((np.frombuffer(x, np.uint16).astype(np.uint32) << 16).view(np.float32) for x in table["slope"].to_pylist())
+        return pa.table({"block": table["block"][:1], "slope": pa.array([slope.tobytes()], pa.binary())})
+
+    for n in range(rounds if tokens else 0):
+        sent = context.broadcast(weights)
+
+        def gradient(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            slope = np.zeros(size)
+            for batch in slices(batches):
+                leaves = np.frombuffer(b"".join(batch.column("leaves").to_pylist()), np.int32)
+                for _, right, chance, at in tree.value.decisions(leaves, _histories(leaves), sent.value):
+                    missing = np.where(right, 1 - chance, chance - 1).astype(float)
+                    for feature in at:
+                        np.add.at(slope, feature, missing)
+            halves = ((slope.astype(np.float32).view(np.uint32) + np.uint32(1 << 15)) >> 16).astype(np.uint16)
+            for block, part in enumerate(halves.reshape(-1, BLOCK)):
+                if part.any():
+                    yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "slope": pa.array([part.tobytes()], pa.binary())})
+
+        share = histories.rows.where(F.col("row") % rounds == n)
+        sums = share.select("leaves").mapInArrow(gradient, "block int, slope binary").groupBy("block").applyInArrow(total, "block int, slope binary").toArrow()
+        sent.destroy()
+        slope = np.zeros((size // BLOCK, BLOCK), np.float32)
+        for block, part in zip(sums["block"].to_pylist(), sums["slope"].to_pylist()):
+            slope[block] = np.frombuffer(part, np.float32)
+        slope = slope.ravel()
         speed += slope ** 2
-        weights = weights + STEP * slope / np.sqrt(speed)
-    return weights.astype(np.float32)
+        weights = weights + np.float32(STEP) * slope / np.sqrt(speed)
+    tree.destroy()
+    return weights
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
@@ -204,29 +253,18 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weig
 
     ``base_score`` is the log10 probability under add-one word frequencies.
     """
-    head = len(vocabulary.words)
+    head, tree = len(vocabulary.words), vocabulary.tree()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = vocabulary.coded()
-        target, last, skip = vocabulary.classes(OWN_CLASS, CLASSES), vocabulary.classes(OWN_HISTORY, HISTORIES), vocabulary.classes(OWN_SKIP, SKIPS)
-        counted = np.concatenate([np.log10(vocabulary.counts + 1), np.zeros(ENDINGS)])
-        # Size of each shared class: its tokens, one more for each word, and one for all unseen words.
-        shared = target[head:]
-        room = np.ones(CLASSES)
-        np.add.at(room, shared, vocabulary.ending_tokens + vocabulary.ending_words)
-        own = min(head, OWN_CLASS + 1)
-        for i in range(1, own):
-            room[target[head + ending(vocabulary.words[i])]] -= vocabulary.counts[i] + 1
-        within = counted - np.log10(room)[target]
-        within[:own] = 0
-        table, done = np.zeros((HISTORIES * SKIPS, CLASSES), np.float32), np.zeros(HISTORIES * SKIPS, bool)
+        counted = np.concatenate([np.log10(vocabulary.counts + 1), np.zeros(len(vocabulary.rooms))])
+        within = np.concatenate([np.zeros(head), -np.log10(vocabulary.rooms)])
         number = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
             found, ends, words = _sequence(batch, codes)
-            history = _history(found, last, skip)
-            new = np.unique(history[~done[history]])
-            table[new] = _log_softmax(weights, new) / math.log(10)
-            done[new] = True
+            chances = np.ones(len(found))
+            for token, _, chance, _ in tree.decisions(found, _histories(found), weights):
+                chances[token] *= chance
             starts = np.concatenate([[0], ends[:-1]])
             add = lambda x: np.add.reduceat(x, starts)
             rare = found >= head
@@ -248,7 +286,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weig
                 "n_tokens": fill(add(np.ones(len(found), np.int64)), pa.int64()),
                 "n_known": fill(add((~rare & (counted[found] > 0)).astype(np.int64)), pa.int64()),
                 "base": fill(add(counted[found]), pa.float64()),
-                "own": fill(add(table[history, target[found]].astype(float) + within[found]), pa.float64())})
+                "own": fill(add(np.log10(chances) + within[found]), pa.float64())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     parts = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(

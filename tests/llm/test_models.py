@@ -114,6 +114,23 @@ def test_language_model_learns_order_and_counts_exactly(spark, odd):
     assert all(r.n_known == 0 and r.score < 0 for r in language_model.score_texts(odd, nothing, vocabulary, weights).collect())
 
 
+def test_language_model_knows_phrases_of_ordinary_words(spark):
+    # Made-up words, all with the same ending and none of them frequent.
+    r = random.Random(5)
+    phrases = [(f"a{i}ing", f"b{i}ing", f"c{i}ing") for i in range(500)]
+    texts = [" ".join(w for p in r.sample(phrases, 20) for w in p) for _ in range(600)]
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    counts = stored(language_model.count_words(training), "counts")
+    usual = [" ".join(p) for p in phrases]
+    mixed = [" ".join((phrases[i][0], phrases[i - 7][1], phrases[i - 3][2])) for i in range(500)]
+    for head in (100, 1_000_000):
+        vocabulary = language_model.frequent_words(counts, head)
+        weights = language_model.train_classes(language_model.count_histories(training, vocabulary))
+        found = language_model.score_texts(spark.createDataFrame(list(enumerate(usual + mixed)), "doc_id long, text string"), counts, vocabulary, weights)
+        score = {x.doc_id: x.score for x in found.collect()}
+        assert sum(score[i] > score[i + 500] + 1 for i in range(500)) > 475
+
+
 def test_quality_model_on_held_out_texts(spark, odd):
     r = random.Random(3)
     good = lambda: " ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(40)) + "."
