@@ -61,11 +61,11 @@ def language_samples(labelled: DataFrame, passages: int = 400, passage_chars: in
     count once, so a text with many copies doesn't fill the sample.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    h = F.xxhash64("text")
+    sizes = {r["lang"]: max(r["n"], 1) for r in rows.groupBy("lang").agg(F.approx_count_distinct(h).alias("n")).collect()}
     if not sizes:
         return {}
-    h = F.xxhash64("text")
-    # Four times the wanted share, so that enough different texts remain; the rest is cut below.
+    # Four times the wanted share of the different texts, so that enough different texts remain; the rest is cut below.
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, 4.0 * passages / n))])
     drawn = (rows.withColumn("h", h)
              .where((F.pmod("h", F.lit(1 << 30)) / float(1 << 30)) < share[F.col("lang")])

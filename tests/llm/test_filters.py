@@ -57,6 +57,14 @@ def test_languages_are_told_apart_and_close_ones_rejected(spark):
     assert language.Classifier({})("text") == ("und", 0.0, 0.0)
 
 
+def test_copies_do_not_shrink_a_language_sample(spark):
+    letters = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    different = spark.range(500).select(F.lit("a").alias("lang"), F.udf(lambda i: f"text {letters(i)} end")("id").alias("text"))
+    copies = spark.range(100_000).select(F.lit("a").alias("lang"), F.lit("the same text again").alias("text"))
+    sample = language.language_samples(different.unionByName(copies))["a"]
+    assert sample.count(b" end") >= 399
+
+
 def test_links_equal_brute_force(spark):
     r, texts = random.Random(4), []
     for group in range(12):
