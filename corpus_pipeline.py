@@ -38,8 +38,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document that is left."""
-    return byte_bpe.encode_texts(docs, byte_bpe.read_ranks(tokenizer_file(byte_bpe.VOCABULARY)))
+    """Token ids of every document that is left, and the bytes they decode to."""
+    return byte_bpe.encode_texts(docs, byte_bpe.read_ranks(tokenizer_file(byte_bpe.VOCABULARY)), decoded=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from larder.llm import byte_bpe, language_model, quality_model, token_counts, warc
 from larder.llm.common import stored, tokenizer_file
 
@@ -39,6 +40,11 @@ def test_byte_bpe_equals_tiktoken_and_decodes_to_the_text(spark, odd):
     assert byte_bpe.encode_texts(odd.limit(0), tokens).count() == 0
 
 
+def test_last_stage_gives_ids_and_what_they_decode_to(spark, odd):
+    found = corpus_pipeline.encode(spark, odd, "")
+    assert sorted(bytes(r.decoded) for r in found.collect()) == sorted((r.text or "").encode() for r in odd.collect())
+
+
 def test_prefix_counts_equal_the_library(spark, odd):
     path = tokenizer_file(token_counts.VOCABULARY)
     library = Tokenizer.from_file(path)
