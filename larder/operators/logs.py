@@ -83,15 +83,9 @@ DEFAULT_PATTERNS = (
 )
 
 
-def security_matches(app_logs: DataFrame,
-                     patterns: tuple[SecurityPattern, ...] = DEFAULT_PATTERNS) -> DataFrame:
-    """One row per (audit event, matching pattern) with the routed response.
-
-    The pattern list is small and fixed, so each pattern becomes a column
-    predicate and matches are exploded from an array: no join at all.
-    """
-    audit = (app_logs.where(F.col("module") == "audit")
-             .withColumn("_d", F.from_json("details", "map<string,string>")))
+def pattern_hits(patterns: tuple[SecurityPattern, ...] = DEFAULT_PATTERNS) -> F.Column:
+    """For an audit event, an array of (pattern, response, hit), in the patterns' order."""
+    found = F.from_json("details", "map<string,string>")
     cands = []
     for p in patterns:
         cond = F.lit(True)
@@ -100,10 +94,21 @@ def security_matches(app_logs: DataFrame,
         if p.user_name is not None:
             cond = cond & (F.col("user_name") == p.user_name)
         for k, v in p.details:
-            cond = cond & (F.element_at("_d", F.lit(k)) == v)
+            cond = cond & (F.element_at(found, F.lit(k)) == v)
         cands.append(F.struct(F.lit(p.name).alias("pattern"), F.lit(p.response).alias("response"),
                               F.coalesce(cond, F.lit(False)).alias("hit")))
-    return (audit.select("log_id", "user_name", F.explode(F.array(*cands)).alias("m"))
+    return F.array(*cands)
+
+
+def security_matches(app_logs: DataFrame,
+                     patterns: tuple[SecurityPattern, ...] = DEFAULT_PATTERNS) -> DataFrame:
+    """One row per (audit event, matching pattern) with the routed response.
+
+    The pattern list is small and fixed, so each pattern becomes a column
+    predicate and matches are exploded from an array: no join at all.
+    """
+    return (app_logs.where(F.col("module") == "audit")
+            .select("log_id", "user_name", F.explode(pattern_hits(patterns)).alias("m"))
             .where(F.col("m.hit"))
             .select("log_id", F.col("m.pattern").alias("pattern"), "user_name",
                     F.col("m.response").alias("response")))

@@ -7,6 +7,7 @@ below the cluster's shared folder, and reports from what it wrote.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from larder.functions.text import norm_lower
 from larder.operators import cleaning, deliveries, features, inventory, quality, sales
 from larder.operators.common import unique_deliveries
 from larder.session import join_path, run_dir
-from larder.sources import copies, storage
+from larder.sources import copies, exports, storage
 from larder.sources.tables import (CHANGE_COLUMNS, SCHEMAS, TABLE_NAMES, Tables,
-                                   read_table)
+                                   load_tables, read_table)
 
 
 def load_raw_tables(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
@@ -61,6 +62,17 @@ def _export(spark: SparkSession, path: str, out_dir: str) -> str:
     return target
 
 
+def export_formats(spark: SparkSession, path: str, out_dir: str | None = None,
+                   exported: list[exports.Export] | None = None) -> DataFrame:
+    """Tables exported for other systems (all twelve as csv, json and xml, or those listed), measured by reading them back."""
+    out_dir = out_dir or run_dir(spark, "export_formats")
+    exported = exported or [exports.Export(t, f, join_path(out_dir, t, f)) for t in TABLE_NAMES for f in exports.FORMATS]
+    written = exports.write_exports(load_tables(spark, path), exported)
+    return reduce(DataFrame.unionByName, [
+        exports.measure_rows(exports.read_export(spark, e, SCHEMAS[e.table]), SCHEMAS[e.table])
+        .select(F.lit(e.table).alias("table_name"), F.lit(e.format).alias("format"), "rows", "nulls", "characters") for e in written])
+
+
 TAGGED_SCHEMA = "table_name string, record string"
 
 

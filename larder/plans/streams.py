@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.session import run_dir
 from larder.sources.tables import table_path
-from larder.streaming import kpi, logs, messages
+from larder.streaming import handlers, kpi, logs, messages
 
 
 def stream_ingest_dispatch(spark: SparkSession, path: str, out_root: str | None = None) -> DataFrame:
@@ -67,3 +67,9 @@ def stream_kpi_refresh(spark: SparkSession, path: str, out_root: str | None = No
     """Running sales KPIs per location from the transaction stream."""
     return kpi.stream_kpi_refresh(spark, table_path(path, "transactions"),
                                   out_root or run_dir(spark, "stream_kpi_refresh"))
+
+
+def stream_custom_handlers(spark: SparkSession, path: str, out_root: str | None = None, registry: str | None = None) -> DataFrame:
+    """Every message handled once by the handler of its type; ``registry`` is a JSON file of further or other handlers."""
+    found = handlers.HANDLERS if registry is None else handlers.read_handlers(spark, registry)
+    return handlers.stream_custom_handlers(spark, table_path(path, "messages"), out_root or run_dir(spark, "stream_custom_handlers"), found)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
 from larder.functions.times import ntz_lit
 from larder.session import join_path
@@ -73,33 +74,38 @@ def stream_ingest_dispatch(spark: SparkSession, source: str, out_root: str,
 
 
 DEDUP_COLUMNS = ["message_id", "msg_type", "sent_at", "received_at"]
+SEEN_SCHEMA = StructType([StructField("message_id", StringType()), StructField("received_at", TimestampNTZType()), StructField("day", DateType())])
 
 
 def _dedup_batch(tables: BatchTables, watermark: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = (batch.groupBy("message_id")
-                 .agg(F.min_by(F.struct("msg_type", "sent_at", "received_at"), "received_at")
-                      .alias("_m"))
-                 .select("message_id", "_m.*"))
+        first = first_arrivals(batch, ["msg_type", "sent_at", "received_at"])
         lo = first.agg(F.min("received_at")).first()[0]
         if lo is not None and not tables.commits().where(F.col("table") == "messages").isEmpty():
-            seen = (tables.read("messages")
-                    .where((F.col("batch_id") != batch_id)
-                           & (F.col("received_at") >= ntz_lit(lo) - F.expr(f"INTERVAL {watermark}")))
+            since = ntz_lit(lo) - F.expr(f"INTERVAL {watermark}")
+            # The arrival day is part of the path, so older files are never opened.
+            seen = (tables.read("messages", SEEN_SCHEMA)
+                    .where((F.col("batch_id") != batch_id) & (F.col("day") >= F.to_date(since)) & (F.col("received_at") >= since))
                     .select("message_id"))
             first = first.join(seen, "message_id", "left_anti")
-        tables.write(first.select(*DEDUP_COLUMNS), "messages", batch_id)
+        tables.write(first.select(*DEDUP_COLUMNS, F.to_date("received_at").alias("day")), "messages", batch_id, ("day",))
     return handle
 
 
+def first_arrivals(messages: DataFrame, columns: list[str]) -> DataFrame:
+    """``message_id`` and ``columns`` of each message's earliest arrival."""
+    return (messages.groupBy("message_id").agg(F.min_by(F.struct(*columns), "received_at").alias("_m"))
+            .select("message_id", "_m.*"))
+
+
 def stream_dedup(spark: SparkSession, source: str, out_root: str, watermark: str = "1 DAY",
                  max_files: int | None = None) -> DataFrame:
     """One row per message_id, its first arrival, dropping redeliveries within the watermark.
 
     Within a micro-batch the earliest arrival per id wins (``min_by``);
     across batches an id already committed with received_at inside the
-    watermark window is dropped.  State is the committed output itself,
-    scanned only over the watermark window.
+    watermark window is dropped.  State is the committed output itself, laid
+    out by arrival day and opened only for the days of the watermark window.
     """
     tables = BatchTables(spark, join_path(out_root, "tables"))
     run_available_now(message_stream(spark, source, max_files).writeStream
@@ -110,42 +116,55 @@ def stream_dedup(spark: SparkSession, source: str, out_root: str, watermark: str
 STOCK_COLUMNS = ["product_id", "location_id", "inventory_level", "sent_at", "message_id"]
 
 
-def _upsert_batch(tables: BatchTables):
+def _latest_stock(rows: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("inventory_level", "sent_at", "message_id"), F.struct("sent_at", "message_id"))
+    return rows.groupBy("product_id", "location_id").agg(newest.alias("_r")).select("product_id", "location_id", "_r.*")
+
+
+def _stock_before(tables: BatchTables, batch_id: int | None = None) -> DataFrame | None:
+    """The last merged table and the changes since, up to but without ``batch_id``."""
+    done = tables.commits() if batch_id is None else tables.commits().where(F.col("batch_id") < batch_id)
+    last = {r["table"]: r["last"] for r in done.groupBy("table").agg(F.max("batch_id").alias("last")).collect()}
+    merged, rows = last.get("stock", -1), None
+    if merged >= 0:
+        rows = tables.read("stock").where(F.col("batch_id") == merged).select(*STOCK_COLUMNS)
+    if last.get("stock_changes", -1) > merged:
+        changes = tables.read("stock_changes").where((F.col("batch_id") > merged) & (F.col("batch_id") <= last["stock_changes"])).select(*STOCK_COLUMNS)
+        rows = changes if rows is None else rows.unionByName(changes)
+    return rows
+
+
+def _upsert_batch(tables: BatchTables, merge_every: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inv = (batch.where((F.col("msg_type") == "inventory") & F.try_parse_json("body").isNotNull())
-               .select("message_id", "sent_at",
-                       F.from_json("body", BODY_SCHEMAS["inventory"]).alias("b"))
-               .select("message_id", "sent_at", "b.*")
-               .where(F.col("product_id").isNotNull() & F.col("location_id").isNotNull()
-                      & F.col("inventory_level").isNotNull())
-               .dropDuplicates(["message_id"])
-               .select(*STOCK_COLUMNS))
-        done = tables.commits().where((F.col("table") == "stock") & (F.col("batch_id") < batch_id))
-        prev_id = done.agg(F.max("batch_id")).first()[0]
-        if prev_id is not None:
-            current = tables.read("stock").where(F.col("batch_id") == prev_id).select(*STOCK_COLUMNS)
-            inv = inv.unionByName(current)
-        merged = (inv.groupBy("product_id", "location_id")
-                  .agg(F.max_by(F.struct("inventory_level", "sent_at", "message_id"),
-                                F.struct("sent_at", "message_id")).alias("_r"))
-                  .select("product_id", "location_id", "_r.*"))
-        tables.write(merged, "stock", batch_id)
+        changes = _latest_stock(
+            batch.where((F.col("msg_type") == "inventory") & F.try_parse_json("body").isNotNull())
+            .select("message_id", "sent_at", F.from_json("body", BODY_SCHEMAS["inventory"]).alias("b"))
+            .select("message_id", "sent_at", "b.*")
+            .where(F.col("product_id").isNotNull() & F.col("location_id").isNotNull() & F.col("inventory_level").isNotNull()))
+        out = {"stock_changes": changes}
+        if (batch_id + 1) % merge_every == 0:
+            before = _stock_before(tables, batch_id)
+            out["stock"] = changes if before is None else _latest_stock(before.unionByName(changes.select(*STOCK_COLUMNS)))
+        tables.write_all(out, batch_id)
     return handle
 
 
 def stream_upsert_latest(spark: SparkSession, source: str, out_root: str,
-                         max_files: int | None = None) -> DataFrame:
-    """Latest stock level per (product, location), merged into a new table version per batch.
+                         max_files: int | None = None, merge_every: int = 50) -> DataFrame:
+    """Latest stock level per (product, location), from the changed keys of every batch.
 
-    Newer ``sent_at`` (then larger message_id) wins, so late messages never
-    overwrite newer ones and re-applying a message changes nothing.
+    A batch writes only the keys it changes; they are merged with the table
+    on reading, and into a new table every ``merge_every`` batches.  Newer
+    ``sent_at`` (then larger message_id) wins, so late messages never overwrite
+    newer ones and re-applying a message changes nothing.
     """
     tables = BatchTables(spark, join_path(out_root, "tables"))
     run_available_now(message_stream(spark, source, max_files).writeStream
-                      .foreachBatch(_upsert_batch(tables)), join_path(out_root, "checkpoint"))
-    last = tables.commits().where(F.col("table") == "stock").agg(F.max("batch_id")).first()[0]
-    return (tables.read("stock").where(F.col("batch_id") == last)
-            .select("product_id", "location_id", "inventory_level", "sent_at"))
+                      .foreachBatch(_upsert_batch(tables, merge_every)), join_path(out_root, "checkpoint"))
+    rows = _stock_before(tables)
+    if rows is None:
+        rows = spark.createDataFrame([], "product_id bigint, location_id bigint, inventory_level bigint, sent_at timestamp_ntz, message_id string")
+    return _latest_stock(rows).select("product_id", "location_id", "inventory_level", "sent_at")
 
 
 def stream_quality(spark: SparkSession, source: str, out_root: str, threshold: float = 0.99,

@@ -2,8 +2,8 @@
 
 Structured Streaming replays a micro-batch whose commit did not reach the
 checkpoint, so a ``foreachBatch`` writer must make replays harmless.  Here
-each call writes the batch's rows to a fresh attempt folder and then appends
-one row to a commit log.  Readers use, for every (table, batch id), only the
+each call writes the batch's rows to fresh attempt folders and then appends
+one file to a commit log, with a row for every table of the batch.  Readers use, for every (table, batch id), only the
 latest committed attempt: a replay before the commit leaves an unread orphan,
 a replay after it supersedes an identical attempt.  Nothing is deleted.
 """
@@ -36,13 +36,20 @@ class BatchTables:
         self.root = root
         self.log_dir = join_path(root, "_commits")
 
-    def write(self, df: DataFrame, table: str, batch_id: int) -> int:
+    def write(self, df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> int:
+        return self.write_all({table: df}, batch_id, partition_by)[table]
+
+    def write_all(self, tables: dict[str, DataFrame], batch_id: int, partition_by: tuple[str, ...] = ()) -> dict[str, int]:
+        """Write one batch of several tables and commit them as a unit; rows per table."""
         attempt = "a" + uuid.uuid4().hex
-        where = join_path(self.root, table, f"batch_id={batch_id}", f"attempt={attempt}")
-        df.write.mode("errorifexists").parquet(where)
-        rows = self.spark.read.parquet(where).count()
+        rows = {}
+        for table, df in tables.items():
+            where = join_path(self.root, table, f"batch_id={batch_id}", f"attempt={attempt}")
+            df.write.mode("errorifexists").partitionBy(*partition_by).parquet(where)
+            rows[table] = self.spark.read.schema(df.schema).parquet(where).count()
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(table, int(batch_id), attempt, rows, now)], COMMIT_SCHEMA) \
+        # One file with all the log rows: readers see either every table of the batch or none.
+        self.spark.createDataFrame([(t, int(batch_id), attempt, n, now) for t, n in rows.items()], COMMIT_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.log_dir)
         return rows
 
