@@ -10,9 +10,11 @@ small per-target interval table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.session import shared_dir
@@ -137,3 +139,86 @@ def _direct(base: DataFrame, g: list[str], probs: Sequence[float], prefix: str)
         vhi = F.element_at("_s", hi + 1)
         cols.append((vlo + (vhi - vlo) * frac).alias(f"{prefix}{i}"))
     return srt.select(*g, *cols)
+
+
+def column_quantiles(tables: dict[str, DataFrame], columns: dict[str, list[str]], probs: Sequence[float],
+                     direct_limit: int = DIRECT_SORT_LIMIT, accuracy: int = 10_000) -> dict[tuple[str, str], list[float | None]]:
+    """``{(table, column): quantiles}`` over whole columns, interpolated as in ``exact_quantiles``.
+
+    All columns are measured together, in a few scans of each table and
+    without a row per cell.  Quantile sketches, whose error is bounded, bracket
+    each needed order statistic; the values inside a bracket are counted, and
+    sorted once there are at most ``direct_limit`` of them.  Columns without
+    values have None.  Only brackets and results reach the driver.
+    """
+    def measure(wanted: dict[tuple[str, str], list[Column]]) -> dict[tuple[str, str], list]:
+        parts = []
+        for name, df in tables.items():
+            found = [F.struct(F.lit(c).alias("column"), F.array(*[e.cast("double") for e in wanted[name, c]]).alias("found"))
+                     for c in columns[name] if wanted.get((name, c))]
+            if found:
+                parts.append(df.agg(F.array(*found).alias("_a")).select(F.lit(name).alias("table"), F.inline("_a")))
+        return {(r["table"], r["column"]): r["found"] for r in reduce(DataFrame.unionByName, parts).collect()} if parts else {}
+
+    def value(column: str) -> Column:
+        v = F.col(column).cast("double")
+        return F.when(~F.isnan(v), v)
+
+    every = [(t, c) for t in tables for c in columns[t]]
+    counts = {k: int(found[0]) for k, found in measure({(t, c): [F.count(value(c))] for t, c in every}).items()}
+    known: dict[tuple[tuple[str, str], int], float] = {}
+    # By column and rank: exclusive bounds (None: open), values up to the lower one, and values between.
+    brackets = {(k, rank): (None, None, 0, n) for k, n in counts.items() if n
+                for p in probs for rank in {math.floor(p * (n - 1)), math.ceil(p * (n - 1))}}
+
+    def between(column: str, low: float | None, high: float | None) -> Column:
+        v = value(column)
+        inside = F.lit(True) if low is None else v > low
+        return F.when(inside if high is None else inside & (v < high), v)
+
+    def by_column(ranks: list, expressions) -> dict:
+        wanted: dict = {}
+        for k, rank in ranks:
+            wanted.setdefault(k, []).extend(expressions(k, rank, *brackets[k, rank]))
+        found = {k: iter(f) for k, f in measure(wanted).items()}
+        return {(k, rank): found[k] for k, rank in ranks}
+
+    while wide := [b for b in brackets if brackets[b][3] > direct_limit]:
+        def sketch(k, rank, low, high, before, inside):
+            at, margin = (rank - before) / inside, 3 / accuracy
+            return [F.percentile_approx(between(k[1], low, high), F.lit(p), accuracy) if 0 < p < 1 else F.lit(None) for p in (at - margin, at + margin)]
+
+        found = by_column(wide, sketch)
+        nearer = {b: (next(found[b]), next(found[b])) for b in wide}
+        nearer = {b: (brackets[b][0] if low is None else low, brackets[b][1] if high is None else high) for b, (low, high) in nearer.items()}
+
+        def count(k, rank, *_):
+            low, high = nearer[k, rank]
+            v = value(k[1])
+            return [F.lit(0) if low is None else F.count_if(v < low), F.lit(0) if low is None else F.count_if(v == low), F.count(between(k[1], low, high))]
+
+        found = by_column(wide, count)
+        for b in wide:
+            below, same, inside = (int(next(found[b])) for _ in range(3))
+            low, high = nearer[b]
+            if b[1] < below + same:
+                known[b] = low
+            elif b[1] >= below + same + inside:
+                known[b] = high
+            if b in known:
+                del brackets[b]
+            else:
+                brackets[b] = (low, high, below + same, inside)
+
+    found = by_column(list(brackets), lambda k, rank, low, high, before, inside: [
+        F.element_at(F.sort_array(F.collect_list(between(k[1], low, high))), rank - before + 1)])
+    known |= {b: next(found[b]) for b in brackets}
+
+    def quantile(k: tuple[str, str], p: float) -> float | None:
+        if not counts[k]:
+            return None
+        at = p * (counts[k] - 1)
+        low, high = known[k, math.floor(at)], known[k, math.ceil(at)]
+        return low + (high - low) * (at - math.floor(at))
+
+    return {k: [quantile(k, p) for p in probs] for k in every}

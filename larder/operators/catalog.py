@@ -115,30 +115,18 @@ def _hashed(df: DataFrame, col: str):
     return F.when(F.col(col).isNotNull(), F.xxhash64(value))
 
 
-def table_cells(table_code: int, df: DataFrame) -> DataFrame:
-    """(t, c, h): one row per cell as table code, column position and value hash.
+def column_stats(frames: dict[str, DataFrame], rsd: float = 0.02) -> DataFrame:
+    """(table_name, column, rows, non_null, nulls, approx_distinct) of every column.
 
-    The explode is pipelined inside the scan stage and feeds a partial
-    aggregation, so the long form is never materialised; integer codes keep
-    the per-cell grouping key cheap to hash.
+    One aggregation per table measures all its columns; its single row is then
+    turned into one per column.
     """
-    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), _hashed(df, col).alias("h"))
-                                for i, col in enumerate(df.columns)]))
-    return df.select(F.lit(table_code).alias("t"), cells.alias("_c")).select("t", "_c.c", "_c.h")
-
-
-def column_stats(spark: SparkSession, frames: dict[str, DataFrame],
-                 rsd: float = 0.02) -> DataFrame:
-    """(table_name, column, rows, non_null, nulls, approx_distinct) of every column, one scan each."""
-    names = spark.createDataFrame(
-        [(t, c, name, col) for t, (name, df) in enumerate(frames.items())
-         for c, col in enumerate(df.columns)], "t int, c int, table_name string, column string")
-    cells = _union([table_cells(t, df) for t, df in enumerate(frames.values())])
-    stats = (cells.groupBy("t", "c")
-             .agg(F.count(F.lit(1)).alias("rows"), F.count("h").alias("non_null"),
-                  F.approx_count_distinct("h", rsd).alias("approx_distinct"))
-             .withColumn("nulls", F.col("rows") - F.col("non_null")))
-    return stats.join(names, ["t", "c"]).drop("t", "c")
+    parts = []
+    for name, df in frames.items():
+        stats = [F.struct(F.lit(c).alias("column"), F.count("*").alias("rows"), F.count(c).alias("non_null"), F.count_if(F.col(c).isNull()).alias("nulls"),
+                          F.approx_count_distinct(_hashed(df, c), rsd).alias("approx_distinct")) for c in df.columns]
+        parts.append(df.agg(F.array(*stats).alias("_s")).select(F.lit(name).alias("table_name"), F.inline("_s")))
+    return _union(parts)
 
 
 def key_values(name: str, df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -196,7 +184,7 @@ def data_dictionary(spark: SparkSession, path: str) -> DataFrame:
     meta = _metadata(spark, {n: None if df is None else df.schema for n, df in found.items()})
     out = meta
     if frames:
-        out = out.join(column_stats(spark, frames), ["table_name", "column"], "left")
+        out = out.join(column_stats(frames), ["table_name", "column"], "left")
     else:
         out = out.select("*", *[F.lit(None).cast("long").alias(c) for c in
                                 ("rows", "non_null", "nulls", "approx_distinct")])

@@ -4,10 +4,12 @@ route legs and costs, route status and fleet KPIs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.geo import KM_PER_DEGREE, haversine_km, valid_coordinates
+from larder.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_coordinates
 from larder.functions.text import norm_lower
 from larder.operators.common import location_coordinates, unique_deliveries
 from larder.session import shared_dir
@@ -28,76 +30,68 @@ def _points(locations: DataFrame) -> DataFrame:
                     F.col("_c.longitude").alias("lon"), F.col("_c.city").alias("city")))
 
 
-def distance_matrix_nearest(locations: DataFrame, k: int = 5, growth: int = 4,
-                            levels: int = 3) -> DataFrame:
+# Grids halve their cells level by level, from the whole globe to about 2 m.
+GRID_LEVELS = 24
+
+
+def _cell(axis: str, level) -> F.Column:
+    """Number of the grid cell that holds a latitude or longitude."""
+    shifted = F.col(axis) + (90.0 if axis == "lat" else 180.0)
+    cells = F.pow(F.lit(2.0), level)
+    # Longitude 180 is -180.
+    return F.pmod(F.floor(shifted / (360.0 / cells)), cells).cast("long")
+
+
+def distance_matrix_nearest(locations: DataFrame, k: int = 5) -> DataFrame:
     """k nearest other locations of the same city, with km and minutes at 50 km/h.
 
-    Candidates come from a grid: each origin is paired only with locations in
-    its own and the eight neighbouring cells of size c degrees, where c is
-    set per city from its extent and size so that a 3 x 3 block holds about
-    k + 1 locations on average.  Every
-    location within ``0.99 * c * 111.19 km * cos(|lat| + c)`` of the origin
-    lies in those cells, so once ``k`` candidates are inside that radius (or
-    the cells hold the whole city) the origin's answer is exact.  Other
-    origins retry with cells ``growth`` times larger; after ``levels`` sizes
-    the few remaining origins are paired with their whole city.  Dense
-    cities are therefore never expanded into all pairs.
+    The grid adapts to density.  Each origin starts from the smallest cell
+    around it that holds more than ``k`` locations of its city; the k-th
+    nearest of these bounds the distance of its answer.  It is then compared
+    with the locations in all cells of about that size that the bound reaches,
+    so crowded places use small cells, and one far-off location doesn't widen
+    those of the others.  Of locations at the same point only the k + 1 smallest
+    ids can be an answer; the others are origins only.
     """
-    pts = _points(locations).persist()
-    span = F.greatest((F.max("lat") - F.min("lat")) * (F.max("lon") - F.min("lon")), F.lit(1e-8))
-    city_size = (pts.groupBy("city")
-                 .agg(F.count("*").alias("_size"),
-                      F.greatest(F.sqrt(span * (k + 1) / F.count("*") / 9.0), F.lit(1e-4))
-                      .alias("_c0"))
-                 .persist())
-    pending = (pts.join(city_size.where(F.col("_size") > 1), "city")
-               .select(F.col("location_id").alias("origin_id"), "city",
-                       F.col("lat").alias("olat"), F.col("lon").alias("olon"), "_c0")
-               .persist())
-    dest = (pts.join(city_size, "city")
-            .select(F.col("location_id").alias("dest_id"), "city", "lat", "lon", "_c0"))
-    w = Window.partitionBy("origin_id").orderBy("km", "dest_id")
-    parts = []
-    for level in range(levels + 1):
-        if pending.isEmpty():
-            break
-        last = level == levels
-        c = F.col("_c0") * float(growth ** level)
-        if last:
-            cand = pending.join(dest.drop("_c0"), "city")
-        else:
-            offs = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj"))
-                             for i in (-1, 0, 1) for j in (-1, 0, 1)])
-            org = (pending.withColumn("_o", F.explode(offs))
-                   .withColumn("_ci", F.floor(F.col("olat") / c) + F.col("_o.di"))
-                   .withColumn("_cj", F.floor(F.col("olon") / c) + F.col("_o.dj")))
-            cells = (dest.withColumn("_ci", F.floor(F.col("lat") / c))
-                     .withColumn("_cj", F.floor(F.col("lon") / c)))
-            cand = org.join(cells.drop("_c0"), ["city", "_ci", "_cj"])
-        radius = 0.99 * c * KM_PER_DEGREE * F.cos(F.radians(F.least(F.abs("olat") + c, F.lit(89.9))))
-        cand = (cand.where(F.col("origin_id") != F.col("dest_id"))
-                .select("origin_id", "city", "dest_id", "olat", "_c0",
-                        haversine_km("olat", "olon", "lat", "lon").alias("km"))
-                .withColumn("_in", F.col("km") <= radius).persist())
-        judged = (cand.groupBy("origin_id", "city")
-                  .agg(F.count("*").alias("_n"), F.count_if("_in").alias("_inside"))
-                  .join(city_size, "city"))
-        done = judged.where(F.lit(last) | (F.col("_inside") >= k)
-                            | (F.col("_n") >= F.col("_size") - 1)).select("origin_id").persist()
-        parts.append(cand.join(done, "origin_id", "left_semi")
-                     .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                     .select("origin_id", "dest_id", "km",
-                             (F.col("km") / SPEED_KMH * 60.0).alias("minutes"),
-                             F.col("rank").cast("int")))
-        pending = pending.join(done, "origin_id", "left_anti").persist()
-    if not parts:
-        return pts.select(F.col("location_id").alias("origin_id"), F.col("location_id").alias("dest_id"),
-                          F.lit(0.0).alias("km"), F.lit(0.0).alias("minutes"),
-                          F.lit(0).alias("rank")).where(F.lit(False))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pts = _points(locations)
+    at_point = Window.partitionBy("city", "lat", "lon").orderBy("location_id")
+    dest = (pts.withColumn("_i", F.row_number().over(at_point)).where(F.col("_i") <= k + 1)
+            .select("city", F.col("location_id").alias("dest_id"), F.col("lat").alias("dest_lat"), F.col("lon").alias("dest_lon"), "lat", "lon"))
+    level = F.explode(F.sequence(F.lit(0), F.lit(GRID_LEVELS))).alias("level")
+    cell = ["city", "level", "ci", "cj"]
+
+    def in_cells(points: DataFrame) -> DataFrame:
+        return points.select("*", level).withColumn("ci", _cell("lat", F.col("level"))).withColumn("cj", _cell("lon", F.col("level")))
+
+    placed = in_cells(dest).drop("lat", "lon")
+    crowded = placed.groupBy(*cell).agg(F.count("*").alias("_n")).where((F.col("_n") > k) | (F.col("level") == 0))
+    km = haversine_km("lat", "lon", "dest_lat", "dest_lon")
+    start = (in_cells(pts).join(crowded, cell).groupBy("city", "location_id", "lat", "lon").agg(F.max("level").alias("level"))
+             .withColumn("ci", _cell("lat", F.col("level"))).withColumn("cj", _cell("lon", F.col("level"))))
+    nearest = Window.partitionBy("location_id").orderBy("km", "dest_id")
+    bound = (start.join(placed, cell).where(F.col("location_id") != F.col("dest_id")).withColumn("km", km)
+             .withColumn("_i", F.row_number().over(nearest)).where(F.col("_i") <= k)
+             .groupBy("city", "location_id", "lat", "lon").agg(F.when(F.count("*") == k, F.max("km")).alias("_km")))
+
+    # Degrees that the bound reaches north and east; everywhere if there is none, or a pole lies inside.
+    angle = F.coalesce(F.col("_km") / EARTH_RADIUS_KM, F.lit(math.pi)) * (1 + 1e-9) + 1e-12
+    across = F.sin(F.least(angle, F.lit(math.pi / 2))) / F.greatest(F.cos(F.radians("lat")), F.lit(1e-12))
+    reach = (bound.withColumn("_north", F.degrees(angle))
+             .withColumn("_east", F.when((across < 1) & (angle < math.pi / 2), F.degrees(F.asin(F.least(across, F.lit(1.0))))).otherwise(180.0))
+             .withColumn("level", F.least(F.lit(GRID_LEVELS), F.greatest(F.lit(0), F.floor(F.log2(360.0 / F.greatest("_north", "_east"))) + 1)).cast("int")))
+    size = 360.0 / F.pow(F.lit(2.0), F.col("level"))
+
+    def cells(low, high) -> F.Column:
+        return F.sequence(F.floor(low / size).cast("long"), F.floor(high / size).cast("long"))
+
+    # Longitudes wrap around.
+    rows = cells(F.greatest(F.col("lat") - F.col("_north") + 90.0, F.lit(0.0)), F.least(F.col("lat") + F.col("_north") + 90.0, F.lit(180.0)))
+    columns = F.array_distinct(F.transform(cells(F.col("lon") - F.col("_east") + 180.0, F.col("lon") + F.col("_east") + 180.0),
+                                           lambda c: F.pmod(c, F.pow(F.lit(2.0), F.col("level")).cast("long"))))
+    near = (reach.withColumn("ci", F.explode(rows)).withColumn("cj", F.explode(columns)).join(placed, cell)
+            .where(F.col("location_id") != F.col("dest_id")).withColumn("km", km)
+            .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k))
+    return near.select(F.col("location_id").alias("origin_id"), "dest_id", "km", (F.col("km") / SPEED_KMH * 60.0).alias("minutes"), F.col("rank").cast("int").alias("rank"))
 
 
 DISTANCE_MATRIX_NEAREST_SQL = """
@@ -206,9 +200,10 @@ def assign_capacity_sweep(deliveries: DataFrame, locations: DataFrame,
 
     1. stops are range-partitioned in sweep order and checkpointed, so a
        large depot-day spans many partitions (segments);
-    2. each segment yields, for every possible open-load size on entry
-       (0..capacity, or full), its open-load size on exit and the loads it
-       starts -- two arrays of capacity + 2 numbers, whatever its length;
+    2. depot-days within one partition start with a new load.  Of the others,
+       at most one per partition boundary, each segment yields for every
+       possible open-load size on entry (0..capacity, or full) its open-load
+       size on exit and the loads it starts;
     3. the segment tables of a depot-day are chained in partition order
        (one row per segment, so bounded by the partition count) to give
        each segment its true entry size and the loads before it;
@@ -225,7 +220,10 @@ def assign_capacity_sweep(deliveries: DataFrame, locations: DataFrame,
     order = ["pickup_location_id", "date", "angle", "delivery_id"]
     sorted_stops = (stops.repartitionByRange(n, *order).sortWithinPartitions(*order)
                     .withColumn("_pid", F.spark_partition_id()).checkpoint())
-    tables = sorted_stops.mapInPandas(
+    depot_day = ["pickup_location_id", "date"]
+    split = (sorted_stops.groupBy(*depot_day).agg(F.min("_pid").alias("_first"), F.max("_pid").alias("_last"))
+             .where("_first < _last").select(*depot_day))
+    tables = sorted_stops.join(F.broadcast(split), depot_day, "left_semi").sortWithinPartitions(*order).mapInPandas(
         _segment_tables(capacity),
         "_pid int, pickup_location_id bigint, date date, _end array<bigint>, _starts array<bigint>")
     chain = F.expr(f"""
@@ -241,7 +239,8 @@ def assign_capacity_sweep(deliveries: DataFrame, locations: DataFrame,
                .agg(F.collect_list(F.struct("_pid", "_end", "_starts")).alias("segs"))
                .select("pickup_location_id", "date", F.explode(chain).alias("e"))
                .select("e._pid", "pickup_location_id", "date", "e._u0", "e._l0"))
-    loads = (sorted_stops.join(entries, _SEGMENT)
+    loads = (sorted_stops.join(F.broadcast(entries), _SEGMENT, "left")
+             .fillna({"_u0": capacity + 1, "_l0": 0})
              .sortWithinPartitions(*_SEGMENT, "angle", "delivery_id")
              .mapInPandas(_replay(capacity),
                           "delivery_id bigint, pickup_location_id bigint, date date, "
@@ -266,41 +265,6 @@ def load_plan_summary(plan: DataFrame, capacity: int = VEHICLE_CAPACITY) -> Data
             .withColumn("stops_per_load", F.col("stops") / F.col("loads")))
 
 
-def assign_capacity_sweep_folded(deliveries: DataFrame, locations: DataFrame,
-                          capacity: int = VEHICLE_CAPACITY) -> DataFrame:
-    """Next-fit loads by one ``aggregate`` fold over each depot-day's sorted stops.
-
-    The plain sequential statement of the sweep: it holds a whole depot-day
-    in one array, so it serves as the reference for ``assign_capacity_sweep``
-    on small inputs.
-    """
-    stops = _stops(deliveries, locations)
-    groups = (stops.groupBy("pickup_location_id", "date")
-              .agg(F.array_sort(F.collect_list(F.struct(
-                  "angle", "delivery_id", F.col("demand_units").cast("long").alias("units"))))
-                  .alias("s")))
-    fold = F.expr(f"""
-      aggregate(s,
-        named_struct('load', 0, 'units', 0L, 'seq', 0, 'out',
-          CAST(array() AS array<struct<delivery_id:bigint,load_no:int,seq:int>>)),
-        (acc, x) -> IF(acc.seq > 0 AND acc.units + x.units <= {int(capacity)},
-          named_struct('load', acc.load, 'units', acc.units + x.units, 'seq', acc.seq + 1,
-            'out', array_append(acc.out, named_struct('delivery_id', x.delivery_id,
-              'load_no', acc.load, 'seq', acc.seq + 1))),
-          named_struct('load', acc.load + 1, 'units', x.units, 'seq', 1,
-            'out', array_append(acc.out, named_struct('delivery_id', x.delivery_id,
-              'load_no', acc.load + 1, 'seq', 1)))),
-        acc -> acc.out)""")
-    assigned = (groups.select("pickup_location_id", "date", F.explode(fold).alias("r"))
-                .select("r.delivery_id", "pickup_location_id", "date", "r.load_no", "r.seq"))
-    units = stops.select("delivery_id", F.col("demand_units").cast("long").alias("u"))
-    x = assigned.join(units, "delivery_id")
-    load_units = (x.groupBy("pickup_location_id", "date", "load_no")
-                  .agg(F.sum("u").alias("load_units")))
-    return (x.join(load_units, ["pickup_location_id", "date", "load_no"])
-            .select("delivery_id", "pickup_location_id", "date", "load_no", "seq", "load_units"))
-
-
 def _hav_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """The haversine formula of ``haversine_km`` as SQL text, for use inside lambdas."""
     a = (f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"

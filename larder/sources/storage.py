@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from larder.functions.times import ntz_lit
 from larder.sources.tables import JSON_COLUMNS, SCHEMAS, read_table
@@ -103,11 +104,22 @@ def route_tagged(records: DataFrame, schemas: dict[str, object]) -> dict[str, Da
     return out
 
 
+def bucket_fingerprints(df: DataFrame, buckets: int = 1024) -> DataFrame:
+    """``bucket, rows, a, b``: per bucket of rows, a count and two sums of hashes that don't depend on row order."""
+    # Null flags keep a value apart from the same value in the next column.
+    parts = [c for f in df.schema for c in (F.col(f.name).isNull(), F.to_json(f.name) if isinstance(f.dataType, MapType) else F.col(f.name))]
+    hashed = df.select(F.xxhash64(*parts).alias("h"), F.xxhash64(F.lit(1), *reversed(parts)).alias("g"))
+    return (hashed.groupBy(F.pmod("h", F.lit(buckets)).alias("bucket"))
+            .agg(F.count("*").alias("rows"), F.sum(F.col("h").cast("decimal(38,0)")).alias("a"), F.sum(F.col("g").cast("decimal(38,0)")).alias("b")))
+
+
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    """True when two DataFrames hold the same rows with the same multiplicities."""
-    cols = a.columns
-    b = b.select(*cols)
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when two DataFrames hold the same rows with the same multiplicities.
+
+    Compares a fingerprint per bucket of rows: one scan each and a shuffle of
+    one row per bucket, however large the tables are.
+    """
+    return bucket_fingerprints(a).exceptAll(bucket_fingerprints(b.select(*a.columns))).isEmpty() and a.count() == b.count()
 
 
 def snapshot_name(ts: _dt.datetime | None = None) -> str:

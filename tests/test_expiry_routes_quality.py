@@ -79,6 +79,41 @@ def _next_fit(order, units, capacity=1000):
     return out
 
 
+def assign_capacity_sweep_folded(deliveries: DataFrame, locations: DataFrame,
+                                 capacity: int = routes.VEHICLE_CAPACITY) -> DataFrame:
+    """Next-fit loads by one ``aggregate`` fold over each depot-day's sorted stops.
+
+    The plain sequential statement of the sweep: it holds a whole depot-day
+    in one array, so it serves as the reference for ``assign_capacity_sweep``
+    on small inputs.
+    """
+    stops = routes._stops(deliveries, locations)
+    groups = (stops.groupBy("pickup_location_id", "date")
+              .agg(F.array_sort(F.collect_list(F.struct(
+                  "angle", "delivery_id", F.col("demand_units").cast("long").alias("units"))))
+                  .alias("s")))
+    fold = F.expr(f"""
+      aggregate(s,
+        named_struct('load', 0, 'units', 0L, 'seq', 0, 'out',
+          CAST(array() AS array<struct<delivery_id:bigint,load_no:int,seq:int>>)),
+        (acc, x) -> IF(acc.seq > 0 AND acc.units + x.units <= {int(capacity)},
+          named_struct('load', acc.load, 'units', acc.units + x.units, 'seq', acc.seq + 1,
+            'out', array_append(acc.out, named_struct('delivery_id', x.delivery_id,
+              'load_no', acc.load, 'seq', acc.seq + 1))),
+          named_struct('load', acc.load + 1, 'units', x.units, 'seq', 1,
+            'out', array_append(acc.out, named_struct('delivery_id', x.delivery_id,
+              'load_no', acc.load + 1, 'seq', 1)))),
+        acc -> acc.out)""")
+    assigned = (groups.select("pickup_location_id", "date", F.explode(fold).alias("r"))
+                .select("r.delivery_id", "pickup_location_id", "date", "r.load_no", "r.seq"))
+    units = stops.select("delivery_id", F.col("demand_units").cast("long").alias("u"))
+    x = assigned.join(units, "delivery_id")
+    load_units = (x.groupBy("pickup_location_id", "date", "load_no")
+                  .agg(F.sum("u").alias("load_units")))
+    return (x.join(load_units, ["pickup_location_id", "date", "load_no"])
+            .select("delivery_id", "pickup_location_id", "date", "load_no", "seq", "load_units"))
+
+
 def test_capacity_sweep_splits_a_hot_depot_day_exactly(spark):
     # Made-up stops: one depot-day holds 3000 of them (zero, missing and
     # oversized demands included), a second depot-day a few; the sweep runs
@@ -101,7 +136,7 @@ def test_capacity_sweep_splits_a_hot_depot_day_exactly(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     try:
         got = routes.assign_capacity_sweep(dl, loc).collect()
-        folded = routes.assign_capacity_sweep_folded(dl, loc).collect()
+        folded = assign_capacity_sweep_folded(dl, loc).collect()
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
@@ -180,6 +215,24 @@ def test_nearest_locations_equal_brute_force_in_dense_city(spark):
     assert len(got) == 200 * 5
 
 
+def test_nearest_locations_at_odd_places(spark):
+    # A crowd at one point, a far-off location, the date line, a pole, and cities of one and three.
+    pts = {i: (10.0, 20.0) for i in range(1, 41)} | {i: (10.0 + i * i / 1e6, 20.0) for i in range(41, 60)}
+    pts |= {60: (-60.0, -100.0), 61: (0.0, 179.999), 62: (0.0, -179.999), 63: (0.0, 180.0), 64: (89.999, 10.0), 65: (89.999, -170.0), 66: (-90.0, 0.0)}
+    city = {i: "a" for i in pts} | {70: "b", 71: "c", 72: "c", 73: "c"}
+    pts |= {70: (1.0, 1.0), 71: (1.0, 1.0), 72: (1.5, 1.0), 73: (-80.0, 3.0)}
+    loc = _locations(spark, pts).drop("city").join(spark.createDataFrame(list(city.items()), "location_id long, city string"), "location_id")
+    got = {(r["origin_id"], r["rank"]): (r["dest_id"], r["km"]) for r in routes.distance_matrix_nearest(loc, k=5).collect()}
+    n = 0
+    for a in pts:
+        ds = sorted((round(float(haversine_np(*pts[a], *pts[b])), 6), b) for b in pts if b != a and city[a] == city[b])[:5]
+        n += len(ds)
+        for rank, (km, b) in enumerate(ds, start=1):
+            assert got[a, rank][1] == pytest.approx(km, abs=1e-5)
+            assert got[a, rank][0] == b or a >= 60
+    assert len(got) == n
+
+
 def test_delivery_distance_and_features(spark):
     pts = {1: (40.7128, -74.0060), 2: (40.7580, -73.9855)}
     loc = _locations(spark, pts).unionByName(

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from larder.functions.geo import haversine_km, haversine_np
-from larder.functions.quantiles import exact_quantiles
+from larder.functions.quantiles import column_quantiles, exact_quantiles
 from larder.functions.text import full_match, mask, norm_title, title_or_unknown
 
 
@@ -62,3 +62,18 @@ def test_haversine_matches_numpy(spark):
     for (a, b, c, d), g in zip(pts, got):
         assert g == pytest.approx(float(haversine_np(a, b, c, d)), abs=1e-9)
     assert got[1] == 0.0 and math.isclose(got[0], 5.4, rel_tol=0.05)
+
+
+def test_column_quantiles_match_numpy_with_and_without_brackets(spark):
+    r = np.random.default_rng(2)
+    columns = {"even": r.random(30_000), "ties": np.where(r.random(30_000) < 0.4, 0.0, r.integers(-50, 50, 30_000)), "skewed": r.lognormal(0, 4, 30_000), "same": np.full(30_000, 7.0)}
+    rows = [tuple(None if i % 10 == 3 else float(v[i]) for v in columns.values()) + (None,) for i in range(30_000)]
+    tables = {"big": spark.createDataFrame(rows, ", ".join(f"{c} double" for c in [*columns, "empty"])), "small": spark.createDataFrame([(3,), (1,), (None,), (2,)], "n int")}
+    kept = np.arange(30_000) % 10 != 3
+    probs = [0.0, 0.25, 0.5, 0.999, 1.0]
+    for limit in (200_000, 100):
+        found = column_quantiles(tables, {"big": [*columns, "empty"], "small": ["n"]}, probs, direct_limit=limit, accuracy=1_000)
+        for c, v in columns.items():
+            assert np.allclose(found["big", c], np.quantile(v[kept], probs), rtol=1e-12)
+        assert found["small", "n"] == [1.0, 1.5, 2.0, pytest.approx(2.998), 3.0]
+        assert found["big", "empty"] == [None] * 5
