@@ -51,7 +51,7 @@ def window_anchors(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
     """``item_id, words, size, word, place, first, last``: where to look up each window.
 
     The windows that start at ``first`` to ``last`` have their rarest word in
-    ``docs`` at ``place``.
+    ``docs`` at ``place``; ``words`` are those from ``first`` on.
     """
     items = items.select("item_id", "text").distinct().withColumn("item", F.xxhash64(F.col("item_id").isNull(), "item_id", "text"))
     placed = stored(_lookup_words(items, "item"), "item_words")
@@ -63,15 +63,23 @@ def window_anchors(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
                 .withColumn("size", F.least("n", F.lit(window)))
                 # Every window that holds this word; the rarest word of a window wins.
                 .withColumn("start", F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - F.col("size") + 1), F.least(F.col("at"), F.col("n") - F.col("size"))))))
-    rarest = covering.groupBy("item", "size", "start").agg(F.min(F.struct("count", "at", "word")).alias("r"))
+    rarest = (covering.groupBy("item", "size", "start")
+              .agg(F.min(F.struct("count", "at", "word")).alias("r"), F.bit_xor(F.xxhash64(F.col("at") - F.col("start"), "word")).alias("content"))
+              # Equal windows of an item are looked up once.
+              .groupBy("item", "size", "content").agg(F.min(F.struct("start", "r")).alias("w")).select("item", "size", "w.*"))
     # A word is the rarest of neighbouring windows; they are looked up together.
     anchors = rarest.groupBy("item", "size", F.col("r.at").alias("place"), F.col("r.word").alias("word")).agg(
         F.min("start").alias("first"), F.max("start").alias("last"))
-    return anchors.join(items.select("item", "item_id", item_words(F.col("text")).alias("words")), "item").drop("item")
+    # Only the words of these windows travel with an anchor, 25 at most.
+    return (anchors.join(items.select("item", "item_id", item_words(F.col("text")).alias("words")), "item").drop("item")
+            .withColumn("words", F.slice("words", F.col("first") + 1, F.col("last") - F.col("first") + F.col("size"))))
 
 
-def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` with ``contamination``: ``n_words, n_hit, item_ids`` (sorted, as strings) of each row."""
+def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, column: str = "contamination") -> DataFrame:
+    """``docs`` with ``column``: ``n_words, n_hit, item_ids`` (sorted, as strings) of each row.
+
+    A column of that name that ``docs`` already has is replaced.
+    """
     anchors = stored(window_anchors(docs, items, window), "anchors")
     lookup = broadcast_if_small(anchors, BROADCAST_ROWS // 10)
     meetings = (_lookup_words(docs, "doc_id").join(lookup, "word")
@@ -79,7 +87,7 @@ def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
                 .groupBy("doc_id").agg(F.collect_set(F.struct("shift", "first", "last", "size", "item_id", "words")).alias("__meetings"))
                 .withColumnRenamed("doc_id", "__id"))
     text = F.coalesce(F.col("text"), F.lit(""))
-    columns = docs.columns
+    columns = [c for c in docs.columns if c != column]
     joined = (docs.join(meetings, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
               # Case matters only where there is something to compare.
               .withColumn("__words", split_words(F.when(F.col("__meetings").isNotNull(), F.translate(text, UPPER, LOWER)).otherwise(text), BREAKS)))
@@ -87,7 +95,7 @@ def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     def starts(m: Column) -> Column:
         """Places in the document where a window of ``m`` lies."""
         whole = F.filter(F.sequence(F.greatest(m["first"], -m["shift"]), m["last"]),
-                         lambda s: F.slice("__words", m["shift"] + s + 1, m["size"]) == F.slice(m["words"], s + 1, m["size"]))
+                         lambda s: F.slice("__words", m["shift"] + s + 1, m["size"]) == F.slice(m["words"], s - m["first"] + 1, m["size"]))
         return F.when(m["last"] + m["shift"] >= 0, F.transform(whole, lambda s: m["shift"] + s)).otherwise(F.array().cast("array<int>"))
 
     found = joined.withColumn("__found", F.filter(
@@ -98,7 +106,7 @@ def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     return found.select(*columns, F.struct(
         F.size("__words").cast("long").alias("n_words"),
         F.when(F.col("__found").isNull(), 0).otherwise(F.size(hits)).cast("long").alias("n_hit"),
-        F.coalesce(names, F.array().cast("array<string>")).alias("item_ids")).alias("contamination"))
+        F.coalesce(names, F.array().cast("array<string>")).alias("item_ids")).alias(column))
 
 
 def is_contaminated(n_words: Column, n_hit: Column) -> Column:
@@ -112,8 +120,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
     The marks are written before they are used: Spark would move a filter on
     them below the matching and repeat that for every word.
     """
-    c = F.col("contamination")
-    return stored(mark_contamination(docs, items, window), "contamination").where(~is_contaminated(c["n_words"], c["n_hit"])).drop("contamination")
+    c = F.col("__contamination")
+    return stored(mark_contamination(docs, items, window, "__contamination"), "contamination").where(~is_contaminated(c["n_words"], c["n_hit"])).drop("__contamination")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

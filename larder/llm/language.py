@@ -13,11 +13,11 @@ Without any labelled row every text is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ MIN_MARGIN = 0.01
 # Turns relative sizes into a score: a runner-up 5 % larger than the best gets about a twelfth of its weight.
 SHARPNESS = 50.0
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 # ASCII that is no letter says nothing of the language.
 _PLAIN = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 

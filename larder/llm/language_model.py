@@ -185,28 +185,30 @@ def _histories(leaves: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Histories:
-    """Stored texts as leaf numbers (``row, leaves``), and the vocabulary that numbers them."""
+    """Stored texts as leaf numbers (``leaves``, laid out by ``update``), and the vocabulary that numbers them."""
     rows: DataFrame
     vocabulary: Vocabulary
+    rounds: int
 
 
-def count_histories(docs: DataFrame, vocabulary: Vocabulary) -> Histories:
-    """What follows what in all texts, word by word."""
+def count_histories(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Histories:
+    """What follows what in all texts, word by word, dealt to the ``rounds`` updates that learn from it."""
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, row = vocabulary.coded(), TaskContext.get().partitionId()
         for batch in slices(batches):
             found, ends, _ = _sequence(batch, codes)
             leaves = [x.tobytes() for x in np.split(found.astype(np.int32), ends[:-1])] if len(ends) else []
-            yield pa.RecordBatch.from_pydict({"row": pa.array(np.arange(row, row + len(leaves))), "leaves": pa.array(leaves, pa.binary())})
+            yield pa.RecordBatch.from_pydict({"update": pa.array(np.arange(row, row + len(leaves)) % rounds, pa.int32()), "leaves": pa.array(leaves, pa.binary())})
             row += len(leaves)
 
-    return Histories(stored(docs.select(F.col("text").cast("binary")).mapInArrow(code, "row long, leaves binary"), "histories"), vocabulary)
+    return Histories(stored(docs.select(F.col("text").cast("binary")).mapInArrow(code, "update int, leaves binary"), "histories", "update"), vocabulary, rounds)
 
 
-def train_classes(histories: Histories, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights of the decisions, by ``rounds`` gradient updates that each use another share of the texts.
+def train_classes(histories: Histories) -> np.ndarray:
+    """Weights of the decisions, by gradient updates that each use another share of the texts.
 
-    The tasks' slopes are added up in blocks by Spark, so the driver gets one
+    An update's texts lie in files of their own, so only the tasks that read
+    them send slopes.  The tasks' slopes are added up in blocks by Spark, so the driver gets one
     table for each update, however many tasks there are.  Slopes travel as the
     upper half of their 32 bits, which keeps their range and 8 binary digits.
     """
@@ -219,7 +221,7 @@ def train_classes(histories: Histories, rounds: int = ROUNDS) -> np.ndarray:
         slope = sum((np.frombuffer(x, np.uint16).astype(np.uint32) << 16).view(np.float32) for x in table["slope"].to_pylist())
         return pa.table({"block": table["block"][:1], "slope": pa.array([slope.tobytes()], pa.binary())})
 
-    for n in range(rounds if tokens else 0):
+    for n in range(histories.rounds if tokens else 0):
         sent = context.broadcast(weights)
 
         def gradient(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -235,7 +237,7 @@ def train_classes(histories: Histories, rounds: int = ROUNDS) -> np.ndarray:
                 if part.any():
                     yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "slope": pa.array([part.tobytes()], pa.binary())})
 
-        share = histories.rows.where(F.col("row") % rounds == n)
+        share = histories.rows.where(F.col("update") == n)
         sums = share.select("leaves").mapInArrow(gradient, "block int, slope binary").groupBy("block").applyInArrow(total, "block int, slope binary").toArrow()
         sent.destroy()
         slope = np.zeros((size // BLOCK, BLOCK), np.float32)

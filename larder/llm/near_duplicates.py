@@ -199,7 +199,8 @@ def link_texts(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES
     members = stored(leaves.join(groups, ["tree", "key"]).select("tree", "key", "blocks", "node"), "candidates")
 
     wanted = members.select("node").distinct()
-    bodies = worded.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    # Broadcast while candidates are few, this join would cost much more once they aren't; it always shuffles.
+    bodies = worded.join(wanted.hint("shuffle_hash"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     own = F.pmod(F.xxhash64("node", F.lit(7)), F.col("blocks")).cast("int")
     placed = (members.withColumn("own", own).withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("tree", "key", "node", F.least("own", "partner").alias("first"), F.greatest("own", "partner").alias("second"),

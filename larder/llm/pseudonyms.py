@@ -9,7 +9,7 @@ never meet.  E-mail addresses and credentials have no such numbering; a keyed
 hash of the value takes their place.
 
 Recognised: payment cards (Luhn), North American and international phone
-numbers, social security numbers, IPv4 addresses, dates between 1900-03-01 and
+numbers of at most 15 digits, social security numbers, IPv4 addresses, dates between 1900-03-01 and
 2100-02-28, e-mail addresses, access keys, and values assigned to a password,
 token, secret or API key.  Digits that fail validation stay as they are.  In
 dates with slashes the first number is the month unless it is over 12.
@@ -19,6 +19,7 @@ Everything is Spark SQL.  Null texts stay null.
 
 from __future__ import annotations
 
+import hashlib
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ from larder.llm.common import read
 ROUNDS = 10
 KEY_SETTING = "spark.larder.pseudonymKey"
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ASSIGNED = r"(?<!\w)(?i:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{8,}"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
 ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])"
@@ -84,7 +85,7 @@ def _classify(match: Column) -> Column:
             .when(match.rlike(_whole(SOCIAL)), F.when(
                 F.substr(digits, F.lit(1), F.lit(3)).between("001", "899") & ~digits.rlike("^666|^...00|0000$"), "social"))
             .when(match.rlike(_whole(PHONE)), F.when(digits.rlike("[2-9]..[2-9].{6}$"), "phone").otherwise("abroad"))
-            .when(match.rlike(_whole(ABROAD)), "abroad")
+            .when(match.rlike(_whole(ABROAD)), F.when(F.length(digits) <= 15, "abroad"))
             .when(_luhn_sum(digits, 0) % 10 == 0, "card"))
     return F.struct(match.alias("match"), kind.alias("kind"), digits.alias("digits"))
 
@@ -175,9 +176,14 @@ def _rendered(x: Column, key: str) -> Column:
         .when(kind == "abroad", _refilled(m, F.concat(F.substr(d, F.lit(1), F.lit(2)), _padded(v, n - 2)))), m)
 
 
-def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with pseudonyms in ``text``, and ``pii``: the kinds replaced, one entry for each place."""
-    columns = docs.columns
+def pseudonymise(docs: DataFrame, key: str, column: str = "pii") -> DataFrame:
+    """``docs`` with pseudonyms in ``text``, and ``column``: the kinds replaced, one entry for each place.
+
+    A column of that name that ``docs`` already has is replaced.
+    """
+    columns = [c for c in docs.columns if c != column]
+    # Query plans show what they compute with; the key itself is not among it.
+    key = hashlib.sha256(b"pseudonyms of texts|" + key.encode()).hexdigest()
     matches = F.regexp_extract_all("text", F.lit(ANY), 0)
     values = F.transform(F.transform(F.transform(matches, _classify), _numbered), lambda x: _permuted(x, key))
     # The pieces between matches and the new values, put together in turn.
@@ -187,7 +193,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         F.split("text", ANY, -1), F.transform("__values", lambda x: _rendered(x, key)), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     kinds = F.array_compact(F.transform("__values", lambda x: x["kind"]))
     return found.select(*[F.when(some, text).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in columns],
-                        F.coalesce(kinds, F.array().cast("array<string>")).alias("pii"))
+                        F.coalesce(kinds, F.array().cast("array<string>")).alias(column))
 
 
 def pseudonym_key(spark: SparkSession) -> str:

@@ -30,6 +30,8 @@ class Rule:
     failed: str
 
 
+MEASUREMENTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+
 # Bits are stored, so rules are only ever added at the end.
 RULES = (
     Rule("too_few_words", "n_words < 50"),
@@ -55,7 +57,7 @@ def mask(names) -> int:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words``."""
+    """``docs`` with the ``MEASUREMENTS``; columns of these names that it already has are replaced."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
     split = docs.withColumns({"__words": split_words(text), "__lines": lines})
@@ -68,7 +70,7 @@ def measure(docs: DataFrame) -> DataFrame:
     repeated = sorted_runs.withColumn("__repeated", F.filter("__runs", lambda x, k: same(x, k - 1) | same(x, k + 1)))
     covered = F.size(F.array_distinct(F.flatten(F.transform("__repeated", lambda x: F.array(*[x["i"] + k for k in range(RUN)])))))
     return repeated.select(
-        *docs.columns, n.cast("long").alias("n_words"), F.length(F.array_join("__words", "")).cast("long").alias("word_chars"),
+        *[c for c in docs.columns if c not in MEASUREMENTS], n.cast("long").alias("n_words"), F.length(F.array_join("__words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"), F.size("__lines").cast("long").alias("n_lines"),
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"), covered.cast("long").alias("n_repeat_words"))
 

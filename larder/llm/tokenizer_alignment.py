@@ -20,14 +20,16 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,39 +40,60 @@ from larder.llm.token_counts import byte_characters
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A space, then everything up to the next space that follows a word.
-WORD = regex.compile(r" \s*+\S++(?:[^\S ]\s*+\S++)*+(?:\s++\Z)?| \s*+")
-CACHED_WORDS = 200_000
+WORD = re.compile(r" \s*+\S++(?:[^\S ]\s*+\S++)*+(?:\s++\Z)?| \s*+")
+CACHED_WORDS = 400_000
 LONG_WORD = 200  # longer ones are rarely met twice
 # Counted pairs that travel to the tasks at once, about 40 bytes each.
 BROADCAST_PAIRS = 5_000_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
-class Aligned:
-    """What one word adds to a text: token numbers, groups, and linked pairs."""
-
-    __slots__ = ("n_a", "n_b", "n_groups", "groups", "pairs")
-
-    def __init__(self, a: list[int], b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]):
-        pairs, groups = [], []
-        i = j = from_a = from_b = 0
-        end_a, end_b = len(bytes_a[a[0]]), len(bytes_b[b[0]])
-        while True:
-            pairs.append(a[i] << 32 | b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[from_a:i + 1])) + "|" + ",".join(map(str, b[from_b:j + 1])))
-                from_a, from_b = i + 1, j + 1
-                if from_a == len(a):
-                    break
-            if step_a:
-                i += 1
-                end_a += len(bytes_a[a[i]])
-            if step_b:
-                j += 1
-                end_b += len(bytes_b[b[j]])
-        self.n_a, self.n_b, self.n_groups = len(a), len(b), len(groups)
-        self.groups, self.pairs = ";".join(groups), tuple(pairs)
+class Aligned(NamedTuple):
+    """What one word adds to a text."""
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    groups: str
+    pairs: list[int]
+
+
+class Tokens:
+    """The bytes of each token, and what is looked up for it most: their number, and its own number as text."""
+
+    def __init__(self, data: list[bytes]):
+        self.data, self.lengths, self.names = data, [len(d) for d in data], [str(i) for i in range(len(data))]
+
+
+def align_tokens(a: list[int], b: list[int], of_a: Tokens, of_b: Tokens) -> Aligned:
+    """Walks both token lists of one word; both cover the same bytes."""
+    length_a, name_a, length_b, name_b = of_a.lengths, of_a.names, of_b.lengths, of_b.names
+    pairs, groups = [], []
+    i = j = 0
+    x, y = a[0], b[0]
+    end_a, end_b, names_a, names_b = length_a[x], length_b[y], name_a[x], name_b[y]
+    while True:
+        pairs.append(x << 32 | y)
+        if end_a < end_b:
+            i += 1
+            x = a[i]
+            end_a += length_a[x]
+            names_a += "," + name_a[x]
+        elif end_b < end_a:
+            j += 1
+            y = b[j]
+            end_b += length_b[y]
+            names_b += "," + name_b[y]
+        else:
+            groups.append(names_a + "|" + names_b)
+            i += 1
+            j += 1
+            if i == len(a):
+                return Aligned(len(a), len(b), len(groups), ";".join(groups), pairs)
+            x, y = a[i], b[j]
+            end_a += length_a[x]
+            end_b += length_b[y]
+            names_a, names_b = name_a[x], name_b[y]
 
 
 class Aligner:
@@ -83,11 +106,10 @@ class Aligner:
         self.a.no_padding()
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         byte = {c: b for b, c in enumerate(byte_characters())}
-        self.bytes_a = [b""] * self.a.get_vocab_size()
-        for token, number in self.a.get_vocab().items():
-            self.bytes_a[number] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
+        tokens = sorted(self.a.get_vocab().items(), key=lambda t: t[1])
+        self.tokens_a = Tokens([bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t, _ in tokens])
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.tokens_b = Tokens([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
         self.known: dict[str, Aligned | None] = {}
 
@@ -96,11 +118,11 @@ class Aligner:
 
     def align(self, words: list[str]) -> list[Aligned | None]:
         """One entry per word; None where a tokenizer doesn't give the word back."""
-        found = []
-        for word, a, b in zip(words, self.a.encode_batch(words, add_special_tokens=False), self.b.encode([w[1:] for w in words], num_threads=1)):
-            data, a = word.encode("utf-8", "replace"), a.ids
-            same = b"".join([self.bytes_a[i] for i in a]) == data == b"".join([self.bytes_b[i] for i in b])
-            found.append(Aligned(a, b, self.bytes_a, self.bytes_b) if same else None)
+        found, data_a, data_b = [], self.tokens_a.data, self.tokens_b.data
+        for word, a, b in zip(words, self.a.encode_batch_fast(words, add_special_tokens=False), self.b.encode([w[1:] for w in words], num_threads=1)):
+            a = a.ids
+            same = b"".join([data_a[i] for i in a]) == word.encode("utf-8", "replace") == b"".join([data_b[i] for i in b])
+            found.append(align_tokens(a, b, self.tokens_a, self.tokens_b) if same else None)
         return found
 
     def __call__(self, texts: list[str]) -> list[list[Aligned] | None]:
@@ -118,6 +140,7 @@ class Aligner:
 @lru_cache(maxsize=1)
 def aligner(byte_vocabulary: str, piece_model: bytes) -> Aligner:
     """One for all tasks of a Python worker, so that they share the words it knows."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
     return Aligner(byte_vocabulary, piece_model)
 
 

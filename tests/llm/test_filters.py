@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from larder.llm import contamination, language, near_duplicates, pseudonyms, quality_rules
 
 # Columns whose names the operators might use themselves.
-EXTRA = ["word", "words", "at", "n", "node", "key", "links", "item_id", "kind", "row", "h"]
+EXTRA = ["word", "words", "at", "n", "node", "key", "links", "item_id", "kind", "row", "h", "pii", "contamination", "n_words", "failures"]
 
 
 def made_up(seed: int, n: int, vocabulary: int = 400) -> str:
@@ -44,7 +44,7 @@ def test_odd_rows_keep_their_columns(spark, odd):
         assert near_duplicates.near_duplicate_classes(docs).count() == docs.count()
         assert contamination.mark_contamination(docs, items).count() == docs.count()
         assert quality_rules.ledger(docs).count() == docs.count()
-        assert pseudonyms.pseudonymise(docs, "k").drop("pii").exceptAll(docs).count() == 0
+        assert pseudonyms.pseudonymise(docs, "k", "replaced").drop("replaced").exceptAll(docs).count() == 0
 
 
 def test_languages_are_told_apart_and_close_ones_rejected(spark):
@@ -129,6 +129,27 @@ def test_ablation_counts_rows_dropped_by_one_rule(spark):
     assert found["symbols"] == (2, 1) and found["too_few_words"] == (3, 2) and found["repeated_lines"] == (0, 0)
 
 
+def test_texts_of_one_word_over_and_over(spark):
+    docs = spark.createDataFrame([(1, "ha " * 100_000), (2, "ha " * 12), (3, "ho ha " * 2_000)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Ha " * 1_000), (8, "ha ho " * 500)], "item_id long, text string")
+    found = {r.doc_id: tuple(r.contamination) for r in contamination.mark_contamination(docs, items).collect()}
+    assert found == {1: (100_000, 100_000, ["7"]), 2: (12, 0, []), 3: (4_000, 4_000, ["8"])}
+
+
+def test_addresses_and_numbers_of_any_length(spark):
+    # Made-up addresses and numbers.
+    texts = ["jo@" + "a." * 100_000 + "com end", "+123 4567 4567 4567 4567 4567", "x" * 100_000 + "@a", "token=" + "b" * 200_000]
+    done = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()
+    assert done[0].text.endswith("@pseudonym.invalid end") and done[0].pii == ["email"]
+    assert (done[1].text, done[1].pii) == (texts[1], []) and done[2].text == texts[2] and done[3].pii == ["credential"]
+
+
+def test_numbers_are_no_letters(spark):
+    texts = ["½ ² Ⅷ 12", "é"]
+    found = language.identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), {"a": b"the and of " * 20}).orderBy("doc_id")
+    assert [r.lang_pred for r in found.collect()] == ["und", "a"]
+
+
 def luhn(digits: str) -> bool:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 

@@ -105,7 +105,7 @@ def test_language_model_learns_order_and_counts_exactly(spark, odd):
     total, distinct = sum(expected.values()), len(expected)
     for head in (100, 1_000_000):  # most words joined, or none
         vocabulary = language_model.frequent_words(counts, head)
-        weights = language_model.train_classes(language_model.count_histories(training, vocabulary), rounds=10)
+        weights = language_model.train_classes(language_model.count_histories(training, vocabulary, rounds=10))
         fresh = sentences(50, 2) + [None, "Word1 unseen-word"]
         found = language_model.score_texts(spark.createDataFrame(list(enumerate(fresh)), "doc_id long, text string"), counts, vocabulary, weights).orderBy("doc_id").collect()
         for r, text in zip(found, fresh):
