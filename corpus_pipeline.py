@@ -33,7 +33,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pseudonyms for personal data; ``n_chars`` follows the new text."""
-    done = pseudonyms.pseudonymise(docs, pseudonyms.pseudonym_key(spark)).drop("pii")
+    done = pseudonyms.pseudonymise(docs, pseudonyms.pseudonym_key(spark), "__pii").drop("__pii")
     return done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else done
 
 
