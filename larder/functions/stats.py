@@ -43,6 +43,12 @@ def safe_div(num, den) -> Column:
     return F.try_divide(_c(num), _c(den))
 
 
+def finite(x) -> Column:
+    """The value as double; NaN and infinities count as missing."""
+    v = _c(x).cast("double")
+    return F.when(F.abs(v) < float("inf"), v)
+
+
 def clamp(x, lo: float, hi: float) -> Column:
     return F.least(F.greatest(_c(x), F.lit(lo)), F.lit(hi))
 
@@ -63,5 +69,7 @@ def count_if(cond: Column) -> Column:
 
 def pearson(x, y) -> Column:
     """Pearson correlation; null (not NaN) when a side has zero variance or n < 2."""
-    r = F.corr(_c(x).cast("double"), _c(y).cast("double"))
+    x, y = _c(x).cast("double"), _c(y).cast("double")
+    # ``corr`` divides by the deviations, which ANSI mode refuses when one is 0.
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(F.when(y.isNotNull(), x)) * F.stddev_pop(F.when(x.isNotNull(), y)))
     return F.when(~F.isnan(r), r)

@@ -1,5 +1,7 @@
 """Cleaning of the raw tables: repeats, nulls, outliers, ranges and signs.
 
+NaN and infinities in measures are treated as nulls throughout.
+
 Medians are exact (linear interpolation) and computed with the distributed
 ``exact_quantiles``; the few fitted numbers (one median, mean or deviation
 per column) are the only values brought to the driver.
@@ -11,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.quantiles import exact_quantiles
+from larder.functions.stats import finite
 from larder.operators.common import deduplicated
 
 
 def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     """(column, value) rows for the given numeric columns."""
     return df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+        F.struct(F.lit(c).alias("column"), finite(c).alias("value"))
         for c in cols])))
 
 
@@ -30,7 +33,7 @@ def column_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
 
 def fill_with(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
     """Replace nulls of each column by its fitted value, as double."""
-    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(v).cast("double"))
+    return df.withColumns({c: F.coalesce(finite(c), F.lit(v).cast("double"))
                            for c, v in values.items()})
 
 
@@ -60,7 +63,12 @@ def clean_locations(locations: DataFrame) -> DataFrame:
         F.abs("capacity").alias("capacity"))
 
 
-def _clean_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
+SUPPLIER_MEASURES = ["lead_time_days", "minimum_order_quantity", "payment_terms_days"]
+VEHICLE_MEASURES = ["capacity", "fuel_efficiency", "maintenance_cost_per_km"]
+
+
+def clean_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Repeats dropped, median fill and absolute values in ``cols``; other columns unchanged."""
     base = deduplicated(df)
     filled = fill_with(base, column_medians(base, cols))
     return filled.withColumns({c: F.abs(F.col(c)) for c in cols})
@@ -68,14 +76,12 @@ def _clean_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def clean_suppliers_vehicles(suppliers: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Suppliers and vehicles with median fill and absolute values, stacked."""
-    s_cols = ["lead_time_days", "minimum_order_quantity", "payment_terms_days"]
-    v_cols = ["capacity", "fuel_efficiency", "maintenance_cost_per_km"]
-    s = _clean_numeric(suppliers, s_cols).select(
+    s = clean_numeric(suppliers, SUPPLIER_MEASURES).select(
         F.lit("supplier").alias("entity"), F.col("supplier_id").alias("id"),
-        *[F.col(c).alias(n) for c, n in zip(s_cols, "abc")])
-    v = _clean_numeric(vehicles, v_cols).select(
+        *[F.col(c).alias(n) for c, n in zip(SUPPLIER_MEASURES, "abc")])
+    v = clean_numeric(vehicles, VEHICLE_MEASURES).select(
         F.lit("vehicle").alias("entity"), F.col("vehicle_id").alias("id"),
-        *[F.col(c).alias(n) for c, n in zip(v_cols, "abc")])
+        *[F.col(c).alias(n) for c, n in zip(VEHICLE_MEASURES, "abc")])
     return s.unionByName(v)
 
 
@@ -100,7 +106,7 @@ def clean_promotions(promotions: DataFrame) -> DataFrame:
         "event_id", "type", "start_date",
         F.when(F.col("end_date") < F.col("start_date"), F.date_add("start_date", 1))
         .otherwise(F.col("end_date")).alias("end_date"),
-        "location_id", F.coalesce("impact_factor", F.lit(1.0)).alias("impact_factor"))
+        "location_id", F.coalesce(finite("impact_factor"), F.lit(1.0)).alias("impact_factor"))
 
 
 FACT_MEASURES = {"transactions": ["quantity", "price"],
@@ -111,7 +117,7 @@ FACT_MEASURES = {"transactions": ["quantity", "price"],
 def clean_fact(df: DataFrame, measures: list[str]) -> DataFrame:
     """Repeats dropped, null measures set to 0, measures made non-negative."""
     return deduplicated(df).withColumns(
-        {c: F.abs(F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType))) for c in measures})
+        {c: F.abs(F.coalesce(finite(c).cast(df.schema[c].dataType), F.lit(0).cast(df.schema[c].dataType))) for c in measures})
 
 
 def fact_measure_totals(cleaned: dict[str, DataFrame]) -> DataFrame:

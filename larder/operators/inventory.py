@@ -180,12 +180,13 @@ def stock_alerts(inventory: DataFrame, products: DataFrame, horizon_days: int =
 
 
 def opening_levels(inventory: DataFrame) -> DataFrame:
-    """Per (product, location): the valid level on its earliest valid date."""
-    valid = inventory.where(F.col("inventory_level").isNotNull() & (F.col("inventory_level") >= 0))
-    return (valid.groupBy("product_id", "location_id")
+    """Per (product, location): the level on its earliest date, if it is neither null nor negative."""
+    levels = inventory.select("product_id", "location_id", "date", F.when(F.col("inventory_level") >= 0, F.col("inventory_level")).alias("inventory_level"))
+    return (levels.groupBy("product_id", "location_id")
             .agg(F.max_by(F.struct("date", "inventory_level"),
                           F.struct(-F.datediff("date", F.lit("1970-01-01")), "inventory_level"))
                  .alias("_o"))
+            .where("_o.inventory_level is not null")
             .select("product_id", "location_id", F.col("_o.date").alias("open_date"),
                     F.col("_o.inventory_level").cast("long").alias("opening")))
 
@@ -311,7 +312,7 @@ WITH RECURSIVE lines AS ({SALES_LINES_SQL}),
 sales AS (SELECT product_id, location_id, CAST(ts AS DATE) AS day, SUM(quantity)::BIGINT AS sales
           FROM lines WHERE product_id IS NOT NULL AND location_id IS NOT NULL GROUP BY 1, 2, 3),
 valid AS (SELECT * FROM inventory WHERE inventory_level IS NOT NULL AND inventory_level >= 0),
-op AS (SELECT product_id, location_id, MIN(date) AS open_date FROM valid GROUP BY 1, 2),
+op AS (SELECT product_id, location_id, MIN(date) AS open_date FROM inventory GROUP BY 1, 2),
 opening AS (SELECT o.product_id, o.location_id, o.open_date, MAX(v.inventory_level)::BIGINT AS opening
             FROM op o JOIN valid v ON v.product_id = o.product_id AND v.location_id = o.location_id
             AND v.date = o.open_date GROUP BY 1, 2, 3),

@@ -5,18 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.stats import finite
 from larder.operators.cleaning import column_medians
 from larder.operators.common import daily_demand, deduplicated, product_categories, sales_lines
 
 MEASURES = ("sales", "inventory", "temperature")
 
 
-def finite(column: str) -> F.Column:
-    """The value as double; NaN and infinities count as missing."""
-    x = F.col(column).cast("double")
-    return F.when(F.abs(x) < float("inf"), x)
-
-
 def modelling_rows(transactions: DataFrame, inventory: DataFrame, products: DataFrame, weather: DataFrame) -> DataFrame:
     """Stock rows of days with sales, with quantity sold, mean temperature and category."""
     keys = ["date", "product_id", "location_id"]

@@ -400,8 +400,8 @@ def delivery_window_check(deliveries: DataFrame, locations: DataFrame,
     """Arrival time of each stop along its load's greedy sequence, checked against its window.
 
     The vehicle leaves the depot at hour 0 and drives at 50 km/h without
-    waiting; a stop is on time when the arrival hour lies between the hours
-    of its window start and end.  A load fits the day when its route,
+    waiting; a stop is on time when the arrival hour lies between the times
+    of day of its window start and end.  A load fits the day when its route,
     return leg included, takes at most ``max_hours``.
     """
     seq = sequenced_loads(deliveries, locations, capacity)
@@ -410,8 +410,10 @@ def delivery_window_check(deliveries: DataFrame, locations: DataFrame,
          .rowsBetween(Window.unboundedPreceding, 0))
     x = (seq.join(win, "delivery_id")
          .withColumn("arrival_hour", F.sum("leg_km").over(w) / SPEED_KMH))
-    on_time = ((F.col("arrival_hour") >= F.hour("window_start"))
-               & (F.col("arrival_hour") <= F.hour("window_end")))
+    def clock(c: str) -> F.Column:
+        return F.hour(c) + F.minute(c) / 60 + F.second(c) / 3600
+
+    on_time = (F.col("arrival_hour") >= clock("window_start")) & (F.col("arrival_hour") <= clock("window_end"))
     return x.select("delivery_id", "pickup_location_id", "date", "load_no", "seq",
                     "arrival_hour", F.coalesce(on_time, F.lit(False)).alias("on_time"),
                     ((F.col("route_km") / SPEED_KMH) <= max_hours).alias("fits_day"))

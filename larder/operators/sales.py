@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import ntz_lit
 from larder.functions.stats import pct_change
-from larder.functions.text import norm_lower
+from larder.functions.text import norm_lower, title_or_unknown
 from larder.operators.common import (daily_totals, product_categories,
                                      sales_lines)
 
@@ -370,6 +370,48 @@ def promotion_interval_join(transactions: DataFrame, promotions: DataFrame) -> D
                     (F.coalesce("_impact", F.lit(0.0)) * 10.0).alias("effect")))
 
 
+# Units by which the weather moves a location's daily demand.
+WEATHER_EFFECT = {"rainy": -20.0, "sunny": 20.0}
+
+
+def demand_effects(transactions: DataFrame, promotions: DataFrame, weather: DataFrame) -> DataFrame:
+    """Daily sales per location split into weather effect, event effect and underlying demand.
+
+    Of several readings for a day the last to arrive counts.  Days without a
+    reading or with another condition have no weather effect.
+    """
+    condition = norm_lower("condition")
+    reading = (weather.groupBy(F.col("date").alias("day"), "location_id")
+               .agg(F.max_by(condition, F.struct("created_at", "temperature", condition)).alias("condition")))
+    effect = F.lit(0.0)
+    for name, units in WEATHER_EFFECT.items():
+        effect = F.when(F.col("condition") == name, units).otherwise(effect)
+    return (promotion_interval_join(transactions, promotions).join(reading, ["day", "location_id"], "left")
+            .select("day", "location_id", "quantity", effect.alias("weather_effect"), F.col("effect").alias("event_effect"))
+            .withColumn("underlying", F.round(F.col("quantity") - F.col("weather_effect") - F.col("event_effect"), 6)))
+
+
+def waste_report(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Waste and sales per month and category (null: all together), and how the waste rate changed since the month before."""
+    kind, keys = norm_lower("transaction_type"), ["month", "product_id"]
+    waste, sale = F.col("kind") == "waste", F.col("kind") == "sale"
+    lines = (transactions.where(kind.isin("waste", "sale") & F.col("quantity").isNotNull()).dropDuplicates(["transaction_id"])
+             .select(F.trunc("ts", "month").alias("month"), "product_id", kind.alias("kind"), F.col("quantity").cast("long").alias("quantity"), "price"))
+    # Per product first: the categories are joined to one row a month, however often a product sells.
+    units = lines.groupBy(*keys).agg(F.sum(F.when(waste, F.col("quantity")).otherwise(0)).alias("waste_units"), F.sum(F.when(sale, F.col("quantity")).otherwise(0)).alias("sold_units"),
+                                     F.sum(F.when(waste, F.coalesce(F.col("quantity") * F.col("price"), F.lit(0.0))).otherwise(0.0)).alias("waste_value"))
+    category = title_or_unknown("category")
+    categories = products.where("product_id is not null").groupBy("product_id").agg(F.max_by(category, F.struct("updated_at", "unit_price", "category")).alias("category"))
+    sums = [F.sum(c).alias(c) for c in ("waste_units", "sold_units", "waste_value")]
+    report = (units.join(categories, "product_id", "left").withColumn("category", F.coalesce("category", F.lit("Unknown")))
+              .groupingSets([["month", "category"], ["month"]], "month", "category").agg(*sums))
+    total = F.col("waste_units") + F.col("sold_units")
+    rated = report.withColumn("waste_rate", F.when(total > 0, F.col("waste_units") / total))
+    before = Window.partitionBy("category").orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    return rated.withColumn("change", F.when(follows, F.col("waste_rate") - F.lag("waste_rate").over(before)))
+
+
 def daily_location_sales(transactions: DataFrame) -> DataFrame:
     """Summed sales quantity per (day, location_id), non-null locations."""
     return (sales_lines(transactions).where(F.col("location_id").isNotNull())

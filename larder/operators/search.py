@@ -23,6 +23,7 @@ def holds_text(query: str, *columns: str) -> Column:
 
 
 def _ordered(column: str, order: str) -> Column:
+    column = {"date": "route_date"}.get(column, column)
     if order not in ("asc", "desc"):
         raise ValueError(f"order must be asc or desc, not {order!r}")
     return F.col(column).desc_nulls_last() if order == "desc" else F.col(column).asc_nulls_last()

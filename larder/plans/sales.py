@@ -93,3 +93,13 @@ def recent_transactions(spark: SparkSession, path: str, n: int = 30) -> DataFram
 def formatted_daily_report(spark: SparkSession, path: str, currency: str = "USD") -> DataFrame:
     t = Tables(spark, path)
     return kpis.formatted_daily_report(t.transactions, t.deliveries, currency)
+
+
+def demand_effects(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return sales.demand_effects(t.transactions, t.promotions, t.weather)
+
+
+def waste_report(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return sales.waste_report(t.transactions, t.products)

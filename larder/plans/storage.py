@@ -220,36 +220,45 @@ def micro_batch_run(spark: SparkSession, path: str, batch_days: int = 30,
 def batch_analytics_run(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """End-to-end batch: load, clean, engineer, validate, analyse and export reports.
 
+    Features, analyses and reports read the cleaned tables.
+
     Returns one row per written output with its stage and row count.
     """
     out_dir = out_dir or run_dir(spark, "batch_analytics_run")
     load_raw_tables(spark, path, join_path(out_dir, "raw"))
-    kept = {n: spark.read.schema(SCHEMAS[n]).parquet(join_path(out_dir, "raw", n, "status=kept"))
+    kept = {n: storage.read_loaded(spark, join_path(out_dir, "raw"), n).where("load_status = 'kept'").drop("load_status")
             for n in TABLE_NAMES}
-    cleaned = {
-        "transactions": cleaning.clean_fact(kept["transactions"], cleaning.FACT_MEASURES["transactions"]),
-        "inventory": cleaning.clean_fact(kept["inventory"], cleaning.FACT_MEASURES["inventory"]),
-        "deliveries": cleaning.clean_fact(kept["deliveries"], cleaning.FACT_MEASURES["deliveries"]),
+    clean = {
+        "products": cleaning.clean_products(kept["products"]),
+        "suppliers": cleaning.clean_numeric(kept["suppliers"], cleaning.SUPPLIER_MEASURES),
+        "vehicles": cleaning.clean_numeric(kept["vehicles"], cleaning.VEHICLE_MEASURES),
+        "locations": cleaning.clean_locations(kept["locations"]),
+        "weather": cleaning.clean_weather(kept["weather"]),
         "promotions": cleaning.clean_promotions(kept["promotions"]),
+        **{n: cleaning.clean_fact(kept[n], measures) for n, measures in cleaning.FACT_MEASURES.items()},
     }
+    rows = []
+
+    def written(stage: str, name: str, df: DataFrame) -> DataFrame:
+        target = join_path(out_dir, stage, name)
+        df.write.mode("errorifexists").parquet(target)
+        back = spark.read.schema(df.schema).parquet(target)
+        rows.append((stage, name, back.count(), target))
+        return back
+
+    ready = {name: written("clean", name, df) for name, df in clean.items()}
     outputs = {
-        ("clean", "transactions"): cleaned["transactions"],
-        ("clean", "inventory"): cleaned["inventory"],
-        ("clean", "deliveries"): cleaned["deliveries"],
-        ("engineer", "inventory_features"): features.inventory_feature_table(kept["inventory"]),
-        ("engineer", "delivery_features"): deliveries.delivery_feature_table(
-            kept["deliveries"], kept["vehicles"], kept["locations"]),
+        ("engineer", "inventory_features"): features.inventory_feature_table(ready["inventory"]),
+        ("engineer", "delivery_features"): deliveries.delivery_feature_table(ready["deliveries"], ready["vehicles"], ready["locations"]),
+        # Findings are about the tables as they came in.
         ("validate", "findings"): quality.validate_tables(kept),
         ("validate", "referential_integrity"): quality.referential_integrity(kept),
-        ("analyse", "daily_sales"): sales.daily_sales_moving_averages(kept["transactions"]),
-        ("analyse", "product_performance"): sales.product_performance(kept["transactions"]),
-        ("analyse", "inventory_summary"): inventory.inventory_summary(kept["inventory"]),
-        ("analyse", "delivery_summary"): deliveries.delivery_summary(kept["deliveries"]),
-        ("export", "sales_report"): sales.sales_report_grouping_sets(kept["transactions"]),
+        ("analyse", "daily_sales"): sales.daily_sales_moving_averages(ready["transactions"]),
+        ("analyse", "product_performance"): sales.product_performance(ready["transactions"]),
+        ("analyse", "inventory_summary"): inventory.inventory_summary(ready["inventory"]),
+        ("analyse", "delivery_summary"): deliveries.delivery_summary(ready["deliveries"]),
+        ("export", "sales_report"): sales.sales_report_grouping_sets(ready["transactions"]),
     }
-    rows = []
     for (stage, name), df in outputs.items():
-        target = join_path(out_dir, stage, name)
-        df.write.mode("errorifexists").parquet(target)
-        rows.append((stage, name, spark.read.parquet(target).count(), target))
+        written(stage, name, df)
     return spark.createDataFrame(rows, "stage string, output string, rows bigint, location string")

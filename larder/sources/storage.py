@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from larder.functions.times import ntz_lit
 from larder.sources.tables import JSON_COLUMNS, SCHEMAS, read_table
@@ -37,26 +37,32 @@ def load_with_quarantine(spark: SparkSession, path: str, table: str, out_dir: st
     """Read a raw table with its schema and write it once, split into kept and quarantined rows.
 
     One pass: rows are tagged with a status and a reason, and the write is
-    partitioned by status, so ``status=kept`` is the typed table and
-    ``status=quarantined`` holds the rejects with their table and reason.
+    partitioned by load_status, so ``load_status=kept`` is the typed table and
+    ``load_status=quarantined`` holds the rejects with their table and reason.
     """
     df = read_table(spark, path, table)
     reason = json_problem(table)
     (df.withColumn("reason", reason)
      .withColumn("table_name", F.lit(table))
-     .withColumn("status", F.when(F.col("reason").isNull(), "kept").otherwise("quarantined"))
-     .write.mode("overwrite").partitionBy("status").parquet(join_path(out_dir, table)))
+     .withColumn("load_status", F.when(F.col("reason").isNull(), "kept").otherwise("quarantined"))
+     .write.mode("overwrite").partitionBy("load_status").parquet(join_path(out_dir, table)))
+
+
+def read_loaded(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """A loaded table's rows with their ``load_status``; an empty table has none."""
+    schema = StructType([*SCHEMAS[table].fields, StructField("load_status", StringType())])
+    return spark.read.schema(schema).parquet(join_path(out_dir, table))
 
 
 def load_counts(spark: SparkSession, out_dir: str, tables) -> DataFrame:
     """rows_read, rows_kept and rows_quarantined per table, from the written folders."""
     parts = []
     for t in tables:
-        written = spark.read.parquet(join_path(out_dir, t))
+        written = read_loaded(spark, out_dir, t)
         parts.append(written.agg(
             F.count("*").alias("rows_read"),
-            F.count_if(F.col("status") == "kept").alias("rows_kept"),
-            F.count_if(F.col("status") == "quarantined").alias("rows_quarantined"))
+            F.count_if(F.col("load_status") == "kept").alias("rows_kept"),
+            F.count_if(F.col("load_status") == "quarantined").alias("rows_quarantined"))
             .select(F.lit(t).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:

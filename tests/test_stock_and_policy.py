@@ -60,7 +60,7 @@ def test_ledger_equals_fold_on_random_series(spark):
         seen.add(i)
         by_key.setdefault((p, loc), {}).setdefault(d, 0)
         by_key[(p, loc)][d] += q
-    opening = {(1, 1): (0, 10), (2, 1): (1, 40), (3, 3): (2, 5)}
+    opening = {(1, 1): (0, 10)}  # the others' first levels are negative and missing
     expected = []
     for key, (od, ol) in opening.items():
         days = sorted(d for d in by_key.get(key, {}) if d > od)
