@@ -2,10 +2,12 @@
 
 Texts are linked when the sets of their five-word shingles overlap by 0.8 or
 more.  Candidates come from a MinHash LSH forest: every text has one signature
-per tree, a sequence of MinHash values; texts that share a prefix of it in any
-tree are compared exactly.  The prefix starts at full depth and is shortened
-level by level until a pair at the threshold is met in some tree with the
-target recall.
+per tree, a sequence of MinHash values, and texts that share a prefix of it in
+any tree are compared exactly.  Long prefixes come first.  A text whose links
+then reach the target recall, also counting one that it may have missed at the
+threshold, looks no further; the others are matched again by a shorter prefix,
+down to one that meets the recall by itself.  So crowded groups of similar
+texts meet under long prefixes only, and texts with few links under all.
 
 Exact copies are folded into one node first.  Each text then travels once for
 every group of candidates with different members, not once per pair; links are
@@ -33,7 +35,7 @@ from larder.llm.common import read, slices, stored
 SHINGLE = 5
 THRESHOLD = 0.8
 TREES = 16
-DEEPEST = 8
+DEEPEST, SHORTENING = 8, 3  # values in the first prefix, and how many fewer the next one has
 RECALL = 0.998
 # Shingles of one block; a task holds two blocks.
 BLOCK_SHINGLES = 500_000
@@ -41,12 +43,17 @@ BLOCK_SHINGLES = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def prefix_depth(threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL) -> int:
-    """The longest signature prefix by which the forest still meets ``recall`` at ``threshold``."""
-    depth = DEEPEST
-    while depth > 1 and 1 - (1 - threshold ** depth) ** trees < recall:
-        depth -= 1
-    return depth
+def meeting_chance(similarity, length: int, trees: int = TREES):
+    """How likely two texts share a prefix of ``length`` values in one of the trees."""
+    return 1 - (1 - similarity ** length) ** trees
+
+
+def prefix_lengths(threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL) -> list[int]:
+    """The prefixes to match by, longest first; the last one meets ``recall`` at ``threshold`` by itself."""
+    last = DEEPEST
+    while last > 1 and meeting_chance(threshold, last, trees) < recall:
+        last -= 1
+    return [*range(DEEPEST, last, -SHORTENING), last]
 
 
 def shingles(text: bytes, n: int = SHINGLE) -> np.ndarray:
@@ -68,29 +75,28 @@ def _seeds(n: int) -> tuple[np.ndarray, np.ndarray]:
     return r.integers(0, 2 ** 64, n, np.uint64), r.integers(0, 2 ** 64, n, np.uint64) | np.uint64(1)
 
 
-def tree_keys(found: np.ndarray, depth: int, trees: int = TREES) -> np.ndarray:
-    """One key per tree: the hashed prefix of ``depth`` MinHash values."""
-    flips, factors = _seeds(trees * depth)
-    least = np.full(trees * depth, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(found), 4096):
-        part = found[at:at + 4096]
-        for i in range(trees * depth):
-            least[i] = min(least[i], ((part ^ flips[i]) * factors[i]).min())
-    key = np.arange(1, trees + 1, dtype=np.uint64) * _MIX
-    for column in least.reshape(trees, depth).T:
+def prefix_keys(found: np.ndarray, lengths: list[int], trees: int = TREES) -> np.ndarray:
+    """The hashed prefix of each tree's signature, for all trees by the first length, then the next."""
+    flips, factors = _seeds(trees * lengths[0])
+    least = np.full(trees * lengths[0], np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(found), 256):
+        np.minimum(least, ((found[at:at + 256, None] ^ flips) * factors).min(axis=0), out=least)
+    key, keys = np.arange(1, trees + 1, dtype=np.uint64) * _MIX, {}
+    for length, column in enumerate(least.reshape(trees, -1).T, 1):
         key = (key ^ column) * _MIX
         key ^= key >> np.uint64(31)
-    return key.view(np.int64)
+        keys[length] = key
+    return np.concatenate([keys[n] for n in lengths]).view(np.int64)
 
 
-def _sketch(depth: int):
+def _sketch(lengths: list[int], trees: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sizes, keys = [], []
             for text in batch.column("text").to_pylist():
                 found = shingles(text)
                 sizes.append(len(found))
-                keys.append(tree_keys(found, depth) if len(found) else np.empty(0, np.int64))
+                keys.append(prefix_keys(found, lengths, trees) if len(found) else np.empty(0, np.int64))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = pa.array(np.concatenate(keys))
             yield pa.RecordBatch.from_arrays(
@@ -99,16 +105,18 @@ def _sketch(depth: int):
     return sketch
 
 
-def _count_links(threshold: float, trees: int):
-    """Links within a block, or between two, as counts per text and one edge per text."""
+def _count_links(threshold: float, trees: int, level: int, length: int):
+    """Links within a block, or between two, as counts per text and one edge per text.
+
+    ``expected`` is how many such links there should be for each one that prefixes of this length find.
+    """
     def count(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         nodes = table["node"].to_pylist()
         sets = [shingles(t) for t in table["text"].to_pylist()]
-        keys = np.array(table["keys"].to_pylist(), np.int64).reshape(-1, trees)
-        copies = table["copies"].to_numpy()
-        side = table["side"].to_numpy()
-        tree = table["tree"][0].as_py()
+        keys = np.array(table["keys"].to_pylist(), np.int64).reshape(len(sets), -1)
+        copies, side, searching = (table[c].to_numpy() for c in ("copies", "side", "searching"))
+        before = level * trees + table["tree"][0].as_py()
         within = table["first"][0].as_py() == table["second"][0].as_py()
         sizes = np.array([len(s) for s in sets])
         # Posting lists over the shingles of this task, so that a text meets only texts it overlaps with.
@@ -116,14 +124,7 @@ def _count_links(threshold: float, trees: int):
         order = np.argsort(flat, kind="stable")
         flat, owner = flat[order], owner[order]
         root = np.arange(len(sets))
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        links = np.zeros(len(sets), np.int64)
+        links, expected = np.zeros(len(sets), np.int64), np.zeros(len(sets))
         for i, own in enumerate(sets):
             if not within and side[i]:
                 continue
@@ -131,17 +132,24 @@ def _count_links(threshold: float, trees: int):
             n = hi - lo
             hits = owner[np.repeat(lo - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())]
             common = np.bincount(hits, minlength=len(sets))
-            near = common >= threshold * (sizes + sizes[i] - common) - 1e-9
+            union = sizes + sizes[i] - common
+            near = (common >= threshold * union - 1e-9) & (searching | searching[i])
             near &= (np.arange(len(sets)) > i) if within else side == 1
             near = np.flatnonzero(near)
-            if tree:  # an earlier tree that has both texts together has counted them
-                near = near[~(keys[near, :tree] == keys[i, :tree]).any(axis=1)]
+            if before:  # a longer prefix or an earlier tree that has both texts together has counted them
+                near = near[~(keys[near, :before] == keys[i, :before]).any(axis=1)]
+            if not len(near):
+                continue
+            chance = meeting_chance(common[near] / union[near], length, trees)
             links[i] += copies[near].sum()
             links[near] += copies[i]
-            for j in near:
-                root[top(j)] = top(i)
-        return pa.table({"node": pa.array(nodes, pa.binary()), "links": pa.array(links),
-                         "other": pa.array([nodes[top(i)] for i in range(len(nodes))], pa.binary())})
+            expected[i] += (copies[near] / chance).sum()
+            expected[near] += copies[i] / chance
+            met = np.zeros(len(sets), bool)
+            met[root[near]] = met[root[i]] = True
+            root[met[root]] = np.flatnonzero(met)[0]
+        return pa.table({"node": pa.array(nodes, pa.binary()), "links": pa.array(links), "expected": pa.array(expected),
+                         "other": pa.array([nodes[i] for i in root], pa.binary())})
     return count
 
 
@@ -175,6 +183,31 @@ def text_node(text="text"):
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
 
 
+def _matches(worded: DataFrame, sketches: DataFrame, searching: DataFrame, level: int, trees: int, block_shingles: int) -> DataFrame:
+    """Texts that share this level's prefix with another, once for each two blocks that meet."""
+    keys = lambda n: F.slice("keys", n * trees + 1, trees)
+    pairs = F.zip_with(keys(max(level - 1, 0)), keys(level), lambda longer, key: F.struct(longer.alias("longer"), key.alias("key")))
+    leaves = searching.select("node", "size", "searching", F.posexplode(pairs).alias("tree", "at")).select("node", "size", "searching", "tree", "at.*")
+    groups = leaves.groupBy("tree", "key").agg(
+        F.count("*").alias("n"), F.sum("size").alias("total"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"),
+        F.max("searching").alias("wanted"), F.min("longer").alias("low"), F.max("longer").alias("high")).where("n > 1 and wanted")
+    if level:  # texts that all share the longer prefix have met
+        groups = groups.where("low != high")
+    # Groups with the same members in several trees are compared once, in the first.
+    groups = (groups.groupBy("n", "total", "members").agg(F.min(F.struct("tree", "key")).alias("leaf"))
+              .select("leaf.*", F.ceil(F.col("total") / block_shingles).cast("int").alias("blocks")))
+    members = stored(leaves.join(groups, ["tree", "key"]).select("tree", "key", "blocks", "node", "searching"), "candidates")
+
+    wanted = members.select("node").distinct()
+    # Broadcast while candidates are few, this join would cost much more once they aren't; it always shuffles.
+    bodies = worded.join(wanted.hint("shuffle_hash"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    own = F.pmod(F.xxhash64("node", F.lit(7)), F.col("blocks")).cast("int")
+    placed = (members.withColumn("own", own).withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("tree", "key", "node", "searching", F.least("own", "partner").alias("first"), F.greatest("own", "partner").alias("second"),
+                      (F.col("own") > F.col("partner")).cast("int").alias("side")))
+    return placed.join(bodies.join(sketches.select("node", "copies", "keys"), "node"), "node")
+
+
 def link_texts(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL,
                block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Every different text with at least one word: ``node, copies, links, root``.
@@ -182,33 +215,25 @@ def link_texts(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES
     ``links`` counts the rows with another text at ``threshold`` or above, and
     ``root`` is the node that stands for all texts connected by links.
     """
-    depth = prefix_depth(threshold, trees, recall)
+    lengths = prefix_lengths(threshold, trees, recall)
     worded = docs.where(F.col("text").rlike("[^\\x20\\x09-\\x0D]")).select(text_node().alias("node"), F.col("text").cast("binary").alias("text"))
     # One task may keep several copies of a text, which costs some hashing; the counts are added up below.
     sketches = stored(worded.withColumn("copies", F.lit(1).cast("long"))
-                      .mapInArrow(_sketch(depth), "node binary, copies long, size long, keys array<long>")
+                      .mapInArrow(_sketch(lengths, trees), "node binary, copies long, size long, keys array<long>")
                       .groupBy("node").agg(F.sum("copies").alias("copies"), F.first("size").alias("size"), F.first("keys").alias("keys")), "sketches")
-
-    leaves = sketches.select("node", "size", F.posexplode("keys").alias("tree", "key"))
-    groups = (leaves.groupBy("tree", "key").agg(F.count("*").alias("n"), F.sum("size").alias("total"),
-                                                F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
-              .where("n > 1")
-              # Groups with the same members in several trees are compared once, in the first.
-              .groupBy("n", "total", "members").agg(F.min(F.struct("tree", "key")).alias("leaf"))
-              .select("leaf.*", F.ceil(F.col("total") / block_shingles).cast("int").alias("blocks")))
-    members = stored(leaves.join(groups, ["tree", "key"]).select("tree", "key", "blocks", "node"), "candidates")
-
-    wanted = members.select("node").distinct()
-    # Broadcast while candidates are few, this join would cost much more once they aren't; it always shuffles.
-    bodies = worded.join(wanted.hint("shuffle_hash"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    own = F.pmod(F.xxhash64("node", F.lit(7)), F.col("blocks")).cast("int")
-    placed = (members.withColumn("own", own).withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("tree", "key", "node", F.least("own", "partner").alias("first"), F.greatest("own", "partner").alias("second"),
-                      (F.col("own") > F.col("partner")).cast("int").alias("side")))
-    found = (placed.join(bodies.join(sketches.select("node", "copies", "keys"), "node"), "node")
-             .groupBy("tree", "key", "first", "second")
-             .applyInArrow(_count_links(threshold, trees), "node binary, links long, other binary"))
-    found = stored(found, "links")
+    found = None
+    for level, length in enumerate(lengths):
+        if found is None:
+            searching = sketches.withColumn("searching", F.lit(True))
+        else:
+            missed = 1 - meeting_chance(threshold, lengths[level - 1], trees)
+            content = (found.groupBy("node").agg(F.sum("links").alias("links"), F.sum("expected").alias("expected"))
+                       .where(F.col("links") >= recall * (F.col("expected") + missed)).select("node", F.lit(False).alias("searching")))
+            searching = sketches.join(content, "node", "left").withColumn("searching", F.coalesce("searching", F.lit(True)))
+        more = stored(_matches(worded, sketches, searching, level, trees, block_shingles)
+                      .groupBy("tree", "key", "first", "second")
+                      .applyInArrow(_count_links(threshold, trees, level, length), "node binary, links long, expected double, other binary"), "links")
+        found = more if found is None else found.unionByName(more)
 
     roots = connected(found.select("node", "other"))
     return (sketches.select("node", "copies")

@@ -90,6 +90,29 @@ def test_links_equal_brute_force(spark):
     assert kept == set(classes.values())
 
 
+def test_crowds_meet_under_long_prefixes_and_keep_their_links(spark, monkeypatch):
+    r, base = random.Random(9), made_up(1, 400).split()
+    texts = []
+    for i in range(150):  # each one differs from the others in a word or two
+        copy = base[:]
+        copy[r.randrange(len(copy))] = f"own{i}"
+        texts.append(" ".join(copy))
+    texts += [made_up(50, 60), made_up(50, 60) + " one more", made_up(51, 60)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    levels, matches = [], near_duplicates._matches
+
+    def watched(worded, sketches, searching, *rest):
+        levels.append(searching.where("searching").count())
+        return matches(worded, sketches, searching, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_matches", watched)
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert sum(x.n_links for x in found) > 0.99 * sum(links) and all(x.n_links <= n for x, n in zip(found, links))
+    assert [x.class_id for x in found] == [0] * 150 + [150, 150, 152]
+    assert levels[0] == len(set(texts)) and 3 <= levels[1] < 20  # the crowd has its links, the others look on
+
+
 def test_contamination_equals_brute_force(spark):
     items = [(i, made_up(100 + i, n, 40)) for i, n in enumerate((1, 5, 13, 14, 40))] + [(9, "The ΑΣ, é"), (10, None)]
     docs = [(i, made_up(200 + i, 30, 40) + " " + (items[i % 6][1] or "").upper()[: 20 * i] + "-" + made_up(300 + i, 5, 40)) for i in range(40)] + [(99, None)]
