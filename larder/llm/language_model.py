@@ -11,7 +11,7 @@ Every training text counts.  One pass counts words, one stores the texts as
 leaf numbers; gradient updates are Spark jobs over these, each over another
 share of the texts, until all were used.  Most pairs of preceding words and
 next word occur once, so counting them first would hardly shorten the updates.
-The weight table grows with the corpus, up to ``MOST_WEIGHTS``.
+The weight table has a weight for each training token, up to ``MOST_WEIGHTS``.
 
 The most frequent ``HEAD`` words travel with the code.  Rarer ones are leaves
 by hash, about one word each up to ``MOST_GROUPS`` leaves; words that share one
@@ -40,7 +40,7 @@ from larder.llm.common import held_out, read, slices, stored
 END = b""
 HEAD = 200_000  # words whose counts are sent to the tasks; bounded, about 5 MB
 LEAST_GROUPS, MOST_GROUPS = 1 << 10, 1 << 20
-TOKENS_PER_WEIGHT = 32
+TASK_TOKENS = 3_000_000  # tokens that one task learns from before it sends its slopes
 LEAST_WEIGHTS, MOST_WEIGHTS = 1 << 16, 1 << 23
 BLOCK = 1 << 14  # weights whose slopes are added up together
 ROUNDS, STEP, CAUTION = 8, 0.2, 1.0
@@ -207,14 +207,14 @@ def count_histories(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUND
 def train_classes(histories: Histories) -> np.ndarray:
     """Weights of the decisions, by gradient updates that each use another share of the texts.
 
-    An update's texts lie in files of their own, so only the tasks that read
-    them send slopes.  The tasks' slopes are added up in blocks by Spark, so the driver gets one
+    An update's texts lie in files of their own, read by tasks of about
+    ``TASK_TOKENS`` tokens, so that slopes stay in proportion to the texts.  The tasks' slopes are added up in blocks by Spark, so the driver gets one
     table for each update, however many tasks there are.  Slopes travel as the
     upper half of their 32 bits, which keeps their range and 8 binary digits.
     """
     context, tokens = histories.rows.sparkSession.sparkContext, histories.vocabulary.tokens
     tree = context.broadcast(histories.vocabulary.tree())
-    size = power_of_two(tokens / TOKENS_PER_WEIGHT, LEAST_WEIGHTS, MOST_WEIGHTS)
+    size = power_of_two(tokens, LEAST_WEIGHTS, MOST_WEIGHTS)
     weights, speed = np.zeros(size, np.float32), np.full(size, CAUTION, np.float32)
 
     def total(table: pa.Table) -> pa.Table:
@@ -225,27 +225,25 @@ def train_classes(histories: Histories) -> np.ndarray:
         sent = context.broadcast(weights)
 
         def gradient(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            slope = np.zeros(size)
+            slope = np.zeros(size, np.float32)
             for batch in slices(batches):
                 leaves = np.frombuffer(b"".join(batch.column("leaves").to_pylist()), np.int32)
                 for _, right, chance, at in tree.value.decisions(leaves, _histories(leaves), sent.value):
-                    missing = np.where(right, 1 - chance, chance - 1).astype(float)
+                    missing = np.where(right, 1 - chance, chance - 1).astype(np.float32)
                     for feature in at:
                         np.add.at(slope, feature, missing)
-            halves = ((slope.astype(np.float32).view(np.uint32) + np.uint32(1 << 15)) >> 16).astype(np.uint16)
+            halves = ((slope.view(np.uint32) + np.uint32(1 << 15)) >> 16).astype(np.uint16)
             for block, part in enumerate(halves.reshape(-1, BLOCK)):
                 if part.any():
                     yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "slope": pa.array([part.tobytes()], pa.binary())})
 
-        share = histories.rows.where(F.col("update") == n)
-        sums = share.select("leaves").mapInArrow(gradient, "block int, slope binary").groupBy("block").applyInArrow(total, "block int, slope binary").toArrow()
+        share = histories.rows.where(F.col("update") == n).select("leaves").coalesce(math.ceil(tokens / histories.rounds / TASK_TOKENS))
+        sums = share.mapInArrow(gradient, "block int, slope binary").groupBy("block").applyInArrow(total, "block int, slope binary").toArrow()
         sent.destroy()
-        slope = np.zeros((size // BLOCK, BLOCK), np.float32)
         for block, part in zip(sums["block"].to_pylist(), sums["slope"].to_pylist()):
-            slope[block] = np.frombuffer(part, np.float32)
-        slope = slope.ravel()
-        speed += slope ** 2
-        weights = weights + np.float32(STEP) * slope / np.sqrt(speed)
+            slope, own = np.frombuffer(part, np.float32), slice(block * BLOCK, (block + 1) * BLOCK)
+            speed[own] += slope ** 2
+            weights[own] += np.float32(STEP) * slope / np.sqrt(speed[own])
     tree.destroy()
     return weights
 
