@@ -48,6 +48,15 @@ CHUNK = 20_000  # tokens looked at together, so that their arrays stay in the pr
 COUNTER_WORDS = 500_000
 
 
+def halves(slope: np.ndarray) -> np.ndarray:
+    """The upper half of each 32-bit number, rounded."""
+    return ((slope.view(np.uint32) + np.uint32(1 << 15)) >> 16).astype(np.uint16)
+
+
+def whole(half: bytes) -> np.ndarray:
+    return (np.frombuffer(half, np.uint16).astype(np.uint32) << 16).view(np.float32)
+
+
 def power_of_two(n: float, least: int, most: int) -> int:
     """The next power of two from ``n``, within bounds that are powers themselves."""
     return min(most, max(least, 1 << math.ceil(math.log2(max(n, 1)))))
@@ -208,9 +217,10 @@ def train_classes(histories: Histories) -> np.ndarray:
     """Weights of the decisions, by gradient updates that each use another share of the texts.
 
     An update's texts lie in files of their own, read by tasks of about
-    ``TASK_TOKENS`` tokens, so that slopes stay in proportion to the texts.  The tasks' slopes are added up in blocks by Spark, so the driver gets one
-    table for each update, however many tasks there are.  Slopes travel as the
-    upper half of their 32 bits, which keeps their range and 8 binary digits.
+    ``TASK_TOKENS`` tokens, so that slopes stay in proportion to the texts.
+    Spark adds up the tasks' slopes in blocks, so the driver gets one table for
+    each update, however many tasks there are.  Slopes travel as the upper half
+    of their 32 bits, which keeps their range and 8 binary digits.
     """
     context, tokens = histories.rows.sparkSession.sparkContext, histories.vocabulary.tokens
     tree = context.broadcast(histories.vocabulary.tree())
@@ -218,8 +228,8 @@ def train_classes(histories: Histories) -> np.ndarray:
     weights, speed = np.zeros(size, np.float32), np.full(size, CAUTION, np.float32)
 
     def total(table: pa.Table) -> pa.Table:
-        slope = sum((np.frombuffer(x, np.uint16).astype(np.uint32) << 16).view(np.float32) for x in table["slope"].to_pylist())
-        return pa.table({"block": table["block"][:1], "slope": pa.array([slope.tobytes()], pa.binary())})
+        slope = sum(whole(x) for x in table["slope"].to_pylist())
+        return pa.table({"block": table["block"][:1], "slope": pa.array([halves(slope).tobytes()], pa.binary())})
 
     for n in range(histories.rounds if tokens else 0):
         sent = context.broadcast(weights)
@@ -232,18 +242,18 @@ def train_classes(histories: Histories) -> np.ndarray:
                     missing = np.where(right, 1 - chance, chance - 1).astype(np.float32)
                     for feature in at:
                         np.add.at(slope, feature, missing)
-            halves = ((slope.view(np.uint32) + np.uint32(1 << 15)) >> 16).astype(np.uint16)
-            for block, part in enumerate(halves.reshape(-1, BLOCK)):
+            for block, part in enumerate(halves(slope).reshape(-1, BLOCK)):
                 if part.any():
                     yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "slope": pa.array([part.tobytes()], pa.binary())})
 
         share = histories.rows.where(F.col("update") == n).select("leaves").coalesce(math.ceil(tokens / histories.rounds / TASK_TOKENS))
         sums = share.mapInArrow(gradient, "block int, slope binary").groupBy("block").applyInArrow(total, "block int, slope binary").toArrow()
         sent.destroy()
-        for block, part in zip(sums["block"].to_pylist(), sums["slope"].to_pylist()):
-            slope, own = np.frombuffer(part, np.float32), slice(block * BLOCK, (block + 1) * BLOCK)
+        for block, part in zip(sums["block"], sums["slope"]):
+            slope, own = whole(part.as_py()), slice(block.as_py() * BLOCK, (block.as_py() + 1) * BLOCK)
             speed[own] += slope ** 2
             weights[own] += np.float32(STEP) * slope / np.sqrt(speed[own])
+        sums = part = None  # freed before the next table arrives
     tree.destroy()
     return weights
 
