@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from larder.functions.geo import haversine_np
-from larder.operators import correlate, deliveries, inventory, logs, routes, sales, supply
+from larder.operators import correlate, deliveries, features, inventory, logs, routes, sales, supply
 
 from conftest import assert_same_rows
 from tables import table
@@ -108,3 +108,17 @@ def test_correlations(spark):
     stock = table(spark, "inventory", *[{"date": DAY + days(d), "product_id": 1, "location_id": 7, "inventory_level": n} for d, n in [(0, 8), (1, 6), (2, 2), (3, 0)]])
     trips = table(spark, "deliveries", *[{"delivery_id": d, "date": DAY + days(d), "delivery_location_id": 7, "duration": t, "status": s} for d, t, s in [(0, 4.0, "Delayed "), (1, 3.0, "Completed"), (2, 1.0, "Pending"), (3, 0.0, "Completed")]])
     assert tuple(correlate.cross_functional_metrics(sold, stock, trips).first()) == pytest.approx((-1.0, 1.0, 0.25, 0.25, 0.5625))
+
+
+def test_demand_features(spark):
+    demand = [(1, 1, d, 10 * (d + 1), 1.0, "sale") for d in range(8)]  # 2024-03-01 is a Friday
+    weather = table(spark, "weather", *[{"date": DAY, "location_id": i, "temperature": t, "precipitation": p} for i, (t, p) in enumerate([(10.0, 2.0), (999.0, 4.0)])])
+    holiday = table(spark, "promotions", {"event_id": 1, "type": " HOLIDAY", "start_date": DAY + days(2), "end_date": DAY + days(3), "location_id": 1})
+    found = features.demand_features(lines(spark, *demand, (1, 2, 0, 5, 1.0, "sale"), (1, 1, 0, 99, 1.0, "waste")), weather, holiday).orderBy("day").collect()
+    assert [r.demand for r in found] == [15, 20, 30, 40, 50, 60, 70, 80]
+    assert [r.is_weekend for r in found] == [0, 1, 1, 0, 0, 0, 0, 0]
+    assert [r.is_holiday for r in found] == [0, 0, 1, 1, 0, 0, 0, 0]
+    assert (found[0].temperature, found[0].temp_sq, found[0].precipitation, found[1].temperature) == (10.0, 100.0, 3.0, None)
+    assert [r.lag1 for r in found] == [None, 15, 20, 30, 40, 50, 60, 70] and (found[7].lag7, found[7].lag14) == (15, None)
+    assert (found[1].roll7_mean, found[7].roll7_mean, found[7].roll14_mean) == (17.5, 50.0, 45.625)
+    assert found[3].wd_sin == pytest.approx(0) and found[3].wd_cos == pytest.approx(1)  # Monday
