@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from larder.functions.geo import haversine_np
-from larder.operators import correlate, deliveries, features, inventory, logs, routes, sales, supply
+from larder.operators import correlate, deliveries, features, forecast, inventory, logs, routes, sales, supply
 
 from conftest import assert_same_rows
 from tables import table
@@ -122,3 +122,15 @@ def test_demand_features(spark):
     assert [r.lag1 for r in found] == [None, 15, 20, 30, 40, 50, 60, 70] and (found[7].lag7, found[7].lag14) == (15, None)
     assert (found[1].roll7_mean, found[7].roll7_mean, found[7].roll14_mean) == (17.5, 50.0, 45.625)
     assert found[3].wd_sin == pytest.approx(0) and found[3].wd_cos == pytest.approx(1)  # Monday
+
+
+def test_model_metrics(spark):
+    rated = lambda *rows: spark.createDataFrame(rows, "label double, prediction double")
+    values = lambda frame: {r.metric: r.value for r in frame.collect()}
+    good = values(forecast.regression_metrics(rated((1.0, 1.0), (2.0, 2.0), (3.0, 3.0), (4.0, 6.0)), "label"))
+    assert good == pytest.approx({"mae": 0.5, "rmse": 1.0, "r2": 0.2, "confidence": 0.2})
+    poor = values(forecast.regression_metrics(rated((1.0, 3.0), (3.0, 1.0)), "label"))
+    assert poor == pytest.approx({"mae": 2.0, "rmse": 2.0, "r2": -3.0, "confidence": 0.0})
+    classes = values(forecast.classification_metrics(rated((1.0, 1.0), (1.0, 0.0), (0.0, 1.0), (0.0, 0.0), (1.0, 1.0)), "label"))
+    assert classes == pytest.approx({"accuracy": 0.6, "precision": 2 / 3, "recall": 2 / 3, "f1": 2 / 3})
+    assert values(forecast.classification_metrics(rated((0.0, 0.0)), "label")) == {"accuracy": 1.0, "precision": None, "recall": None, "f1": None}
