@@ -4,6 +4,10 @@ Rows come back as they were: white space, quotes, separators and line breaks
 survive, an empty text stays apart from null, and timestamps keep their
 microseconds.  Struct and array columns are written as JSON text.
 
+Files are compressed with gzip, as text takes many times the room of the
+tables it came from; the option ``compression`` names another codec or none.
+A compressed file is read by one task, so large tables are cut into several.
+
 An export replaces the one before it under the same destination.  Every run
 writes a folder of its own there, which appears when it is complete, and
 readers take the newest; earlier ones stay for whoever still reads them.
@@ -22,6 +26,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from larder.session import join_path
 from larder.sources.storage import JSON_OPTIONS
 
+# Options of every format; an export's own come first.
+COMMON = {"compression": "gzip", "maxRecordsPerFile": "1000000"}
 # Options by format, for writing and reading.
 FORMATS: dict[str, dict[str, str]] = {
     "csv": {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
@@ -46,7 +52,7 @@ class Export:
 
     @property
     def settings(self) -> dict[str, str]:
-        return JSON_OPTIONS | FORMATS[self.format.lower()] | dict(self.options)
+        return JSON_OPTIONS | COMMON | FORMATS[self.format.lower()] | dict(self.options)
 
 
 def _flat(df: DataFrame) -> DataFrame:

@@ -37,6 +37,16 @@ def test_all_tables_in_all_formats_equal_their_source(spark, sf001, workdir):
     assert found == {(t, f): m for t, m in source.items() for f in exports.FORMATS}
 
 
+@pytest.mark.parametrize("kind", list(exports.FORMATS))
+def test_exports_are_compressed_unless_told_otherwise(spark, workdir, kind):
+    rows = table(spark, "suppliers", *[{"supplier_id": i, "name": "the same name " * 5} for i in range(2000)])
+    packed, plain = exports.write_exports({"suppliers": rows.coalesce(1)}, [
+        exports.Export("suppliers", kind, join_path(workdir, "packed"), {"maxRecordsPerFile": "1500"}), exports.Export("suppliers", kind, join_path(workdir, "plain"), {"compression": "none"})])
+    sizes = [[r.length for r in spark.read.format("binaryFile").load(e.destination).select("length").collect()] for e in (packed, plain)]
+    assert [len(s) for s in sizes] == [2, 1] and 5 * sum(sizes[0]) < sum(sizes[1])
+    assert all(same_multiset(exports.read_export(spark, e, SCHEMAS["suppliers"]), rows) for e in (packed, plain))
+
+
 def test_a_later_export_replaces_the_first(spark, workdir):
     export = exports.Export("suppliers", "csv", workdir, {"sep": ";"})
     exports.write_exports({"suppliers": hard_suppliers(spark)}, [export])
