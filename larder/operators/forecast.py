@@ -184,10 +184,16 @@ def importance_rows(spark, features: list[str], importances) -> DataFrame:
 
 def forest_pipeline(features: list[str], label: str, trees: int = 100, depth: int = 10,
                     classifier: bool = False, seed: int = 42) -> Pipeline:
+    """A random forest over ``features``.
+
+    Each row's node in every tree is kept between levels, so that a level
+    takes one step down instead of a walk from the root; the trees are the
+    same.  Spark moves what exceeds its memory to disk.
+    """
     asm = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     cls = RandomForestClassifier if classifier else RandomForestRegressor
     rf = cls(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
-             minInstancesPerNode=2, seed=seed)
+             minInstancesPerNode=2, seed=seed, cacheNodeIds=True, checkpointInterval=-1)
     return Pipeline(stages=[asm, rf])
 
 

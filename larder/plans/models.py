@@ -2,7 +2,8 @@
 
 Model jobs save the fitted pipeline under ``out_dir`` (default: a fresh run
 folder below the shared folder) and check that the reloaded model predicts
-exactly what the fitted one did.
+exactly what the fitted one did.  Feature rows are stored first, as training
+and scoring read them many times.
 """
 
 from __future__ import annotations
@@ -69,6 +70,13 @@ def forecast_accuracy(spark: SparkSession, path: str) -> DataFrame:
     return forecast.forecast_accuracy(Tables(spark, path).transactions)
 
 
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder of ``job`` and read back."""
+    target = join_path(run_dir(df.sparkSession, job), "rows")
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def _save_and_check(model: PipelineModel, rows: DataFrame, target: str, label: str) -> None:
     model.write().overwrite().save(target)
     loaded = PipelineModel.load(target)
@@ -122,7 +130,7 @@ def inventory_model(spark: SparkSession, path: str, out_dir: str | None = None)
             .withColumn("eoq", F.when(F.col("holding_cost") > 0, F.sqrt(F.greatest(
                 F.lit(0.0), 2 * 365 * F.col("d") * F.col("order_cost") / F.col("holding_cost")))))
             .na.drop(subset=INVENTORY_MODEL_FEATURES + ["eoq"]))
-    rows = rows.withColumns({c: F.col(c).cast("double") for c in INVENTORY_MODEL_FEATURES})
+    rows = _stored(rows.select(*keys, "date", "eoq", *[F.col(c).cast("double").alias(c) for c in INVENTORY_MODEL_FEATURES]), "inventory_model")
     test = forecast.split_flag("product_id", "location_id", "date")
     model = forecast.forest_pipeline(INVENTORY_MODEL_FEATURES, "eoq", 50, 8).fit(rows.where(~test))
     _save_and_check(model, rows.where(test), join_path(out_dir or run_dir(spark, "inventory_model"),
@@ -144,8 +152,8 @@ def expiry_classifier(spark: SparkSession, path: str, out_dir: str | None = None
     """
     t = Tables(spark, path)
     hist = expiry.lot_history(t.inventory, t.products, t.weather, t.transactions)
-    hist = hist.na.drop(subset=EXPIRY_FEATURES).withColumns(
-        {c: F.col(c).cast("double") for c in EXPIRY_FEATURES})
+    hist = _stored(hist.na.drop(subset=EXPIRY_FEATURES).select(
+        "product_id", "location_id", "date", "will_expire", *[F.col(c).cast("double").alias(c) for c in EXPIRY_FEATURES]), "expiry_classifier")
     test = forecast.split_flag("product_id", "location_id", "date")
     model = forecast.forest_pipeline(EXPIRY_FEATURES, "will_expire", 100, 10,
                                      classifier=True).fit(hist.where(~test))
