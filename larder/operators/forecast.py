@@ -197,17 +197,19 @@ def forest_pipeline(features: list[str], label: str, trees: int = 100, depth: in
     return Pipeline(stages=[asm, rf])
 
 
-def demand_training_rows(transactions: DataFrame, weather: DataFrame,
-                         promotions: DataFrame) -> DataFrame:
-    feats = demand_features(transactions, weather, promotions)
+def demand_training_rows(feats: DataFrame) -> DataFrame:
+    """The rows of ``demand_features`` that have every feature."""
     return feats.na.drop(subset=DEMAND_FEATURE_COLUMNS).withColumn(
         "demand", F.col("demand").cast("double"))
 
 
-def train_demand_model(transactions: DataFrame, weather: DataFrame, promotions: DataFrame,
-                       trees: int = 100, depth: int = 10) -> tuple[PipelineModel, DataFrame]:
-    """Fit the forest on the 80 % part; return the model and test-part metric rows."""
-    rows = demand_training_rows(transactions, weather, promotions)
+def train_demand_model(feats: DataFrame, trees: int = 100, depth: int = 10) -> tuple[PipelineModel, DataFrame]:
+    """Fit the forest on the 80 % part; return the model and test-part metric rows.
+
+    Training reads ``feats``, the rows of ``demand_features``, several times,
+    so they should be stored.
+    """
+    rows = demand_training_rows(feats)
     test = split_flag("product_id", "day")
     train_df, test_df = rows.where(~test), rows.where(test)
     model = forest_pipeline(DEMAND_FEATURE_COLUMNS, "demand", trees, depth).fit(train_df)

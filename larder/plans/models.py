@@ -90,8 +90,9 @@ def _save_and_check(model: PipelineModel, rows: DataFrame, target: str, label: s
 def train_demand_model(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Fit the demand forest, save it, verify the reload, and report test metrics."""
     t = Tables(spark, path)
-    model, metrics = forecast.train_demand_model(t.transactions, t.weather, t.promotions)
-    rows = forecast.demand_training_rows(t.transactions, t.weather, t.promotions)
+    feats = _stored(features.demand_features(t.transactions, t.weather, t.promotions), "train_demand_model")
+    model, metrics = forecast.train_demand_model(feats)
+    rows = forecast.demand_training_rows(feats)
     target = join_path(out_dir or run_dir(spark, "train_demand_model"), "model")
     _save_and_check(model, rows.where(forecast.split_flag("product_id", "day")), target, "demand")
     return metrics
@@ -101,7 +102,8 @@ def forecast_with_intervals(spark: SparkSession, path: str, top: int = 100,
                             horizon: int = 30) -> DataFrame:
     """Forest forecasts for the next days of the top products with per-tree intervals."""
     t = Tables(spark, path)
-    model, _ = forecast.train_demand_model(t.transactions, t.weather, t.promotions)
+    feats = _stored(features.demand_features(t.transactions, t.weather, t.promotions), "forecast_with_intervals")
+    model, _ = forecast.train_demand_model(feats)
     rows = forecast.horizon_features(t.transactions, t.weather, t.promotions, top, horizon)
     return forecast.per_tree_interval(model, rows).select(
         "product_id", "day", "forecast", "lower", "upper")

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import expiry, forecast
+from larder.operators import expiry, features, forecast
 from larder.plans import models
 from larder.session import join_path
 from conftest import data_root
@@ -37,6 +37,7 @@ def test_forecast_intervals_hold_the_forecast(spark):
 
 @pytest.mark.parametrize("job, module, name", [
     (models.expiry_classifier, expiry, "lot_history"),
+    (models.train_demand_model, features, "demand_features"),
 ])
 def test_feature_rows_are_computed_once(spark, workdir, monkeypatch, job, module, name):
     days = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(60)]
