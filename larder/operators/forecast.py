@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import norm_lower
 from larder.operators.common import current_stock, daily_demand, sales_lines
-from larder.operators.features import DEMAND_FEATURE_COLUMNS, demand_features
+from larder.operators.features import DEMAND_FEATURE_COLUMNS
 
 Z_INTERVAL = 1.96
 
@@ -237,9 +237,9 @@ def per_tree_interval(model: PipelineModel, rows: DataFrame, z: float = Z_INTERV
         .withColumn("upper", F.col("forecast") + z * s).drop(*cols, "features")
 
 
-def horizon_features(transactions: DataFrame, weather: DataFrame, promotions: DataFrame,
+def horizon_features(feats: DataFrame, weather: DataFrame, promotions: DataFrame,
                      top: int = 100, horizon: int = 30) -> DataFrame:
-    """Feature rows for the next ``horizon`` days of the top products.
+    """Feature rows for the next ``horizon`` days of the top products of ``feats``, the rows of ``demand_features``.
 
     Calendar, weekend and holiday features are those of the future day;
     lag and rolling features carry the product's latest known values;
@@ -247,10 +247,8 @@ def horizon_features(transactions: DataFrame, weather: DataFrame, promotions: Da
     """
     import math
     from larder.operators.sales import holiday_days
-    feats = demand_features(transactions, weather, promotions)
-    daily = product_daily_demand(transactions)
-    last = daily.select(F.max("day")).scalar()
-    prods = top_products(daily, top)
+    last = feats.select(F.max("day")).scalar()
+    prods = top_products(feats, top)
     latest = (feats.join(prods, "product_id", "left_semi").groupBy("product_id")
               .agg(F.max_by(F.struct(*[c for c in DEMAND_FEATURE_COLUMNS if c.startswith(("lag", "roll"))]),
                             "day").alias("_l")))

@@ -104,7 +104,7 @@ def forecast_with_intervals(spark: SparkSession, path: str, top: int = 100,
     t = Tables(spark, path)
     feats = _stored(features.demand_features(t.transactions, t.weather, t.promotions), "forecast_with_intervals")
     model, _ = forecast.train_demand_model(feats)
-    rows = forecast.horizon_features(t.transactions, t.weather, t.promotions, top, horizon)
+    rows = forecast.horizon_features(feats, t.weather, t.promotions, top, horizon)
     return forecast.per_tree_interval(model, rows).select(
         "product_id", "day", "forecast", "lower", "upper")
 

@@ -38,6 +38,7 @@ def test_forecast_intervals_hold_the_forecast(spark):
 @pytest.mark.parametrize("job, module, name", [
     (models.expiry_classifier, expiry, "lot_history"),
     (models.train_demand_model, features, "demand_features"),
+    (models.forecast_with_intervals, features, "demand_features"),
 ])
 def test_feature_rows_are_computed_once(spark, workdir, monkeypatch, job, module, name):
     days = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(60)]
