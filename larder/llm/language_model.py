@@ -13,7 +13,7 @@ share of the texts, until all were used.  Most pairs of preceding words and
 next word occur once, so counting them first would hardly shorten the updates.
 The weight table has a weight for each training token, up to ``MOST_WEIGHTS``.
 
-The most frequent ``HEAD`` words travel with the code.  Rarer ones are leaves
+The most frequent ``HEAD`` words are broadcast.  Rarer ones are leaves
 by hash, about one word each up to ``MOST_GROUPS`` leaves; words that share one
 are told apart by their counts, which are joined to the texts.
 
@@ -28,10 +28,11 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ TASK_TOKENS = 3_000_000  # tokens that one task learns from before it sends its
 LEAST_WEIGHTS, MOST_WEIGHTS = 1 << 16, 1 << 23
 BLOCK = 1 << 14  # weights whose slopes are added up together
 ROUNDS, STEP, CAUTION = 8, 0.2, 1.0
-CHUNK = 20_000  # tokens looked at together, so that their arrays stay in the processor's cache
+CHUNK = 20_000  # tokens or decisions looked at together, so that their arrays stay in the processor's cache
 COUNTER_WORDS = 500_000
 
 
@@ -72,19 +73,18 @@ class Tree:
         total = np.concatenate([[0], np.cumsum(mass, dtype=float)])
         self.odds = np.zeros(len(mass), np.float32)
         self.next = np.zeros(2 * len(mass), np.int32)
-        low, high, above = np.array([0]), np.array([len(mass)]), None
-        while len(low):
+        parts = [(np.array([0]), np.array([len(mass)]), np.array([0]))]
+        while parts:
+            low, high, above = parts.pop()
             half = (total[low] + total[high]) / 2
             at = np.searchsorted(total, half)
             at = np.clip(at - (half - total[at - 1] < total[at] - half), low + 1, high - 1)
             self.odds[at] = np.log((total[high] - total[at]) / (total[at] - total[low]))
-            if above is None:
-                self.first = int(at[0])
-            else:
-                self.next[above] = at
+            self.next[above] = at
             low, high, above = np.concatenate([low, at]), np.concatenate([at, high]), np.concatenate([2 * at, 2 * at + 1])
-            inner = high - low > 1
-            low, high, above = low[inner], high[inner], above[inner]
+            inner = np.flatnonzero(high - low > 1)
+            parts += [(low[i], high[i], above[i]) for i in (inner[k:k + CHUNK] for k in range(0, len(inner), CHUNK))]
+        self.first = int(self.next[0])
 
     def decisions(self, leaves: np.ndarray, histories: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
         """Level by level: which tokens are still on their way, whether each goes right, the chance of the way it takes, and the weights used."""
@@ -104,15 +104,13 @@ class Tree:
 
 
 @dataclass
-class Vocabulary:
-    """Corpus totals, and the most frequent words with their counts; the end of a text comes first.
+class Words:
+    """The most frequent words with their counts; the end of a text comes first.
 
     The others are grouped by hash; ``rooms`` has each group's tokens, one more
     for each word, and one for all unseen words.
     """
-    tokens: int
-    distinct: int
-    words: list[bytes]
+    words: pa.Array
     counts: np.ndarray
     rooms: np.ndarray
 
@@ -121,12 +119,22 @@ class Vocabulary:
         class Codes(dict):
             def __missing__(self, word: bytes, head=len(self.words), groups=len(self.rooms)) -> int:
                 return head + zlib.crc32(word) % groups
-        return Codes(zip(self.words, range(len(self.words))))
+        return Codes(zip(self.words.to_pylist(), range(len(self.words))))
 
+    @cached_property
     def tree(self) -> Tree:
+        """Built where it is used, once in each Python worker, so that it is never sent."""
         return Tree(np.concatenate([self.counts + 1, self.rooms]))
 
 
+@dataclass
+class Vocabulary:
+    """Corpus totals, and the broadcast words, of which Spark's driver keeps no copy in Python."""
+    tokens: int
+    distinct: int
+    words: Broadcast[Words]
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``word, n`` over all texts, lower-cased for A-Z; the end of a text is the empty word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,15 +167,17 @@ def frequent_words(counts: DataFrame, head: int = HEAD) -> Vocabulary:
         least = n
     top = counts.where((F.col("n") >= (least if least < math.inf else 1 << 62)) & (F.col("word") != F.lit(END))).toArrow()
     # By their last letters, so that words of a kind share decisions.
-    order = sorted(zip(top["n"].to_pylist(), top["word"].to_pylist()), key=lambda x: x[1][::-1])
+    backwards = [w[::-1] for w in top["word"].to_pylist()]
+    order = np.array(sorted(range(len(backwards)), key=backwards.__getitem__), np.int64)
     ends = counts.where(F.col("word") == F.lit(END)).agg(F.sum("n")).first()[0] or 0
     distinct = sum(w for _, w in by_count)
     rooms = np.ones(power_of_two(distinct - len(order), LEAST_GROUPS, MOST_GROUPS))
     rare = (counts.where((F.col("n") < (least if least < math.inf else 1 << 62)) & (F.col("word") != F.lit(END)))
             .groupBy((F.crc32("word") % len(rooms)).alias("group")).agg((F.sum("n") + F.count("*")).alias("room")).toArrow())
     rooms[rare["group"].to_numpy()] += rare["room"].to_numpy()
-    return Vocabulary(sum(n * w for n, w in by_count), distinct, [END, *(w for _, w in order)],
-                      np.array([ends, *(n for n, _ in order)], np.int64), rooms)
+    words = Words(pa.concat_arrays([pa.array([END], pa.binary()), top["word"].take(order).combine_chunks()]),
+                  np.concatenate([[ends], top["n"].to_numpy()[order]]).astype(np.int64), rooms)
+    return Vocabulary(sum(n * w for n, w in by_count), distinct, counts.sparkSession.sparkContext.broadcast(words))
 
 
 def _sequence(batch: pa.RecordBatch, codes: dict) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
@@ -202,8 +212,10 @@ class Histories:
 
 def count_histories(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Histories:
     """What follows what in all texts, word by word, dealt to the ``rounds`` updates that learn from it."""
+    words = vocabulary.words
+
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, row = vocabulary.coded(), TaskContext.get().partitionId()
+        codes, row = words.value.coded(), TaskContext.get().partitionId()
         for batch in slices(batches):
             found, ends, _ = _sequence(batch, codes)
             leaves = [x.tobytes() for x in np.split(found.astype(np.int32), ends[:-1])] if len(ends) else []
@@ -223,7 +235,7 @@ def train_classes(histories: Histories) -> np.ndarray:
     of their 32 bits, which keeps their range and 8 binary digits.
     """
     context, tokens = histories.rows.sparkSession.sparkContext, histories.vocabulary.tokens
-    tree = context.broadcast(histories.vocabulary.tree())
+    words = histories.vocabulary.words
     size = power_of_two(tokens, LEAST_WEIGHTS, MOST_WEIGHTS)
     weights, speed = np.zeros(size, np.float32), np.full(size, CAUTION, np.float32)
 
@@ -238,7 +250,7 @@ def train_classes(histories: Histories) -> np.ndarray:
             slope = np.zeros(size, np.float32)
             for batch in slices(batches):
                 leaves = np.frombuffer(b"".join(batch.column("leaves").to_pylist()), np.int32)
-                for _, right, chance, at in tree.value.decisions(leaves, _histories(leaves), sent.value):
+                for _, right, chance, at in words.value.tree.decisions(leaves, _histories(leaves), sent.value):
                     missing = np.where(right, 1 - chance, chance - 1).astype(np.float32)
                     for feature in at:
                         np.add.at(slope, feature, missing)
@@ -254,7 +266,6 @@ def train_classes(histories: Histories) -> np.ndarray:
             speed[own] += slope ** 2
             weights[own] += np.float32(STEP) * slope / np.sqrt(speed[own])
         sums = part = None  # freed before the next table arrives
-    tree.destroy()
     return weights
 
 
@@ -263,17 +274,18 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weig
 
     ``base_score`` is the log10 probability under add-one word frequencies.
     """
-    head, tree = len(vocabulary.words), vocabulary.tree()
+    frequent, sent = vocabulary.words, docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = vocabulary.coded()
-        counted = np.concatenate([np.log10(vocabulary.counts + 1), np.zeros(len(vocabulary.rooms))])
-        within = np.concatenate([np.zeros(head), -np.log10(vocabulary.rooms)])
+        own = frequent.value
+        codes, head = own.coded(), len(own.words)
+        counted = np.concatenate([np.log10(own.counts + 1), np.zeros(len(own.rooms))])
+        within = np.concatenate([np.zeros(head), -np.log10(own.rooms)])
         number = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
             found, ends, words = _sequence(batch, codes)
             chances = np.ones(len(found))
-            for token, _, chance, _ in tree.decisions(found, _histories(found), weights):
+            for token, _, chance, _ in own.tree.decisions(found, _histories(found), sent.value):
                 chances[token] *= chance
             starts = np.concatenate([[0], ends[:-1]])
             add = lambda x: np.add.reduceat(x, starts)

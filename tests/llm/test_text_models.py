@@ -8,8 +8,10 @@ import math
 import os
 import random
 import struct
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -137,6 +139,21 @@ def test_language_model_knows_phrases_of_ordinary_words(spark):
         assert sum(score[i] > score[i + 500] + 1 for i in range(500)) > 475
 
 
+def test_language_model_is_sent_without_copies_on_the_driver(spark):
+    docs = spark.createDataFrame([(1, "a few made-up words"), (2, None)], "doc_id long, text string")
+    counts = stored(language_model.count_words(docs), "counts")
+    vocabulary = language_model.frequent_words(counts)
+    weights = np.zeros(1 << 22, np.float32)
+    tracemalloc.start()
+    try:
+        found = language_model.score_texts(docs, counts, vocabulary, weights)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < weights.nbytes / 2
+    assert found.count() == 2
+
+
 def test_quality_model_on_held_out_texts(spark, odd):
     r = random.Random(3)
     good = lambda: " ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(40)) + "."
