@@ -8,10 +8,11 @@ skip), and one for both.  The weight is found by hashing the words and the
 decision, so every word has its own say, in histories and as the next word.
 
 Every training text counts.  One pass counts words, one stores the texts as
-leaf numbers; gradient updates are Spark jobs over these, each over another
-share of the texts, until all were used.  Most pairs of preceding words and
-next word occur once, so counting them first would hardly shorten the updates.
-The weight table has a weight for each training token, up to ``MOST_WEIGHTS``.
+leaf numbers; then each task learns weights from its own texts by gradient
+updates, and Spark averages the weights of all tasks.  Most pairs of preceding
+words and next word occur once, so counting them first would hardly shorten
+the updates.  The weight table has a weight for each training token, up to
+``MOST_WEIGHTS``.
 
 The most frequent ``HEAD`` words are broadcast.  Rarer ones are leaves
 by hash, about one word each up to ``MOST_GROUPS`` leaves; words that share one
@@ -29,6 +30,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,23 +43,16 @@ from larder.llm.common import held_out, read, slices, stored
 END = b""
 HEAD = 200_000  # words whose counts are sent to the tasks; bounded, about 5 MB
 LEAST_GROUPS, MOST_GROUPS = 1 << 10, 1 << 20
-TASK_TOKENS = 3_000_000  # tokens that one task learns from before it sends its slopes
+TASK_TOKENS = 12_000_000  # tokens that one task learns from before it sends its weights
+PORTION = 4_000_000  # tokens that a task holds in memory, to learn from them in ``ROUNDS`` updates
 LEAST_WEIGHTS, MOST_WEIGHTS = 1 << 16, 1 << 23
-BLOCK = 1 << 14  # weights whose slopes are added up together
+BLOCK = 1 << 14  # weights that are averaged together
 ROUNDS, STEP, CAUTION = 8, 0.2, 1.0
+NEAR = 3  # decisions in a row whose weights share 8 places
 CHUNK = 20_000  # tokens or decisions looked at together, so that their arrays stay in the processor's cache
 COUNTER_WORDS = 500_000
 
 
-def halves(slope: np.ndarray) -> np.ndarray:
-    """The upper half of each 32-bit number, rounded."""
-    return ((slope.view(np.uint32) + np.uint32(1 << 15)) >> 16).astype(np.uint16)
-
-
-def whole(half: bytes) -> np.ndarray:
-    return (np.frombuffer(half, np.uint16).astype(np.uint32) << 16).view(np.float32)
-
-
 def power_of_two(n: float, least: int, most: int) -> int:
     """The next power of two from ``n``, within bounds that are powers themselves."""
     return min(most, max(least, 1 << math.ceil(math.log2(max(n, 1)))))
@@ -73,34 +68,62 @@ class Tree:
         total = np.concatenate([[0], np.cumsum(mass, dtype=float)])
         self.odds = np.zeros(len(mass), np.float32)
         self.next = np.zeros(2 * len(mass), np.int32)
-        parts = [(np.array([0]), np.array([len(mass)]), np.array([0]))]
+        self.depth = np.zeros(len(mass), np.uint8)  # decisions on the way to each leaf
+        parts = [(1, np.array([0]), np.array([len(mass)]), np.array([0]))]
         while parts:
-            low, high, above = parts.pop()
+            depth, low, high, above = parts.pop()
             half = (total[low] + total[high]) / 2
             at = np.searchsorted(total, half)
             at = np.clip(at - (half - total[at - 1] < total[at] - half), low + 1, high - 1)
             self.odds[at] = np.log((total[high] - total[at]) / (total[at] - total[low]))
             self.next[above] = at
             low, high, above = np.concatenate([low, at]), np.concatenate([at, high]), np.concatenate([2 * at, 2 * at + 1])
+            self.depth[low[high - low == 1]] = depth
             inner = np.flatnonzero(high - low > 1)
-            parts += [(low[i], high[i], above[i]) for i in (inner[k:k + CHUNK] for k in range(0, len(inner), CHUNK))]
+            parts += [(depth + 1, low[i], high[i], above[i]) for i in (inner[k:k + CHUNK] for k in range(0, len(inner), CHUNK))]
         self.first = int(self.next[0])
 
+    def deepest_first(self, leaves: np.ndarray) -> np.ndarray:
+        """An order of the tokens in which those still on their way down come first at every level."""
+        return np.argsort(~self.depth.take(leaves), kind="stable")
+
     def decisions(self, leaves: np.ndarray, histories: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
-        """Level by level: which tokens are still on their way, whether each goes right, the chance of the way it takes, and the weights used."""
-        names = np.arange(len(self.odds), dtype=np.uint32) * np.uint32(0x9E3779B1)
-        shift = np.uint32(33 - len(weights).bit_length())
+        """Level by level, for tokens with the deepest first: which ones decide, whether each goes right, the log odds of that, and its weights (lines, and the place in them).
+
+        The weights of ``NEAR`` decisions in a row lie side by side and are fetched at once, as most time goes into reaching for memory.
+        """
+        lines = weights.reshape(-1, 1 << NEAR)
+        shift = np.uint32(33 - len(lines).bit_length())
         for start in range(0, len(leaves), CHUNK):
             leaf, history = leaves[start:start + CHUNK], histories[:, start:start + CHUNK]
-            token, node = np.arange(start, start + len(leaf)), np.full(len(leaf), self.first, np.int32)
-            while len(node):
-                right = leaf >= node
-                at = (((history ^ names.take(node)) * np.uint32(0x2C1B3C6D)) >> shift).astype(np.intp)
-                x = weights.take(at).sum(axis=0) + self.odds.take(node)
-                yield token, right, 1 / (1 + np.exp(np.clip(np.where(right, -x, x), -40, 40))), at
-                node = self.next.take(2 * node + right)
-                on = np.flatnonzero(node)
-                token, node, leaf, history = token.take(on), node.take(on), leaf.take(on), history.take(on, axis=1)
+            node = np.full(len(leaf), self.first, np.int32)
+            for level, n in enumerate(len(leaf) - np.cumsum(np.bincount(self.depth.take(leaf)))[:-1]):
+                node = node[:n]
+                if level % NEAR == 0:
+                    line = (((history[:, :n] ^ node.view(np.uint32) * np.uint32(0x9E3779B1)) * np.uint32(0x2C1B3C6D)) >> shift).astype(np.intp)
+                    near = lines.take(line[0], axis=0)
+                    near += lines.take(line[1], axis=0)
+                    near += lines.take(line[2], axis=0)
+                    line <<= NEAR
+                    # Each first decision mixes the places in its own way, so that lines shared by chance are filled evenly.
+                    own, mix, way = np.arange(n) << NEAR, node.astype(np.intp) & (1 << NEAR) - 1, np.ones(n, np.intp)
+                right, way = leaf[:n] >= node, way[:n]
+                place = way ^ mix[:n]
+                yield slice(start, start + n), right, near.take(own[:n] + place) + self.odds.take(node), (line[:, :n], place)
+                node, way = self.next.take(2 * node + right), 2 * way + right
+
+    def chances(self, leaves: np.ndarray, histories: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The probability of each token's leaf."""
+        order, found, out = self.deepest_first(leaves), np.ones(len(leaves)), np.empty(len(leaves))
+        for tokens, right, odds, _ in self.decisions(leaves.take(order), histories.take(order, axis=1), weights):
+            found[tokens] *= chance(odds * (2 * right.astype(np.float32) - 1))
+        out[order] = found
+        return out
+
+
+def chance(odds: np.ndarray) -> np.ndarray:
+    """The probability with these log odds."""
+    return 1 / (1 + np.exp(np.clip(-odds, -40, 40)))
 
 
 @dataclass
@@ -185,7 +208,7 @@ def _sequence(batch: pa.RecordBatch, codes: dict) -> tuple[np.ndarray, np.ndarra
     words = [(t or b"").lower().split() for t in batch.column("text").to_pylist()]
     ends = np.cumsum([len(w) + 1 for w in words])
     out = np.zeros(ends[-1] if len(ends) else 0, np.int64)
-    out[np.delete(np.arange(len(out)), ends - 1)] = np.fromiter((codes[w] for text in words for w in text), np.int64, len(out) - len(words))
+    out[np.delete(np.arange(len(out)), ends - 1)] = np.fromiter(map(codes.__getitem__, chain.from_iterable(words)), np.int64, len(out) - len(words))
     return out, ends, words
 
 
@@ -204,68 +227,97 @@ def _histories(leaves: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Histories:
-    """Stored texts as leaf numbers (``leaves``, laid out by ``update``), and the vocabulary that numbers them."""
+    """Stored texts as leaf numbers (``leaves``), and the vocabulary that numbers them."""
     rows: DataFrame
     vocabulary: Vocabulary
     rounds: int
 
 
 def count_histories(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Histories:
-    """What follows what in all texts, word by word, dealt to the ``rounds`` updates that learn from it."""
+    """What follows what in all texts, word by word, to be learned from in ``rounds`` updates for each portion."""
     words = vocabulary.words
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, row = words.value.coded(), TaskContext.get().partitionId()
+        codes = words.value.coded()
         for batch in slices(batches):
             found, ends, _ = _sequence(batch, codes)
             leaves = [x.tobytes() for x in np.split(found.astype(np.int32), ends[:-1])] if len(ends) else []
-            yield pa.RecordBatch.from_pydict({"update": pa.array(np.arange(row, row + len(leaves)) % rounds, pa.int32()), "leaves": pa.array(leaves, pa.binary())})
-            row += len(leaves)
+            yield pa.RecordBatch.from_pydict({"leaves": pa.array(leaves, pa.binary())})
+
+    return Histories(stored(docs.select(F.col("text").cast("binary")).mapInArrow(code, "leaves binary"), "histories"), vocabulary, rounds)
+
 
-    return Histories(stored(docs.select(F.col("text").cast("binary")).mapInArrow(code, "update int, leaves binary"), "histories", "update"), vocabulary, rounds)
+def _shares(batches: Iterator[pa.RecordBatch], rounds: int) -> Iterator[np.ndarray]:
+    """The leaves of all texts, ``PORTION`` at a time, each portion dealt to ``rounds`` updates."""
+    def dealt() -> Iterator[np.ndarray]:
+        return (np.frombuffer(b"".join(texts[n::rounds]), np.int32) for n in range(min(rounds, len(texts))))
+
+    texts, size = [], 0
+    for batch in slices(batches):
+        texts += batch.column("leaves").to_pylist()
+        size += sum(map(len, texts[-batch.num_rows:])) // 4
+        if size >= PORTION:
+            yield from dealt()
+            texts, size = [], 0
+    yield from dealt()
+
+
+class Learner:
+    """Weights of the decisions, learned by gradient updates with a step of its own for each weight."""
+
+    def __init__(self, tree: Tree, size: int):
+        self.tree, self.weights, self.slope, self.speed = tree, np.zeros(size, np.float32), np.zeros(size, np.float32), np.full(size, CAUTION, np.float32)
+
+    def update(self, leaves: np.ndarray) -> None:
+        order = self.tree.deepest_first(leaves)
+        for _, right, odds, (lines, place) in self.tree.decisions(leaves.take(order), _histories(leaves).take(order, axis=1), self.weights):
+            missing = right - chance(odds)
+            for line in lines:
+                np.add.at(self.slope, line + place, missing)
+        for start in range(0, len(self.slope), BLOCK):  # pieces that stay in the processor's cache
+            slope, speed, weights = (x[start:start + BLOCK] for x in (self.slope, self.speed, self.weights))
+            speed += slope * slope
+            weights += np.float32(STEP) * slope / np.sqrt(speed)
+            slope[:] = 0
+
+
+def average(parts: Iterator[bytes]) -> np.ndarray:
+    """The mean of each weight over the tasks that have learned it."""
+    total, tasks = 0, 0
+    for part in parts:
+        weights = np.frombuffer(part, np.float32)
+        total, tasks = total + weights, tasks + (weights != 0)
+    return (total / np.maximum(tasks, 1)).astype(np.float32)
 
 
 def train_classes(histories: Histories) -> np.ndarray:
-    """Weights of the decisions, by gradient updates that each use another share of the texts.
+    """Weights of the decisions, learned by each task from its own texts and then averaged.
 
-    An update's texts lie in files of their own, read by tasks of about
-    ``TASK_TOKENS`` tokens, so that slopes stay in proportion to the texts.
-    Spark adds up the tasks' slopes in blocks, so the driver gets one table for
-    each update, however many tasks there are.  Slopes travel as the upper half
-    of their 32 bits, which keeps their range and 8 binary digits.
+    A task learns from about ``TASK_TOKENS`` tokens and sends its weights once,
+    so what is shuffled stays in proportion to the texts and well below their
+    size.  Spark averages the weights in blocks, so its driver gets one table,
+    however many tasks there are.
     """
-    context, tokens = histories.rows.sparkSession.sparkContext, histories.vocabulary.tokens
-    words = histories.vocabulary.words
+    tokens, words, rounds = histories.vocabulary.tokens, histories.vocabulary.words, histories.rounds
     size = power_of_two(tokens, LEAST_WEIGHTS, MOST_WEIGHTS)
-    weights, speed = np.zeros(size, np.float32), np.full(size, CAUTION, np.float32)
-
-    def total(table: pa.Table) -> pa.Table:
-        slope = sum(whole(x) for x in table["slope"].to_pylist())
-        return pa.table({"block": table["block"][:1], "slope": pa.array([halves(slope).tobytes()], pa.binary())})
-
-    for n in range(histories.rounds if tokens else 0):
-        sent = context.broadcast(weights)
-
-        def gradient(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            slope = np.zeros(size, np.float32)
-            for batch in slices(batches):
-                leaves = np.frombuffer(b"".join(batch.column("leaves").to_pylist()), np.int32)
-                for _, right, chance, at in words.value.tree.decisions(leaves, _histories(leaves), sent.value):
-                    missing = np.where(right, 1 - chance, chance - 1).astype(np.float32)
-                    for feature in at:
-                        np.add.at(slope, feature, missing)
-            for block, part in enumerate(halves(slope).reshape(-1, BLOCK)):
-                if part.any():
-                    yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "slope": pa.array([part.tobytes()], pa.binary())})
-
-        share = histories.rows.where(F.col("update") == n).select("leaves").coalesce(math.ceil(tokens / histories.rounds / TASK_TOKENS))
-        sums = share.mapInArrow(gradient, "block int, slope binary").groupBy("block").applyInArrow(total, "block int, slope binary").toArrow()
-        sent.destroy()
-        for block, part in zip(sums["block"], sums["slope"]):
-            slope, own = whole(part.as_py()), slice(block.as_py() * BLOCK, (block.as_py() + 1) * BLOCK)
-            speed[own] += slope ** 2
-            weights[own] += np.float32(STEP) * slope / np.sqrt(speed[own])
-        sums = part = None  # freed before the next table arrives
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = Learner(words.value.tree, size)
+        for leaves in _shares(batches, rounds):
+            learner.update(leaves)
+        for block, part in enumerate(learner.weights.reshape(-1, BLOCK)):
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "weights": pa.array([part.tobytes()], pa.binary())})
+
+    def mean(table: pa.Table) -> pa.Table:
+        return pa.table({"block": table["block"][:1], "weights": pa.array([average(x.as_py() for x in table["weights"]).tobytes()], pa.binary())})
+
+    weights = np.zeros(size, np.float32)
+    if tokens:
+        learned = histories.rows.coalesce(math.ceil(tokens / TASK_TOKENS)).mapInArrow(learn, "block int, weights binary")
+        means = learned.groupBy("block").applyInArrow(mean, "block int, weights binary").toArrow()
+        for block, part in zip(means["block"], means["weights"]):
+            weights[block.as_py() * BLOCK:][:BLOCK] = np.frombuffer(part.as_py(), np.float32)
     return weights
 
 
@@ -284,9 +336,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weig
         number = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
             found, ends, words = _sequence(batch, codes)
-            chances = np.ones(len(found))
-            for token, _, chance, _ in own.tree.decisions(found, _histories(found), sent.value):
-                chances[token] *= chance
+            chances = own.tree.chances(found, _histories(found), sent.value)
             starts = np.concatenate([[0], ends[:-1]])
             add = lambda x: np.add.reduceat(x, starts)
             rare = found >= head

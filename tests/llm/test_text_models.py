@@ -154,6 +154,34 @@ def test_language_model_is_sent_without_copies_on_the_driver(spark):
     assert found.count() == 2
 
 
+def test_language_model_sends_weights_once_however_many_updates(spark, monkeypatch):
+    training = spark.createDataFrame([(t,) for t in sentences(900, 1)], "text string").repartition(3)
+    counts = stored(language_model.count_words(training), "counts")
+    vocabulary = language_model.frequent_words(counts)
+    monkeypatch.setattr(language_model, "TASK_TOKENS", vocabulary.tokens // 3)
+    histories, tables, frame = language_model.count_histories(training, vocabulary, rounds=10), [], type(training)
+    monkeypatch.setattr(frame, "toArrow", lambda self, get=frame.toArrow: tables.append(get(self)) or tables[-1])
+    weights = language_model.train_classes(histories)
+    assert len(tables) == 1
+    fresh = spark.createDataFrame(list(enumerate(sentences(50, 2))), "doc_id long, text string")
+    found = language_model.score_texts(fresh, counts, vocabulary, weights).collect()
+    assert sum(r.score for r in found) > 0.8 * sum(r.base_score for r in found)
+
+
+def test_language_model_gives_all_leaves_a_chance_of_one_together():
+    r = np.random.default_rng(1)
+    tree, leaves = language_model.Tree(r.integers(1, 1000, 3000) ** 2), np.arange(3000)
+    histories = np.repeat(r.integers(0, 1 << 32, (3, 1), dtype=np.uint32), 3000, axis=1)
+    chances = tree.chances(leaves, histories, r.normal(size=1 << 16).astype(np.float32))
+    assert math.isclose(chances.sum(), 1, rel_tol=1e-5)
+    assert np.allclose(tree.chances(leaves[::-1], histories, np.zeros(1 << 16, np.float32))[::-1], tree.chances(leaves, histories, np.zeros(1 << 16, np.float32)))
+
+
+def test_language_model_averages_weights_over_tasks_that_learned_them():
+    parts = [np.array(x, np.float32).tobytes() for x in ([1, 0, 0, 2], [3, 0, 5, 0])]
+    assert language_model.average(iter(parts)).tolist() == [2, 0, 5, 2]
+
+
 def test_quality_model_on_held_out_texts(spark, odd):
     r = random.Random(3)
     good = lambda: " ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(40)) + "."
