quality_metrics: compare values with quartile intervals where they lie

Symptom: quality_metrics spilled to disk on larger tables, because every numeric value of all tables was shuffled and sorted several times.
Evidence: On ten copies of the 3 million rows (0.7 GB, local[6]) one stage sorted all values by column to join them with a few dozen quartile intervals; it spilled 588 MB to disk, with 706 MB in one task.
Fix: exact_quantiles sends its small interval tables to the values and bins each value once per interval, not once per rank; outliers are counted in the same scan as nulls, without a join or a second cached copy of the values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 399 s, shuffle 5.76 -> 0.01 GB, spill 1.31 -> 0.00 GB, read 15.84 -> 8.38 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 1276 -> 134 MB; at 6 GB of input CPU 4324 -> 923 s, shuffle 34.70 -> 0.03 GB, spill 13.67 -> 0.00 GB, read 98.93 -> 52.26 GB, longest task 70 -> 8 s, peak JVM execution memory of a task 1511 -> 134 MB; with hot keys, at 1 GB of input CPU 1097 -> 374 s, shuffle 5.73 -> 0.01 GB, spill 1.47 -> 0.00 GB, read 15.84 -> 8.37 GB, longest task 34 -> 5 s, peak JVM execution memory of a task 1276 -> 134 MB.

@@ -4,8 +4,9 @@
 whole column ends up in one task's memory.  ``exact_quantiles`` instead narrows
 an interval around each needed rank with equal-width histograms, which are
 ordinary partial aggregations, until the interval holds few enough values to
-sort directly.  Each round is one distributed scan; the driver only sees the
-small per-target interval table.
+sort directly.  Values are compared with the intervals where they lie: the
+interval table, a few rows per group, is sent to them, and only bin counts and
+the values of the last intervals are shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from larder.session import shared_dir
 DIRECT_SORT_LIMIT = 200_000
 HISTOGRAM_BINS = 4096
 MAX_ROUNDS = 64
+# Interval tables of more groups than this are joined as Spark sees fit.
+BROADCAST_GROUPS = 20_000
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -43,11 +46,17 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
             .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
     base = base.persist()
     stats = base.groupBy(*g).agg(F.count("*").alias("_n"), F.min("_v").alias("_lo"),
-                                 F.max("_v").alias("_hi"))
-    largest = stats.agg(F.max("_n")).first()[0]
+                                 F.max("_v").alias("_hi")).persist()
+    largest, groups = stats.agg(F.max("_n"), F.count("*")).first()
     if largest is None or largest <= direct_limit:
-        out = _direct(base, g, probs, prefix)
-        return out
+        stats.unpersist()
+        return _direct(base, g, probs, prefix)
+
+    def sent(intervals: DataFrame) -> DataFrame:
+        return F.broadcast(intervals) if groups <= BROADCAST_GROUPS else intervals
+
+    cached, stats = stats, stats.checkpoint()
+    cached.unpersist()
     pos = [(i, p) for i, p in enumerate(probs)]
     rank_exprs = []
     for i, p in pos:
@@ -57,8 +66,6 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                             F.explode(F.array_distinct(F.array(*rank_exprs))).alias("_rank"))
                .select(*g, "_rank", "_lo", "_hi", F.lit(0).cast("long").alias("_below"),
                        F.col("_n").alias("_cnt"), F.lit(None).cast("double").alias("_val")))
-    stats = stats.checkpoint()
-    targets = targets.checkpoint()
     resolved = []
     for _ in range(MAX_ROUNDS):
         open_t = targets.where(F.col("_val").isNull())
@@ -70,30 +77,31 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         # Direct sort of small intervals, once per shared interval.
         key = g + ["_lo", "_hi", "_below"]
         d_int = direct.groupBy(*key).agg(F.collect_set("_rank").alias("_ranks"))
-        d_vals = (base.join(d_int, on=g)
+        d_vals = (base.join(sent(d_int), on=g)
                   .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
                   .groupBy(*key).agg(F.sort_array(F.collect_list("_v")).alias("_sorted")))
-        d_res = (d_int.join(d_vals, on=key)
+        d_res = (d_vals.join(sent(d_int), on=key)
                  .select(*g, F.explode("_ranks").alias("_rank"), "_lo", "_hi", "_below",
                          F.lit(0).cast("long").alias("_cnt"), "_sorted")
                  .select(*g, "_rank", "_lo", "_hi", "_below", "_cnt",
                          F.element_at("_sorted", (F.col("_rank") - F.col("_below") + 1).cast("int"))
                          .alias("_val")))
-        # Histogram narrowing of large intervals.
+        # Histogram narrowing of large intervals, once per shared interval.
         width = (F.col("_hi") - F.col("_lo"))
-        binned = (base.join(wide, on=g)
+        binned = (base.join(sent(wide.select(*key).distinct()), on=g)
                   .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
                   .withColumn("_bin", F.when(width > 0, F.least(
                       F.floor((F.col("_v") - F.col("_lo")) / width * bins).cast("long"),
                       F.lit(bins - 1))).otherwise(F.lit(0)))
-                  .groupBy(*g, "_rank", "_below", "_bin")
+                  .groupBy(*g, "_below", "_bin")
                   .agg(F.count("*").alias("_c"), F.min("_v").alias("_bmin"),
                        F.max("_v").alias("_bmax")))
-        w = Window.partitionBy(*g, "_rank").orderBy("_bin")
+        w = Window.partitionBy(*g, "_below").orderBy("_bin")
         cum = (binned.withColumn("_upto", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
                .withColumn("_before", F.col("_upto") - F.col("_c")))
-        hit = (cum.where((F.col("_below") + F.col("_before") <= F.col("_rank"))
-                         & (F.col("_rank") < F.col("_below") + F.col("_upto")))
+        hit = (cum.join(sent(wide.select(*g, "_below", "_rank")), on=[*g, "_below"])
+               .where((F.col("_below") + F.col("_before") <= F.col("_rank"))
+                      & (F.col("_rank") < F.col("_below") + F.col("_upto")))
                .select(*g, "_rank", F.col("_bmin").alias("_lo"), F.col("_bmax").alias("_hi"),
                        (F.col("_below") + F.col("_before")).alias("_below"),
                        F.col("_c").alias("_cnt"),
@@ -115,8 +123,8 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                .withColumn(f"_fr{i}", position - F.floor(position)))
         lo = ranks.withColumnRenamed("_rank", f"_kl{i}").withColumnRenamed("_val", f"_vl{i}")
         hi = ranks.withColumnRenamed("_rank", f"_kh{i}").withColumnRenamed("_val", f"_vh{i}")
-        out = (out.join(lo, on=[*g, f"_kl{i}"], how="left")
-               .join(hi, on=[*g, f"_kh{i}"], how="left"))
+        out = (out.join(sent(lo), on=[*g, f"_kl{i}"], how="left")
+               .join(sent(hi), on=[*g, f"_kh{i}"], how="left"))
         out = out.withColumn(f"{prefix}{i}", F.col(f"_vl{i}")
                              + (F.col(f"_vh{i}") - F.col(f"_vl{i}")) * F.col(f"_fr{i}"))
     base.unpersist()

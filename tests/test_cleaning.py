@@ -73,6 +73,17 @@ def test_profile_of_numeric_columns(spark):
     assert found == {"temperature": (2, 1, 2.0, pytest.approx(math.sqrt(2)), 1.0, 3.0), "humidity": (1, 2, 7.0, 0.0, 7.0, 7.0), "precipitation": (0, 3, 0, 0, 0, 0), "wind_speed": (0, 3, 0, 0, 0, 0)}
 
 
+def test_metrics_of_odd_rows_come_from_one_scan_without_joins(spark):
+    rows = [{"location_id": 1, "temperature": t, "humidity": NAN} for t in (1.0, 2.0, 2.0, 3.0, 3.0, 99.0, NAN, None)]
+    metrics = quality.quality_metrics({"weather": table(spark, "weather", *rows, rows[0])})
+    found = {r.column: (r.nulls, r.q1, r.q3, r.outliers) for r in metrics.collect()}
+    # NaN has no part in the quartiles and is an outlier of a column that has some.
+    assert found["temperature"] == (1, 1.5, 3.0, 2) and found["location_id"] == (0, 1.0, 1.0, 0)
+    assert found["humidity"] == (0, None, None, 0) and found["wind_speed"] == (9, None, None, 0) and found["condition"] == (9, None, None, None)
+    plan = metrics._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "InMemoryTableScan" not in plan
+
+
 def test_alerts_on_null_shares_and_scores(spark):
     tables = {"weather": table(spark, "weather", *[{"date": DAY, "location_id": 1, "temperature": 1.0, "humidity": 1.0, "precipitation": 1.0, "wind_speed": 1.0 if i else None, "condition": "Sunny", "created_at": dt.datetime(2024, 1, 1)} for i in range(50)])}
     metrics = quality.quality_metrics(tables)

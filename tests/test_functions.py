@@ -32,6 +32,27 @@ def test_exact_quantiles_match_numpy_direct_and_narrowing(spark):
             assert qs == pytest.approx(np.quantile(vals, probs), rel=1e-12, abs=1e-12)
 
 
+def test_values_of_large_groups_are_not_sorted_for_joins(spark, monkeypatch):
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def recorded(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Nulls and NaN do not count, repeated values do.
+        df = spark.createDataFrame([(g, v) for g in (1, 2) for v in [*map(float, range(99)), 7.0, 7.0, None, math.nan]] + [(3, None)], "g int, v double")
+        found = sorted(map(tuple, exact_quantiles(df, ["g"], "v", [0.25, 0.75], direct_limit=10, bins=4).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == [(1, 23.0, 73.0), (2, 23.0, 73.0)]
+    assert any("BroadcastHashJoin" in p for p in plans) and not any("SortMergeJoin" in p for p in plans)
+
+
 def test_exact_quantiles_without_groups(spark):
     df = spark.createDataFrame([(float(x),) for x in [4, 1, 3, 2, 10]], "v double")
     r = exact_quantiles(df, [], "v", [0.5, 0.75]).first()
