@@ -91,6 +91,20 @@ def test_alerts_on_null_shares_and_scores(spark):
     assert {tuple(r) for r in quality.quality_alerts(metrics, tables, 0.9999, 0.5).collect()} == {("weather", "low_score", None, 1 - 1 / 400)}
 
 
+def test_alerts_compute_the_metrics_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        seen.add(1)
+        return value
+
+    rows = [{"location_id": i, "condition": None if i % 2 else "Sunny"} for i in range(10)]
+    weather = table(spark, "weather", *rows, {}).withColumn("condition", F.udf(counted, "string")("condition"))
+    found = {tuple(r) for r in quality.quality_alerts(quality.quality_metrics({"weather": weather}), {"weather": weather}).collect()}
+    assert {("weather", "high_nulls", "condition", 6 / 11), ("weather", "high_nulls", "location_id", 1 / 11)} < found
+    assert seen.value == 11
+
+
 def test_batch_run_engineers_cleaned_rows(spark, workdir):
     # One made-up folder of tables; the dirty stock row and delivery must come out clean in the features.
     at = dt.datetime(2024, 3, 1, 12)
